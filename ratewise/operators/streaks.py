@@ -80,10 +80,6 @@ def mark_streaks(
     )
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def _mark_streaks_blocked(
     df: DataFrame, value: str, order: list[str], keys: list[str], block: Column
 ) -> DataFrame:
@@ -141,17 +137,18 @@ def _mark_streaks_blocked(
     )
     before = _window(keys, [blk]).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
-        *part,
+        *[F.col(c).alias(f"_s{i}") for i, c in enumerate(part)],
         F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_starts_before"),
         F.last("_last_base", ignorenulls=True).over(before).alias("_base_before"),
     )
 
-    joined = local.join(summary, _null_safe_on(local, summary, part), "left")
+    on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s{i}")) for i, c in enumerate(part)])
+    joined = local.join(summary, on, "left")
     return joined.select(
-        *[local[c] for c in df.columns],
-        (summary["_starts_before"] + local["_local_id"]).alias("streak_id"),
-        local[START].alias("streak_start"),
-        F.coalesce(local["_local_base"], summary["_base_before"])["b"].alias("previous_value"),
+        *df.columns,
+        (F.col("_starts_before") + F.col("_local_id")).alias("streak_id"),
+        F.col(START).alias("streak_start"),
+        F.coalesce(F.col("_local_base"), F.col("_base_before"))["b"].alias("previous_value"),
     )
 
 
