@@ -22,16 +22,20 @@ from ratewise.plans.series import (
 HEADLINE_INFLATION = "ipc_nacional"
 
 
-def board_series(spark: SparkSession, base_dir: str) -> list[BoardSeries]:
+def headline_series(
+    risk_variation: DataFrame,
+    inflation: DataFrame,
+    reserves_variation: DataFrame,
+    quote_variation: DataFrame,
+) -> list[BoardSeries]:
     """The series behind the board, each filtered to its headline series.
 
-    The filters are on window partition keys, so Catalyst pushes them below
-    the windows and into the scans.
+    Inputs are the marts (``reserves_variation`` already narrowed to the
+    reserves series).  The filters are on window partition keys, so Catalyst
+    pushes them below the windows and into the scans.
     """
-    risk = marts.risk_index_variation(staged_index(spark, base_dir)).where(F.col("serie") == HEADLINE_SERIES)
-    inflation = marts.inflation_rolling(staged_rates(spark, base_dir)).where(F.col("serie") == HEADLINE_INFLATION)
-    reserves = marts.series_variation(reserves_observations(spark, base_dir))
-    quotes = marts.quote_variation(staged_quotes(spark, base_dir))
+    risk = risk_variation.where(F.col("serie") == HEADLINE_SERIES)
+    inflation = inflation.where(F.col("serie") == HEADLINE_INFLATION)
     out = [
         BoardSeries("riesgo_pais", risk, ["pos"], [("riesgo_pais", "riesgo_pais")]),
         BoardSeries(
@@ -42,7 +46,7 @@ def board_series(spark: SparkSession, base_dir: str) -> list[BoardSeries]:
         ),
         BoardSeries(
             "reservas",
-            reserves,
+            reserves_variation,
             ["page_offset", "item"],
             [("reservas_millones_usd", "valor"), ("reservas_variacion_pct", marts.VARIATION)],
         ),
@@ -51,7 +55,7 @@ def board_series(spark: SparkSession, base_dir: str) -> list[BoardSeries]:
         out.append(
             BoardSeries(
                 f"dolar_{short}",
-                quotes.where(F.col("tipo_dolar") == tipo),
+                quote_variation.where(F.col("tipo_dolar") == tipo),
                 [],
                 [(f"dolar_{short}_precio", "precio_venta"), (f"dolar_{short}_variacion_pct", marts.VARIATION)],
             )
@@ -59,6 +63,16 @@ def board_series(spark: SparkSession, base_dir: str) -> list[BoardSeries]:
     return out
 
 
+def board_series(spark: SparkSession, base_dir: str) -> list[BoardSeries]:
+    """Headline series computed from the landed tables under ``base_dir``."""
+    return headline_series(
+        marts.risk_index_variation(staged_index(spark, base_dir)),
+        marts.inflation_rolling(staged_rates(spark, base_dir)),
+        marts.series_variation(reserves_observations(spark, base_dir)),
+        marts.quote_variation(staged_quotes(spark, base_dir)),
+    )
+
+
 def latest_value_board(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline board: the newest value of each indicator, in long form (at most fifteen rows)."""
     return indicator_board(board_series(spark, base_dir)).select("indicador", "fecha", "valor")

@@ -59,12 +59,13 @@ def stored_count(spark: SparkSession, path: str) -> int:
     return read_current(spark, path).count()
 
 
-def replace_table(df: DataFrame, path: str, allow_empty: bool = False) -> int:
+def replace_table(df: DataFrame, path: str, allow_empty: bool = False, partition_by: str | None = None) -> int:
     """Publish ``df`` as the new contents of the table at ``path``; return the stored row count.
 
     An empty input is refused unless ``allow_empty``, so a failed upstream
-    fetch cannot blank a table.  The count is read back from the written
-    files, not taken from the plan.
+    fetch cannot blank a table.  With ``partition_by`` each value gets its
+    own sub-folder.  The count is read back from the written files, not
+    taken from the plan.
     """
     spark = df.sparkSession
     if not allow_empty and df.isEmpty():
@@ -72,5 +73,8 @@ def replace_table(df: DataFrame, path: str, allow_empty: bool = False) -> int:
     existing = _versions(spark, path)
     version = existing[-1][0] + 1 if existing else 0
     target = f"{path.rstrip('/')}/version={version}"
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(target)
     return spark.read.parquet(target).count()
