@@ -78,3 +78,29 @@ def replace_table(df: DataFrame, path: str, allow_empty: bool = False, partition
         writer = writer.partitionBy(partition_by)
     writer.parquet(target)
     return spark.read.parquet(target).count()
+
+
+def write_version(df: DataFrame, path: str, version: int) -> int:
+    """Write ``df`` as version ``version`` of the table; a rerun of the same version replaces it.
+
+    Used by streaming jobs with the micro-batch id as version: a batch
+    replayed after a failure rewrites its own version with the same rows, so
+    the table changes exactly once per batch.
+    """
+    target = f"{path.rstrip('/')}/version={version}"
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target).count()
+
+
+def read_latest_before(spark: SparkSession, path: str, version: int) -> DataFrame | None:
+    """The latest committed version older than ``version``, or ``None`` when there is none."""
+    older = [v for v, done in _versions(spark, path) if done and v < version]
+    return spark.read.parquet(f"{path.rstrip('/')}/version={older[-1]}") if older else None
+
+
+def read_all_versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """Every committed version stacked, with its ``version`` column (an append-only log)."""
+    done = [v for v, ok in _versions(spark, path) if ok]
+    if not done:
+        return None
+    return spark.read.option("basePath", path).parquet(*[f"{path.rstrip('/')}/version={v}" for v in done])
