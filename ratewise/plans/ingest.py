@@ -194,3 +194,8 @@ WHERE r.status = 'resolved' AND o.fecha >= '2003-01-01'
 
 
 CATALOG_SERIES_INGEST_SQL = _catalog_series_ingest_sql()
+
+REPLACE_TABLE_AUDIT_SQL = """
+SELECT 'stg_risk_index' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM risk_index WHERE fecha IS NOT NULL AND valor IS NOT NULL
+"""

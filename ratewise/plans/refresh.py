@@ -174,3 +174,40 @@ def refresh(
 def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entry point: rebuild every raw, staging and mart table and report their stored row counts."""
     return refresh(spark, base_dir, f"{store_dir(spark)}/refresh")
+
+
+def _full_refresh_sql() -> str:
+    from ratewise.plans.board import LATEST_VALUE_BOARD_SQL
+    from ratewise.plans.ingest import CATALOG_SERIES_INGEST_SQL, QUOTE_INGEST_SQL
+    from ratewise.plans.quotes import EXCHANGE_RATE_GAP_SQL, QUOTE_STREAK_VARIATION_SQL, STAGE_QUOTES_SQL
+    from ratewise.plans.rates import INFLATION_ROLLING_12M_SQL, STAGE_MONTHLY_RATES_SQL
+    from ratewise.plans.risk import RISK_INDEX_STREAK_VARIATION_SQL, STAGE_RISK_INDEX_SQL
+    from ratewise.plans.series import SERIES_STREAK_VARIATION_SQL, STAGE_SERIES_OBSERVATIONS_SQL
+
+    # Quote jobs downstream of staging read the ingested quote table.
+    staged = f"""
+SELECT CAST(fecha AS DATE) AS fecha, casa AS tipo_dolar, compra AS precio_compra, venta AS precio_venta
+FROM ({QUOTE_INGEST_SQL}) WHERE casa IS NOT NULL AND fecha IS NOT NULL
+"""
+    parts = [
+        ("quote_ingest", QUOTE_INGEST_SQL),
+        ("catalog_series_ingest", CATALOG_SERIES_INGEST_SQL),
+        ("monthly_rates_ingest", "SELECT * FROM monthly_rates"),
+        ("risk_index_ingest", "SELECT * FROM risk_index"),
+        ("stage_quotes", staged),
+        ("stage_monthly_rates", STAGE_MONTHLY_RATES_SQL),
+        ("stage_risk_index", STAGE_RISK_INDEX_SQL),
+        ("stage_series_observations", STAGE_SERIES_OBSERVATIONS_SQL),
+        ("quote_streak_variation", QUOTE_STREAK_VARIATION_SQL.replace(STAGE_QUOTES_SQL, staged)),
+        ("risk_index_streak_variation", RISK_INDEX_STREAK_VARIATION_SQL),
+        ("series_streak_variation", SERIES_STREAK_VARIATION_SQL),
+        ("inflation_rolling_12m", INFLATION_ROLLING_12M_SQL),
+        ("exchange_rate_gap", EXCHANGE_RATE_GAP_SQL.replace(STAGE_QUOTES_SQL, staged)),
+        ("latest_value_board", LATEST_VALUE_BOARD_SQL.replace(STAGE_QUOTES_SQL, staged)),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in parts
+    )
+
+
+FULL_REFRESH_SQL = _full_refresh_sql()

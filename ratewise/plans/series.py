@@ -315,3 +315,26 @@ def gap_reserves_fit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("reservas").isNotNull() & F.col("brecha_cambiaria_pct").isNotNull()
     )
     return linear_fit(pairs, x="reservas", y="brecha_cambiaria_pct")
+
+
+def _reserves_gap_alignment_sql() -> str:
+    from ratewise.plans.quotes import EXCHANGE_RATE_GAP_SQL
+
+    return f"""
+WITH r AS ({RESOLVE_SERIES_SQL}), o AS ({STAGE_SERIES_OBSERVATIONS_SQL}), g AS ({EXCHANGE_RATE_GAP_SQL})
+SELECT o.fecha, o.valor AS reservas, g.brecha_cambiaria_pct
+FROM o JOIN r ON o.idVariable = r.idVariable AND r.target = 'raw_reservas_bcra' AND r.status = 'resolved'
+JOIN g ON g.fecha = o.fecha
+"""
+
+
+RESERVES_GAP_ALIGNMENT_SQL = _reserves_gap_alignment_sql()
+
+GAP_RESERVES_FIT_SQL = f"""
+WITH p AS (SELECT * FROM ({RESERVES_GAP_ALIGNMENT_SQL}) WHERE reservas IS NOT NULL AND brecha_cambiaria_pct IS NOT NULL)
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(reservas) > 0 THEN regr_slope(brecha_cambiaria_pct, reservas) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(reservas) > 0 THEN regr_intercept(brecha_cambiaria_pct, reservas) END AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(reservas) > 0 THEN power(corr(reservas, brecha_cambiaria_pct), 2) END AS r2
+FROM p
+"""

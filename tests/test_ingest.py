@@ -17,6 +17,8 @@ CASES = [
     ("monthly_rates_ingest", ingest.monthly_rates_ingest, ingest.MONTHLY_RATES_INGEST_SQL),
     ("risk_index_ingest", ingest.risk_index_ingest, ingest.RISK_INDEX_INGEST_SQL),
     ("catalog_series_ingest", ingest.catalog_series_ingest, ingest.CATALOG_SERIES_INGEST_SQL),
+    ("replace_table_audit", ingest.replace_table_audit, ingest.REPLACE_TABLE_AUDIT_SQL),
+    ("full_refresh", refresh.full_refresh, refresh.FULL_REFRESH_SQL),
 ]
 
 
