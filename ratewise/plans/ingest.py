@@ -152,7 +152,7 @@ def ingest_catalog_series(targets: DataFrame, catalog: DataFrame, pages: DataFra
     Returns the report: per target its status (``resolved``, ``no_match`` or
     ``no_data``), the chosen series and the stored row count.
     """
-    observations = flatten_pages(pages)
+    observations = flatten_pages(pages, strict=False)
     matches = cat.search_catalog(targets, catalog)
     resolution = cat.resolve(targets, matches, cat.series_stats(observations))
     rows = cat.resolved_observations(resolution, observations)

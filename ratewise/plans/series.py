@@ -89,8 +89,13 @@ def _matches(spark, base_dir) -> DataFrame:
     return cat.search_catalog(_targets(spark, base_dir), _catalog(spark, base_dir))
 
 
+def _observations(spark, base_dir) -> DataFrame:
+    # Catalog freshness counts what the pages hold; a page without results holds nothing.
+    return flatten_pages(_pages(spark, base_dir), strict=False)
+
+
 def _stats(spark, base_dir) -> DataFrame:
-    return cat.series_stats(series_pages_flatten(spark, base_dir))
+    return cat.series_stats(_observations(spark, base_dir))
 
 
 def catalog_search(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,7 +190,7 @@ FROM g LEFT JOIN live l ON g.descripcion_norm = l.descripcion_norm
 
 def spliced_series_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """One continuous history per target, each date from the freshest matching series that has it."""
-    return cat.splice(_matches(spark, base_dir), _stats(spark, base_dir), series_pages_flatten(spark, base_dir))
+    return cat.splice(_matches(spark, base_dir), _stats(spark, base_dir), _observations(spark, base_dir))
 
 
 SPLICED_SERIES_HISTORY_SQL = f"""
@@ -208,7 +213,7 @@ def page_revisions_report(spark: SparkSession, base_dir: str) -> DataFrame:
     grouped aggregate, which reuses the page-key partitioning.
     """
     order = F.struct("fetched_at", "page_id")
-    detail = first_entry_observations()
+    detail = first_entry_observations(strict=False)
     fetches = (
         _pages(spark, base_dir)
         .select("idVariable", "page_offset", "fetched_at", "page_id", detail.alias("_d"))
@@ -259,7 +264,7 @@ WHERE o.d.valor IS DISTINCT FROM l.d.valor
 def page_completeness_check(spark: SparkSession, base_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per requested series, whether its landed pages form a complete paged read."""
     latest = latest_pages(_pages(spark, base_dir)).select(
-        "idVariable", "page_offset", F.size(first_entry_observations()).alias("_size")
+        "idVariable", "page_offset", F.coalesce(F.size(first_entry_observations(strict=False)), F.lit(0)).alias("_size")
     )
     per_series = latest.groupBy("idVariable").agg(
         F.count(F.lit(1)).alias("pages"),
@@ -281,7 +286,7 @@ def page_completeness_check(spark: SparkSession, base_dir: str, page_size: int =
 
 
 PAGE_COMPLETENESS_CHECK_SQL = f"""
-WITH p AS (SELECT idVariable, page_offset, len(results[1].detalle) AS size FROM ({_LATEST_PAGES_SQL})),
+WITH p AS (SELECT idVariable, page_offset, coalesce(len(results[1].detalle), 0) AS size FROM ({_LATEST_PAGES_SQL})),
 g AS (SELECT idVariable, count(*) AS pages, sum(size) AS observations, min(page_offset) AS lo, max(page_offset) AS hi,
              sum(CASE WHEN page_offset % 3000 <> 0 THEN 1 ELSE 0 END) AS off_grid,
              arg_max(size, page_offset) AS last_size,

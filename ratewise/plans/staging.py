@@ -59,9 +59,12 @@ def stage_risk_index(raw: DataFrame) -> DataFrame:
     )
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
-    """Raw observations of the latest fetch of every page: ``idVariable, page_offset, item, fecha, valor``."""
-    return page_observations(latest_pages(pages))
+def flatten_pages(pages: DataFrame, strict: bool = True) -> DataFrame:
+    """Raw observations of the latest fetch of every page: ``idVariable, page_offset, item, fecha, valor``.
+
+    With ``strict`` a counted page without results fails the job.
+    """
+    return page_observations(latest_pages(pages), strict=strict)
 
 
 def stage_series_observations(pages: DataFrame) -> DataFrame:

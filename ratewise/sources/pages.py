@@ -24,18 +24,23 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return won.select(*PAGE_KEY, "_page.page_id", "_page.fetched_at", "_page.results")
 
 
-def first_entry_observations(results: str = "results") -> F.Column:
-    """``results[0].detalle``; an empty or NULL ``results`` fails the job.
+def first_entry_observations(results: str = "results", strict: bool = True) -> F.Column:
+    """``results[0].detalle``.
 
     Only the first entry of the envelope belongs to the requested series;
-    any further entry is ignored.
+    any further entry is ignored.  With ``strict`` an empty or NULL
+    ``results`` fails the job (a response that cannot be read); otherwise
+    such a page simply has no observations.
     """
     r = F.col(results)
+    detail = F.get(r, 0)["detalle"]
+    if not strict:
+        return detail
     bad = r.isNull() | (F.size(r) == 0)
-    return F.when(bad, F.raise_error(F.lit("page without results"))).otherwise(F.get(r, 0)["detalle"])
+    return F.when(bad, F.raise_error(F.lit("page without results"))).otherwise(detail)
 
 
-def page_observations(pages: DataFrame) -> DataFrame:
+def page_observations(pages: DataFrame, strict: bool = True) -> DataFrame:
     """One row per observation of each given page.
 
     Output ``idVariable, page_offset, item, fecha, valor`` with ``item`` the
@@ -43,7 +48,7 @@ def page_observations(pages: DataFrame) -> DataFrame:
     """
     return pages.select(
         *PAGE_KEY,
-        F.posexplode(first_entry_observations()).alias("item", "_obs"),
+        F.posexplode(first_entry_observations(strict=strict)).alias("item", "_obs"),
     ).select(
         *PAGE_KEY,
         F.col("item").cast("long").alias("item"),

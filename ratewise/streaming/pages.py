@@ -76,7 +76,7 @@ def revision_merge_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         obs = batch.select(
-            "idVariable", "fetched_at", "page_id", F.posexplode(first_entry_observations()).alias("_item", "_o")
+            "idVariable", "fetched_at", "page_id", F.posexplode(first_entry_observations(strict=False)).alias("_item", "_o")
         ).select(
             "idVariable",
             F.col("_o.fecha").alias("fecha"),
