@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,17 +11,30 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class BoardSeries:
-    """One series on the board and the indicators it shows.
+    """A series on the board and the indicators it shows.
 
-    ``rows`` must carry ``fecha``, the tie-break columns ``order`` (after
-    ``fecha``) and the measure columns named in ``indicators``
-    (indicator label -> measure column).
+    ``rows`` carries ``fecha``, the tie-break columns ``order`` (after
+    ``fecha``, at most two) and the measure columns of ``indicators``
+    (label -> measure column, at most two).  With ``key`` set, each value in
+    ``members`` is its own series on the board, read from the same rows in
+    one pass; labels are then templates filled with the member's short name.
     """
 
     name: str
     rows: DataFrame
     order: Sequence[str]
     indicators: Sequence[tuple[str, str]]
+    key: str | None = None
+    members: Mapping[str, str] = field(default_factory=dict)
+
+    def ids(self) -> list[tuple[str, list[str]]]:
+        """``(series id, labels)`` of every board series this entry yields."""
+        if self.key is None:
+            return [(self.name, [label for label, _ in self.indicators])]
+        return [
+            (f"{self.name}:{value}", [label.format(short) for label, _ in self.indicators])
+            for value, short in self.members.items()
+        ]
 
 
 def _long_rows(series: Sequence[BoardSeries]) -> DataFrame:
@@ -32,9 +45,15 @@ def _long_rows(series: Sequence[BoardSeries]) -> DataFrame:
         measures = [F.col(m).cast("double") for _, m in s.indicators] + [F.lit(None).cast("double")] * (
             2 - len(s.indicators)
         )
+        rows = s.rows
+        if s.key is None:
+            sid = F.lit(s.name)
+        else:
+            rows = rows.where(F.col(s.key).isin(*s.members))
+            sid = F.concat(F.lit(f"{s.name}:"), F.col(s.key))
         parts.append(
-            s.rows.select(
-                F.lit(s.name).alias("_series"),
+            rows.select(
+                sid.alias("_series"),
                 F.col("fecha"),
                 ties[0].alias("_t1"),
                 ties[1].alias("_t2"),
@@ -49,15 +68,13 @@ def _long_rows(series: Sequence[BoardSeries]) -> DataFrame:
 
 
 def _labels(series: Sequence[BoardSeries]) -> Column:
-    """Per series name, the ``(label, measure slot)`` pairs to emit."""
-    pairs = []
-    for s in series:
-        for slot, (label, _) in enumerate(s.indicators):
-            pairs.append((s.name, label, slot))
+    """Per series id, the ``(label, measure slot)`` pairs to emit."""
     return F.array(
         *[
-            F.struct(F.lit(n).alias("series"), F.lit(lab).alias("indicador"), F.lit(slot).alias("slot"))
-            for n, lab, slot in pairs
+            F.struct(F.lit(sid).alias("series"), F.lit(label).alias("indicador"), F.lit(slot).alias("slot"))
+            for s in series
+            for sid, labels in s.ids()
+            for slot, label in enumerate(labels)
         ]
     )
 
@@ -92,7 +109,7 @@ def board_as_of(series: Sequence[BoardSeries], days: DataFrame, day: str = "fech
     size bounded by the calendar.
     """
     rows = _long_rows(series).withColumn("_marker", F.lit(0))
-    names = F.array(*[F.lit(s.name) for s in series])
+    names = F.array(*[F.lit(sid) for s in series for sid, _ in s.ids()])
     markers = (
         days.select(F.col(day).alias("fecha"))
         .distinct()

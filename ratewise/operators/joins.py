@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +10,13 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def small_enough_to_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Persist ``df``, count it and say whether it fits under ``max_rows``.
+    """Say whether ``df`` has at most ``max_rows`` rows.
 
-    Returns the persisted frame (so the count's work is not repeated by the
-    join) and the verdict.  The count runs as a distributed job; only a
-    single number reaches the driver.
+    The check is a distributed ``limit(max_rows + 1).count()``: it stops as
+    soon as the bound is passed, and only one number reaches the driver.
+    Meant for small dimension-like inputs, whose plan is cheap to run twice.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, kept.limit(max_rows + 1).count() <= max_rows
+    return df, df.limit(max_rows + 1).count() <= max_rows
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -27,5 +25,5 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_row
     Beyond the bound the join is left to the planner (sort-merge with
     adaptive skew splitting).
     """
-    kept, fits = small_enough_to_broadcast(small, max_rows)
-    return big.join(F.broadcast(kept) if fits else kept, on, how)
+    checked, fits = small_enough_to_broadcast(small, max_rows)
+    return big.join(F.broadcast(checked) if fits else checked, on, how)

@@ -51,15 +51,16 @@ def headline_series(
             [("reservas_millones_usd", "valor"), ("reservas_variacion_pct", marts.VARIATION)],
         ),
     ]
-    for tipo, short in marts.BOARD_QUOTE_TYPES:
-        out.append(
-            BoardSeries(
-                f"dolar_{short}",
-                quote_variation.where(F.col("tipo_dolar") == tipo),
-                [],
-                [(f"dolar_{short}_precio", "precio_venta"), (f"dolar_{short}_variacion_pct", marts.VARIATION)],
-            )
+    out.append(
+        BoardSeries(
+            "dolar",
+            quote_variation,
+            [],
+            [("dolar_{}_precio", "precio_venta"), ("dolar_{}_variacion_pct", marts.VARIATION)],
+            key="tipo_dolar",
+            members=dict(marts.BOARD_QUOTE_TYPES),
         )
+    )
     return out
 
 
