@@ -12,7 +12,6 @@ FIXED_OFFSET_MINUTES = -180
 # An ISO-8601 date-time with seconds, an optional fraction and a zone
 # designator: Z or +hh:mm / -hh:mm.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
-_ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,14 +21,14 @@ def _col(c: Column | str) -> Column:
 def parse_instant(text: Column | str) -> Column:
     """UTC instant of an ISO-8601 date-time text, NULL when it is not one.
 
-    The shape is checked with a pattern and the calendar with a strict
-    parser, so impossible dates such as February 30th give NULL, as do texts
-    without seconds or without a zone.  The result is a ``timestamp`` whose
-    value does not depend on the session time zone.
+    The shape is checked with a pattern, then Spark's own ISO reader
+    (``try_cast`` to timestamp) checks the calendar, so impossible dates such
+    as February 30th give NULL, as do texts without seconds or without a
+    zone.  The zone is always explicit, so the value does not depend on the
+    session time zone.
     """
     t = _col(text)
-    parsed = F.try_to_timestamp(t, F.lit(_ISO_INSTANT_FORMAT))
-    return F.when(t.rlike(ISO_INSTANT_PATTERN), parsed)
+    return F.when(t.rlike(ISO_INSTANT_PATTERN), t.try_cast("timestamp"))
 
 
 def local_date(instant: Column | str, offset_minutes: int = FIXED_OFFSET_MINUTES) -> Column:

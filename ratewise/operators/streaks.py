@@ -23,7 +23,6 @@ and bases across buckets.  No single task then holds a whole series.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,75 +79,110 @@ def mark_streaks(
     )
 
 
+def _zero_of(df: DataFrame, column: str) -> Column:
+    kind = df.schema[column].dataType.simpleString()
+    return F.lit("").cast(kind) if kind == "string" else F.lit(0).cast(kind)
+
+
 def _mark_streaks_blocked(
     df: DataFrame, value: str, order: list[str], keys: list[str], block: Column
 ) -> DataFrame:
-    blk = "_blk"
-    part = keys + [blk]
-    rows = df.withColumn(blk, block).withColumn("_copy", F.lit(False))
-    entry = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
-
-    # 1. The last two rows of every bucket.  A row_number limit is planned as
-    #    a group limit on both sides of the shuffle, so only those rows move.
-    newest_first = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
-    tails = (
-        rows.select(*part, *order, value)
-        .withColumn("_rn", F.row_number().over(newest_first))
-        .where(F.col("_rn") <= 2)
-    )
-
-    # 2. The two rows before each bucket are the last two tail rows before it.
-    by_series = _window(keys, [blk, *order])
-    tails = tails.select(
-        *part,
-        (F.lag(blk, 1).over(by_series).isNull() | (F.lag(blk, 1).over(by_series) != F.col(blk))).alias("_first"),
-        F.lag(entry, 1).over(by_series).alias("_h1"),
-        F.lag(entry, 2).over(by_series).alias("_h2"),
-    )
-    copies = (
-        tails.where("_first")
-        .select(*part, F.explode(F.array_compact(F.array("_h2", "_h1"))).alias("_h"))
-        .select(*part, *[F.col(f"_h.{c}").alias(c) for c in order], F.col("_h._v").alias(value))
-        .withColumn("_copy", F.lit(True))
-    )
-
-    # 3. One ordered pass per bucket, with the copied rows in front.
+    from ratewise.session import shared_dir
+
+    shared_dir(df.sparkSession)  # the checkpoint below needs the shared folder
+    # Non-NULL stand-ins for the keys (plus NULL flags), so the joins below
+    # are plain equi-joins.
+    surrogate = []
+    rows = df
+    for i, k in enumerate(keys):
+        rows = rows.withColumn(f"_k{i}", F.coalesce(F.col(k), _zero_of(df, k))).withColumn(f"_n{i}", F.col(k).isNull())
+        surrogate += [f"_k{i}", f"_n{i}"]
+    part = surrogate + ["_blk"]
+    rows = rows.withColumn("_blk", block)
+
+    # 1. One ordered pass per bucket, as if each bucket were a series of its
+    #    own.  Only its first row (a start here) and the base of a start on
+    #    its second row after a NULL can depend on earlier buckets; they are
+    #    tagged so that step 3 can correct them.
     w = Window.partitionBy(*part).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     v = F.col(value)
-    merged = (
-        rows.unionByName(copies, allowMissingColumns=True)
-        .withColumn("_prev1", F.lag(v, 1).over(w))
+    lagged = (
+        rows.withColumn("_prev1", F.lag(v, 1).over(w))
         .withColumn("_prev2", F.lag(v, 2).over(w))
+        .withColumn("_rn", F.row_number().over(w))
+        .withColumn("_more1", F.lead(F.lit(1), 1).over(w).isNotNull())
+        .withColumn("_more2", F.lead(F.lit(1), 2).over(w).isNotNull())
     )
-    prev1, prev2 = F.col("_prev1"), F.col("_prev2")
+    rn, prev1 = F.col("_rn"), F.col("_prev1")
+    kind = F.when(rn == 1, F.lit(1)).when((rn == 2) & prev1.isNull(), F.lit(2)).otherwise(F.lit(0))
     local = (
-        merged.withColumn(START, F.when(~F.col("_copy"), _start_flag(v, prev1)).otherwise(F.lit(False)))
-        .withColumn(BASE, _base_struct(F.col(START), prev1, prev2))
+        lagged.withColumn(START, _start_flag(v, prev1))
+        .withColumn(BASE, F.when(F.col(START), F.struct(F.coalesce(prev1, F.col("_prev2")).alias("b"), kind.alias("kind"))))
         .withColumn("_local_id", F.sum(F.col(START).cast("long")).over(running))
         .withColumn("_local_base", F.last(BASE, ignorenulls=True).over(running))
-        .where(~F.col("_copy"))
+        .drop("_prev1", "_prev2")
+        .checkpoint(eager=True)
     )
 
-    # 4. Per-bucket summaries, scanned across the buckets of each series.
+    # 2. Bucket summaries: size, first, last and second-to-last value, local
+    #    start count and last local start.
+    def only(cond: Column, col: Column) -> Column:
+        return F.first(F.when(cond, F.struct(col.alias("x"))), ignorenulls=True)["x"]
+
+    is_last = ~F.col("_more1")
     summary = local.groupBy(*part).agg(
-        F.max("_local_id").alias("_starts"),
-        F.max_by("_local_base", F.struct(*order)).alias("_last_base"),
+        F.count(F.lit(1)).alias("_n"),
+        only(F.col("_rn") == 1, v).alias("_first_v"),
+        F.first(F.when(is_last, F.struct(v.alias("x"))), ignorenulls=True).alias("_last"),
+        only(F.col("_more1") & ~F.col("_more2"), v).alias("_second_last_v"),
+        only(is_last, F.col("_local_id")).alias("_starts"),
+        only(is_last, F.col("_local_base")).alias("_last_base"),
+    )
+    series_w = _window(surrogate, ["_blk"])
+    h1 = F.lag("_last", 1).over(series_w)
+    h2 = F.when(F.lag("_n", 1).over(series_w) >= 2, F.lag("_second_last_v", 1).over(series_w)).otherwise(
+        F.lag("_last", 2).over(series_w)["x"]
     )
-    before = _window(keys, [blk]).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        *[F.col(c).alias(f"_s{i}") for i, c in enumerate(part)],
-        F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_starts_before"),
-        F.last("_last_base", ignorenulls=True).over(before).alias("_base_before"),
+    summary = summary.withColumn("_h1", h1["x"]).withColumn("_h2", h2).withColumn(
+        "_true_start1",
+        h1.isNull() | F.col("_h1").isNull() | F.coalesce(F.col("_first_v") != F.col("_h1"), F.lit(False)),
+    )
+    lb = F.col("_last_base")
+    fixed_last = (
+        F.when(lb["kind"] == 1, F.when(F.col("_true_start1"), F.struct(F.coalesce("_h1", "_h2").alias("b"))))
+        .when(lb["kind"] == 2, F.struct(F.col("_h1").alias("b")))
+        .otherwise(F.struct(lb["b"].alias("b")))
+    )
+    before = series_w.rowsBetween(Window.unboundedPreceding, -1)
+    summary = (
+        summary.withColumn("_starts_fixed", F.col("_starts") - F.when(F.col("_true_start1"), 0).otherwise(1))
+        .withColumn("_fixed_last", fixed_last)
+        .select(
+            *part,
+            "_h1",
+            "_h2",
+            "_true_start1",
+            F.coalesce(F.sum("_starts_fixed").over(before), F.lit(0)).alias("_starts_before"),
+            F.last("_fixed_last", ignorenulls=True).over(before).alias("_base_before"),
+        )
     )
 
-    on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s{i}")) for i, c in enumerate(part)])
-    joined = local.join(summary, on, "left")
+    # 3. Correct each row with its bucket's summary.
+    joined = local.join(summary, part, "left")
+    first_row = F.col("_rn") == 1
+    ts1 = F.col("_true_start1")
+    base = F.col("_local_base")
+    previous = (
+        F.when(base["kind"] == 1, F.when(ts1, F.coalesce("_h1", "_h2")).otherwise(F.col("_base_before")["b"]))
+        .when(base["kind"] == 2, F.col("_h1"))
+        .otherwise(base["b"])
+    )
     return joined.select(
         *df.columns,
-        (F.col("_starts_before") + F.col("_local_id")).alias("streak_id"),
-        F.col(START).alias("streak_start"),
-        F.coalesce(F.col("_local_base"), F.col("_base_before"))["b"].alias("previous_value"),
+        (F.col("_starts_before") + F.col("_local_id") - F.when(ts1, 0).otherwise(1)).alias("streak_id"),
+        F.when(first_row, ts1).otherwise(F.col(START)).alias("streak_start"),
+        previous.alias("previous_value"),
     )
 
 
