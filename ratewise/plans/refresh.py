@@ -137,9 +137,8 @@ class Refresh:
         for name in VIEWS:
             self.table(name).createOrReplaceTempView(name)
 
-    def report(self, jobs: Sequence[str] = JOB_ORDER) -> DataFrame:
-        counts = [(name, self.table(name).count()) for name in jobs]
-        return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
+    def report(self, counts: Sequence[tuple[str, int]]) -> DataFrame:
+        return self.spark.createDataFrame(list(counts), "table_name string, row_count bigint")
 
 
 def refresh(
@@ -159,16 +158,17 @@ def refresh(
     if unknown:
         raise ValueError(f"unknown jobs: {sorted(unknown)}")
     run = Refresh(spark, base_dir, out_root)
-    ran = []
+    counts = []
     for name in JOB_ORDER:
         if name in wanted:
+            # Each count is read back from the committed table.
             count = run.run_job(name)
-            ran.append(name)
+            counts.append((name, count))
             if on_job_done is not None:
                 on_job_done(name, count)
     if wanted >= set(VIEWS):
         run.publish_views()
-    return run.report(ran)
+    return run.report(counts)
 
 
 def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
