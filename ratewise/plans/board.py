@@ -70,7 +70,7 @@ def board_series(spark: SparkSession, base_dir: str) -> list[BoardSeries]:
         marts.risk_index_variation(staged_index(spark, base_dir)),
         marts.inflation_rolling(staged_rates(spark, base_dir)),
         marts.series_variation(reserves_observations(spark, base_dir)),
-        marts.quote_variation(staged_quotes(spark, base_dir)),
+        marts.quote_variation(staged_quotes(spark, base_dir, by_type=True)),
     )
 
 

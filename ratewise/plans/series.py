@@ -39,8 +39,8 @@ FROM e, range(1, len(d) + 1) t(i)
 """
 
 
-def staged_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stage_obs(_pages(spark, base_dir))
+def staged_observations(spark: SparkSession, base_dir: str, by_series: bool = False) -> DataFrame:
+    return _stage_obs(_pages(spark, base_dir), by_series=by_series)
 
 
 def stage_series_observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ FROM ({SERIES_PAGES_FLATTEN_SQL}) WHERE fecha IS NOT NULL AND valor IS NOT NULL
 
 def series_streak_variation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per catalog series with observations, the move of each level since its last different value."""
-    return marts.series_variation(staged_observations(spark, base_dir))
+    return marts.series_variation(staged_observations(spark, base_dir, by_series=True))
 
 
 SERIES_STREAK_VARIATION_SQL = f"""
