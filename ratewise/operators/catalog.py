@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions import contains_ignore_case, group_text
-from ratewise.operators.joins import small_enough_to_broadcast
+from ratewise.operators.joins import join_small, small_enough_to_broadcast
 
 # Observations before this date do not count as data (the start date of the
 # paged series request).
@@ -181,14 +181,11 @@ def splice(matches: DataFrame, stats: DataFrame, observations: DataFrame, since:
 def resolved_observations(resolution: DataFrame, observations: DataFrame, since: str = DATA_SINCE) -> DataFrame:
     """Observations of each resolved target's series since ``since``: ``target, idVariable, fecha, valor``.
 
-    The resolution has one row per target, a size fixed by the target list,
-    so it is broadcast.
+    The resolution has one row per target; it is broadcast after a count.
     """
     won = resolution.where(F.col("status") == "resolved").select("target", "idVariable")
-    return (
-        observations.where(F.col("fecha") >= F.lit(since))
-        .join(F.broadcast(won), "idVariable", "inner")
-        .select("target", "idVariable", "fecha", "valor")
+    return join_small(observations.where(F.col("fecha") >= F.lit(since)), won, "idVariable").select(
+        "target", "idVariable", "fecha", "valor"
     )
 
 __all__ = [

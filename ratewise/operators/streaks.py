@@ -246,3 +246,34 @@ def streak_values(
         F.max(date).alias("last_fecha"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def time_buckets(
+    df: DataFrame,
+    keys: Sequence[str],
+    instant: str,
+    target_rows: int = 2_000_000,
+    min_seconds: int = 60,
+    output: str = "_bucket",
+) -> DataFrame:
+    """Add ``output``: a time bucket sized per series so a bucket holds about ``target_rows`` rows.
+
+    A grouped count per series (combined map-side) gives its row count and
+    time span; the bucket width is ``span * target_rows / rows`` seconds (at
+    least ``min_seconds``).  A busy series is cut finely and a quiet one
+    stays whole, so ``mark_streaks(..., block=F.col(output))`` neither puts
+    a hot series in one task nor makes many tiny buckets.  Keys must not be
+    NULL.
+    """
+    seconds = F.unix_seconds(F.col(instant))
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(seconds).alias("_lo"), F.max(seconds).alias("_hi")
+    )
+    width = F.greatest(
+        F.lit(min_seconds).cast("long"),
+        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_rows")).cast("long"),
+    )
+    widths = stats.select(*keys, width.alias("_width"))
+    from ratewise.operators.joins import join_small
+
+    return join_small(df, widths, list(keys)).withColumn(output, F.floor(seconds / F.col("_width"))).drop("_width")

@@ -140,7 +140,7 @@ def indicator_anomaly_flags(spark: SparkSession, base_dir: str, lookback: int =
     baseline, and ``is_anomaly`` marks ``|zscore| > threshold`` once at least
     half the lookback is available.  Every row with a value is scored.
     """
-    quotes = staged_quotes(spark, base_dir)
+    quotes = staged_quotes(spark, base_dir, by_type=True)
     index = staged_index(spark, base_dir)
     reserves = reserves_observations(spark, base_dir)
     return (

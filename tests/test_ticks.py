@@ -47,3 +47,9 @@ def test_median_rank_within_bound(spark, sf001):
         target = math.ceil(n / 2)
         ranks = [i + 1 for i, v in enumerate(vs) if v == r.median]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_tick_streaks_with_fine_buckets_match_sql(spark, sf001):
+    # Tiny buckets force many bucket edges per quote type.
+    fine = ticks.tick_streak_variation(spark, sf001, target_rows=20)
+    assert_same_rows(fine, ticks.TICK_STREAK_VARIATION_SQL, sf001)
