@@ -83,3 +83,36 @@ def read_page_documents(spark: SparkSession, path: str, schema: T.StructType = P
     be taken with ``posexplode`` later.
     """
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+# The catalog as one JSON document: {"results": [{"idVariable": ..., "descripcion": ...}, ...]}.
+CATALOG_DOCUMENT_SCHEMA = T.StructType(
+    [
+        T.StructField(
+            "results",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("idVariable", T.LongType()),
+                        T.StructField("descripcion", T.StringType()),
+                        T.StructField("categoria", T.StringType()),
+                    ]
+                )
+            ),
+        )
+    ]
+)
+
+
+def read_catalog_document(spark: SparkSession, path: str) -> DataFrame:
+    """The series catalog from its JSON document(s), one row per entry, in catalog order.
+
+    ``catalog_pos`` is the entry's position in ``results`` (from 0), which the
+    series resolution uses to break ties.
+    """
+    from pyspark.sql import functions as F
+
+    docs = spark.read.schema(CATALOG_DOCUMENT_SCHEMA).option("mode", "FAILFAST").option("multiLine", "true").json(path)
+    return docs.select(F.posexplode("results").alias("catalog_pos", "e")).select(
+        "e.idVariable", "e.descripcion", "e.categoria", F.col("catalog_pos").cast("long").alias("catalog_pos")
+    )
