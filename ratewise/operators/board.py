@@ -17,24 +17,21 @@ class BoardSeries:
     ``fecha``, at most two) and the measure columns of ``indicators``
     (label -> measure column, at most two).  With ``key`` set, each value in
     ``members`` is its own series on the board, read from the same rows in
-    one pass; labels are then templates filled with the member's short name.
+    one pass, and ``members`` gives its labels (one per measure).
     """
 
     name: str
     rows: DataFrame
     order: Sequence[str]
-    indicators: Sequence[tuple[str, str]]
+    indicators: Sequence[tuple[str | None, str]]
     key: str | None = None
-    members: Mapping[str, str] = field(default_factory=dict)
+    members: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def ids(self) -> list[tuple[str, list[str]]]:
         """``(series id, labels)`` of every board series this entry yields."""
         if self.key is None:
             return [(self.name, [label for label, _ in self.indicators])]
-        return [
-            (f"{self.name}:{value}", [label.format(short) for label, _ in self.indicators])
-            for value, short in self.members.items()
-        ]
+        return [(f"{self.name}:{value}", list(labels)) for value, labels in self.members.items()]
 
 
 def _long_rows(series: Sequence[BoardSeries]) -> DataFrame:

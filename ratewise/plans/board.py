@@ -36,32 +36,26 @@ def headline_series(
     """
     risk = risk_variation.where(F.col("serie") == HEADLINE_SERIES)
     inflation = inflation.where(F.col("serie") == HEADLINE_INFLATION)
-    out = [
-        BoardSeries("riesgo_pais", risk, ["pos"], [("riesgo_pais", "riesgo_pais")]),
+    labels = marts.BOARD_LABELS
+    quote_labels = {tipo: labels[5 + 2 * i : 7 + 2 * i] for i, tipo in enumerate(marts.BOARD_QUOTE_TYPES)}
+    return [
+        BoardSeries("riesgo_pais", risk, ["pos"], [(labels[0], "riesgo_pais")]),
         BoardSeries(
             "inflacion",
             inflation,
             ["pos"],
-            [("inflacion_mensual_pct", "inflacion_mensual_pct"), ("inflacion_acumulada_12m_pct", "inflacion_acumulada_12m_pct")],
+            [(labels[1], "inflacion_mensual_pct"), (labels[2], "inflacion_acumulada_12m_pct")],
         ),
-        BoardSeries(
-            "reservas",
-            reserves_variation,
-            ["page_offset", "item"],
-            [("reservas_millones_usd", "valor"), ("reservas_variacion_pct", marts.VARIATION)],
-        ),
-    ]
-    out.append(
+        BoardSeries("reservas", reserves_variation, ["page_offset", "item"], [(labels[3], "valor"), (labels[4], marts.VARIATION)]),
         BoardSeries(
             "dolar",
             quote_variation,
             [],
-            [("dolar_{}_precio", "precio_venta"), ("dolar_{}_variacion_pct", marts.VARIATION)],
+            [(None, "precio_venta"), (None, marts.VARIATION)],
             key="tipo_dolar",
-            members=dict(marts.BOARD_QUOTE_TYPES),
-        )
-    )
-    return out
+            members=quote_labels,
+        ),
+    ]
 
 
 def board_series(spark: SparkSession, base_dir: str) -> list[BoardSeries]:

@@ -11,15 +11,30 @@ from ratewise.operators.streaks import streak_variation
 
 VARIATION = "variacion_desde_ultimo_cambio_pct"
 
-# Headline quote types on the board, with the short names used in its labels.
-BOARD_QUOTE_TYPES = (
-    ("oficial", "oficial"),
-    ("blue", "blue"),
-    ("contadoconliqui", "ccl"),
-    ("bolsa", "mep"),
-    ("mayorista", "mayorista"),
+# The board's indicator labels, in board order: the risk index, inflation,
+# reserves, then price and variation of five quote types (quote type in
+# brackets).
+BOARD_LABELS = (
+    "riesgo_pais",
+    "inflacion_mensual_pct",
+    "inflacion_acumulada_12m_pct",
+    "reservas_millones_usd",
+    "reservas_variacion_pct",
+    "dolar_oficial_precio",  # oficial
+    "dolar_oficial_variacion_pct",
+    "dolar_blue_precio",  # blue
+    "dolar_blue_variacion_pct",
+    "dolar_ccl_precio",  # contadoconliqui
+    "dolar_ccl_variacion_pct",
+    "dolar_mep_precio",  # bolsa
+    "dolar_mep_variacion_pct",
+    "dolar_mayorista_precio",  # mayorista
+    "dolar_mayorista_variacion_pct",
 )
 
+# Quote type of each pair of quote labels above.
+BOARD_QUOTE_TYPES = ("oficial", "blue", "contadoconliqui", "bolsa", "mayorista")
+
 # Start of the displayed compounded inflation.
 INFLATION_DISPLAY_SINCE = "2015-01-01"
 

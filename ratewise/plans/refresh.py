@@ -18,6 +18,7 @@ from ratewise.operators.board import indicator_board
 from ratewise.plans import marts
 from ratewise.plans.board import headline_series
 from ratewise.plans.ingest import combine_quotes, ingest_catalog_series
+from ratewise.plans.series import RESERVES_TARGET
 from ratewise.plans.staging import (
     stage_monthly_rates,
     stage_quotes,
@@ -40,7 +41,6 @@ MART_JOBS = (
 )
 JOB_ORDER = INGEST_JOBS + STAGING_JOBS + MART_JOBS
 VIEWS = STAGING_JOBS + ("latest_value_board",)
-RESERVES_TARGET = "raw_reservas_bcra"
 
 
 class Refresh:

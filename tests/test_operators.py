@@ -1,4 +1,8 @@
-"""Operators on small hand-built tables, including odd rows (NULLs, zeros, repeats, gaps)."""
+"""Operators on small hand-built tables, including odd rows (NULLs, zeros, repeats, gaps).
+
+Every row in this module (quotes, catalog descriptions, rates) is made up for
+the tests.
+"""
 
 from __future__ import annotations
 
