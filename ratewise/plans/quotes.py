@@ -236,3 +236,32 @@ SELECT casa, fecha, count(*) AS records,
 FROM quote_history WHERE casa IS NOT NULL AND fecha IS NOT NULL
 GROUP BY casa, fecha HAVING count(*) >= 2
 """
+
+
+def quote_weekly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly open, high, low and close of the daily sell price per quote type.
+
+    Weeks start on Monday.  Days with a NULL price are left out; ``days`` is
+    the number of priced days in the week.  Open and close are the first and
+    last priced days.
+    """
+    staged = staged_quotes(spark, base_dir, by_type=True).where(F.col("precio_venta").isNotNull())
+    return (
+        staged.withColumn("semana", F.date_trunc("week", "fecha").cast("date"))
+        .groupBy("tipo_dolar", "semana")
+        .agg(
+            F.min_by("precio_venta", "fecha").alias("open"),
+            F.max("precio_venta").alias("high"),
+            F.min("precio_venta").alias("low"),
+            F.max_by("precio_venta", "fecha").alias("close"),
+            F.count(F.lit(1)).alias("days"),
+        )
+    )
+
+
+QUOTE_WEEKLY_BARS_SQL = f"""
+SELECT tipo_dolar, CAST(date_trunc('week', fecha) AS DATE) AS semana,
+       arg_min(precio_venta, fecha) AS open, max(precio_venta) AS high, min(precio_venta) AS low,
+       arg_max(precio_venta, fecha) AS close, count(*) AS days
+FROM ({STAGE_QUOTES_SQL}) WHERE precio_venta IS NOT NULL GROUP BY 1, 2
+"""

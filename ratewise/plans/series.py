@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions import pct_change
 from ratewise.operators import catalog as cat
 from ratewise.operators.models import linear_fit
 from ratewise.plans import marts
@@ -343,3 +344,43 @@ SELECT count(*) AS n,
        CASE WHEN count(*) >= 2 AND var_pop(reservas) > 0 THEN power(corr(reservas, brecha_cambiaria_pct), 2) END AS r2
 FROM p
 """
+
+
+def reserves_monthly_change(spark: SparkSession, base_dir: str, target: str = RESERVES_TARGET) -> DataFrame:
+    """Month-end reserves level and its change against the previous month-end.
+
+    The month-end level is the observation with the latest date in the month
+    (ties to the later page position).  ``change`` and ``change_pct`` compare
+    with the previous month present; a missing month is compared across the
+    gap, and ``months_apart`` says how far back that was.
+    """
+    reserves = reserves_observations(spark, base_dir, target).withColumn("mes", F.trunc("fecha", "month"))
+    month_end = reserves.groupBy("mes").agg(
+        F.max_by(F.struct("fecha", "valor"), F.struct("fecha", "page_offset", "item")).alias("_end")
+    )
+    from pyspark.sql import Window
+
+    w = Window.orderBy("mes")
+    prev = F.lag("_end.valor").over(w)
+    return month_end.select(
+        "mes",
+        F.col("_end.fecha").alias("fecha"),
+        F.col("_end.valor").alias("reservas"),
+        (F.col("_end.valor") - prev).alias("change"),
+        pct_change(F.col("_end.valor"), prev).alias("change_pct"),
+        F.months_between("mes", F.lag("mes").over(w)).cast("int").alias("months_apart"),
+    )
+
+
+RESERVES_MONTHLY_CHANGE_SQL = f"""
+WITH r AS ({RESOLVE_SERIES_SQL}), o AS ({STAGE_SERIES_OBSERVATIONS_SQL}),
+x AS (SELECT o.* FROM o JOIN r ON o.idVariable = r.idVariable AND r.target = 'raw_reservas_bcra' AND r.status = 'resolved'),
+m AS (SELECT CAST(date_trunc('month', fecha) AS DATE) AS mes,
+             arg_max(fecha, (fecha, page_offset, item)) AS fecha,
+             arg_max_null(valor, (fecha, page_offset, item)) AS reservas
+      FROM x GROUP BY 1)
+SELECT mes, fecha, reservas, reservas - lag(reservas) OVER w AS change,
+       round((reservas - lag(reservas) OVER w) / nullif(lag(reservas) OVER w, 0) * 100 * 100) / 100 + 0.0 AS change_pct,
+       CAST(date_diff('month', lag(mes) OVER w, mes) AS INTEGER) AS months_apart
+FROM m WINDOW w AS (ORDER BY mes)
+"""

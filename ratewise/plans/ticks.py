@@ -148,3 +148,29 @@ SELECT i.tick_id, i.casa, i.instant, i.venta,
        round((i.venta - p.v) / nullif(p.v, 0) * 100 * 100) / 100 + 0.0 AS variation_pct
 FROM ids i LEFT JOIN vals p ON i.casa = p.casa AND i.streak_id - 1 = p.streak_id
 """
+
+
+def tick_arrival_lag_report(spark: SparkSession, base_dir: str, late_seconds: int = 3600) -> DataFrame:
+    """How late intraday quotes arrive, per quote type and business day.
+
+    The lag of a readable tick is ``received_at`` minus its instant, in
+    seconds.  Per ``(casa, fecha)``: ticks, late ticks (lag above
+    ``late_seconds``), the largest lag and an approximate 95th percentile;
+    the figures size the lateness a streaming job must accept.
+    """
+    lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("instant"))
+    ticks = _readable_ticks(spark, base_dir).withColumn("lag_seconds", lag / F.lit(1_000_000.0))
+    return ticks.groupBy("casa", "fecha").agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.count(F.when(F.col("lag_seconds") > late_seconds, F.lit(1))).alias("late_ticks"),
+        F.max("lag_seconds").alias("max_lag_seconds"),
+        F.percentile_approx("lag_seconds", 0.95, 10_000).alias("p95_lag_seconds"),
+    )
+
+
+TICK_ARRIVAL_LAG_REPORT_EXACT_SQL = f"""
+SELECT casa, fecha, count(*) AS ticks,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(instant) > CAST(3600 AS BIGINT) * 1000000) AS late_ticks,
+       max((epoch_us(received_at) - epoch_us(instant)) / 1000000.0) AS max_lag_seconds
+FROM ({_READABLE_TICKS_SQL}) GROUP BY 1, 2
+"""
