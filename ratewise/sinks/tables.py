@@ -104,3 +104,39 @@ def read_all_versions(spark: SparkSession, path: str) -> DataFrame | None:
     if not done:
         return None
     return spark.read.option("basePath", path).parquet(*[f"{path.rstrip('/')}/version={v}" for v in done])
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def upsert_partitions(batch: DataFrame, path: str, partition_col: str, merge) -> None:
+    """Merge ``batch`` into the partitioned table at ``path``, rewriting only touched partitions.
+
+    ``merge(existing, batch)`` gets the stored rows of the partitions the
+    batch touches (``None`` before the first write) and returns their new
+    contents.  The touched partitions are selected with a semi-join, which
+    dynamic partition pruning turns into a partition filter on the scan.
+    The merged rows are checkpointed to the shared folder before the write,
+    since a plan may not overwrite a path it reads; then a dynamic partition
+    overwrite replaces exactly those partitions.  With an order-insensitive
+    merge, replaying a batch rewrites the same rows.
+    """
+    spark = batch.sparkSession
+    existing = None
+    if table_exists(spark, path):
+        stored = spark.read.schema(batch.schema).parquet(path)
+        existing = stored.join(batch.select(partition_col).distinct(), partition_col, "left_semi")
+    merged = merge(existing, batch).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table written by ``upsert_partitions``, read with its own schema (no type inference)."""
+    return spark.read.schema(schema).parquet(path)

@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewise.operators.overlay import last_wins
-from ratewise.sinks.tables import read_latest_before, write_version
+from ratewise.sinks.tables import read_partitioned, upsert_partitions
 from ratewise.sources.pages import PAGE_KEY, first_entry_observations, latest_pages
 from ratewise.streaming.runner import page_stream, start
 
 
+# Stored schemas of the partitioned page tables (read without type inference).
+PAGE_TABLE_SCHEMA = (
+    "page_offset bigint, fetched_at timestamp, page_id bigint, item bigint, fecha string, valor double, idVariable bigint"
+)
+REVISION_TABLE_SCHEMA = (
+    "fecha string, valor double, _fetched_at timestamp, _page_id bigint, _item bigint, idVariable bigint"
+)
+
+
 def page_ingest_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -24,36 +33,40 @@ def page_ingest_stream(
 
     A page fetched again (later ``fetched_at``, ties larger ``page_id``)
     replaces all rows of its ``(idVariable, page_offset)``, whichever order
-    the fetches land in.  Table columns: ``idVariable, page_offset, item,
-    fecha, valor`` plus the winning fetch's ``fetched_at`` and ``page_id``.
+    the fetches land in.  The table is partitioned by series; a batch
+    rewrites only the series it touches.  An empty page keeps one row with a
+    NULL ``item`` so that it still supersedes older fetches.
     """
 
+    def merge(existing, incoming):
+        stacked = incoming if existing is None else existing.unionByName(incoming)
+        winners = stacked.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "page_id")).alias("_w"))
+        kept = stacked.join(winners, list(PAGE_KEY)).where(
+            (F.col("fetched_at") == F.col("_w.fetched_at")) & (F.col("page_id") == F.col("_w.page_id"))
+        )
+        return kept.drop("_w")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest = latest_pages(batch)
         incoming = newest.select(
             *PAGE_KEY, "fetched_at", "page_id", F.posexplode_outer(first_entry_observations()).alias("item", "_o")
         ).select(
-            *PAGE_KEY,
+            "page_offset",
             "fetched_at",
             "page_id",
             F.col("item").cast("long").alias("item"),
             F.col("_o.fecha").alias("fecha"),
             F.col("_o.valor").alias("valor"),
+            "idVariable",
         )
-        previous = read_latest_before(spark, table_path, batch_id + 1)
-        stacked = incoming if previous is None else previous.unionByName(incoming)
-        # The winning fetch of each page among the stored one and the new ones.
-        winners = stacked.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "page_id")).alias("_w"))
-        kept = stacked.join(winners, list(PAGE_KEY)).where(
-            (F.col("fetched_at") == F.col("_w.fetched_at")) & (F.col("page_id") == F.col("_w.page_id"))
-        )
-        write_version(kept.drop("_w"), table_path, batch_id + 1)
+        upsert_partitions(incoming, table_path, "idVariable", merge)
 
     return start(page_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now=available_now)
 
 
-def stored_observations(table: DataFrame) -> DataFrame:
+def stored_observations(spark: SparkSession, table_path: str) -> DataFrame:
     """The observation rows of a stored page table (empty pages leave no row)."""
+    table = read_partitioned(spark, table_path, PAGE_TABLE_SCHEMA)
     return table.where(F.col("item").isNotNull()).select(*PAGE_KEY, "item", "fecha", "valor")
 
 
@@ -71,25 +84,29 @@ def revision_merge_stream(
     element order: a key's value comes from the last page holding it.  The
     merge keeps that position with each row, so pages may land in any order
     and a replayed page changes nothing.  NULL values replace values; a NULL
-    date is one key per series.
+    date is one key per series.  The table is partitioned by series.
     """
+    cols = ["valor", "_fetched_at", "_page_id", "_item"]
+
+    def merge(existing, obs):
+        stacked = obs if existing is None else existing.unionByName(obs)
+        return last_wins(stacked, ["idVariable", "fecha"], ["_fetched_at", "_page_id", "_item"], cols)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         obs = batch.select(
             "idVariable", "fetched_at", "page_id", F.posexplode(first_entry_observations(strict=False)).alias("_item", "_o")
         ).select(
-            "idVariable",
             F.col("_o.fecha").alias("fecha"),
             F.col("_o.valor").alias("valor"),
             F.col("fetched_at").alias("_fetched_at"),
             F.col("page_id").alias("_page_id"),
             F.col("_item").cast("long").alias("_item"),
+            "idVariable",
         )
-        previous = read_latest_before(spark, table_path, batch_id + 1)
-        stacked = obs if previous is None else previous.unionByName(obs)
-        merged = last_wins(
-            stacked, ["idVariable", "fecha"], ["_fetched_at", "_page_id", "_item"], ["valor", "_fetched_at", "_page_id", "_item"]
-        )
-        write_version(merged, table_path, batch_id + 1)
+        upsert_partitions(obs, table_path, "idVariable", merge)
 
     return start(page_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now=available_now)
+
+
+def read_revised(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_partitioned(spark, table_path, REVISION_TABLE_SCHEMA).select("idVariable", "fecha", "valor")

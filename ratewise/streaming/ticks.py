@@ -9,15 +9,44 @@ from pyspark.sql.streaming import StreamingQuery
 from ratewise.operators.overlay import last_wins
 from ratewise.operators.ticks import daily_bars, readable, with_instant
 from ratewise.plans.ingest import RAW_QUOTE_COLUMNS
-from ratewise.sinks.tables import read_all_versions, read_current, read_latest_before, write_version
+from ratewise.sinks.tables import (
+    read_all_versions,
+    read_current,
+    read_latest_before,
+    read_partitioned,
+    upsert_partitions,
+    write_version,
+)
 from ratewise.streaming.runner import start, tick_stream
 
 
+# Stored schemas of the partitioned tables (read without type inference).
+OVERLAY_SCHEMA = "casa string, fecha date, tick_id bigint, compra double, venta double, mes string"
+BARS_SCHEMA = "casa string, fecha date, open double, high double, low double, close double, ticks bigint, mes string"
+RAW_QUOTES_SCHEMA = "casa string, compra double, venta double, fecha string, _layer int, _pos bigint, mes string"
+
+
+def read_overlay(spark: SparkSession, path: str) -> DataFrame:
+    return read_partitioned(spark, path, OVERLAY_SCHEMA).drop("mes")
+
+
+def read_bars(spark: SparkSession, path: str) -> DataFrame:
+    return read_partitioned(spark, path, BARS_SCHEMA).drop("mes")
+
+
+def read_raw_quotes(spark: SparkSession, path: str) -> DataFrame:
+    return read_partitioned(spark, path, RAW_QUOTES_SCHEMA).select(*RAW_QUOTE_COLUMNS)
+
+
 def _merge(previous: DataFrame | None, batch: DataFrame, keys, order, columns) -> DataFrame:
     stacked = batch if previous is None else previous.select(batch.columns).unionByName(batch)
     return last_wins(stacked, keys, order, columns)
 
 
+def _month(date_col) -> F.Column:
+    return F.date_format(date_col, "yyyy-MM")
+
+
 def overlay_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -30,16 +59,19 @@ def overlay_stream(
     """Keep the latest snapshot (largest ``tick_id``) of each quote type and business day.
 
     Readable ticks update their own day however late they arrive;
-    unreadable ones are set aside per batch.  Table columns: ``casa, fecha,
-    tick_id, compra, venta``.
+    unreadable ones are set aside per batch.  The table is partitioned by
+    month of the business date and a batch rewrites only the months it
+    touches.  Table columns: ``casa, fecha, tick_id, compra, venta, mes``.
     """
+    keys, cols = ["casa", "fecha"], ["tick_id", "compra", "venta", "mes"]
+
+    def merge(existing, batch):
+        return _merge(existing, batch, keys, ["tick_id"], cols)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = with_instant(batch)
-        good = readable(dated).select("casa", "fecha", "tick_id", "compra", "venta")
-        previous = read_latest_before(spark, table_path, batch_id + 1)
-        merged = _merge(previous, good, ["casa", "fecha"], ["tick_id"], ["tick_id", "compra", "venta"])
-        write_version(merged, table_path, batch_id + 1)
+        good = readable(dated).select("casa", "fecha", "tick_id", "compra", "venta", _month("fecha").alias("mes"))
+        upsert_partitions(good, table_path, "mes", merge)
         unusable = dated.where(F.col("casa").isNull() | F.col("instant").isNull())
         write_version(unusable, set_aside_path, batch_id)
 
@@ -81,14 +113,18 @@ def daily_bars_stream(
 
     The bars are a streaming aggregation: the state store holds each day's
     running bar and every micro-batch emits the bars it changed, late ticks
-    included.  Those rows replace their keys in the stored table.
+    included.  Those rows replace their keys in the stored table, which is
+    partitioned by month; a batch rewrites only the months it touches.
     """
     bars = daily_bars(readable(with_instant(tick_stream(spark, landing_dir, max_files_per_trigger))))
 
+    def merge(existing, changed):
+        if existing is None:
+            return changed
+        return existing.join(changed.select("casa", "fecha"), ["casa", "fecha"], "left_anti").unionByName(changed)
+
     def handle(changed: DataFrame, batch_id: int) -> None:
-        previous = read_latest_before(spark, table_path, batch_id + 1)
-        merged = changed if previous is None else previous.join(changed.select("casa", "fecha"), ["casa", "fecha"], "left_anti").unionByName(changed)
-        write_version(merged, table_path, batch_id + 1)
+        upsert_partitions(changed.withColumn("mes", _month("fecha")), table_path, "mes", merge)
 
     return start(bars, handle, checkpoint_dir, output_mode="update", available_now=available_now)
 
@@ -144,35 +180,43 @@ def upsert_snapshots_stream(
 ) -> StreamingQuery:
     """Upsert each batch of intraday snapshots into the stored raw quote table.
 
-    The table must hold a version (for example the history, see
-    ``seed_quote_table``).  A snapshot's key is ``(casa, business date text)``;
-    the whole record with the largest ``tick_id`` wins over any history
-    record.  Ticks with an unreadable instant are set aside.
+    The table is seeded with the history (``seed_quote_table``) and
+    partitioned by month of ``fecha``; a batch rewrites only the months it
+    touches.  A snapshot's key is ``(casa, business date text)``; the whole
+    record with the largest ``tick_id`` wins over any history record.  Ticks
+    with an unreadable instant are set aside.
     """
+    keys, order, cols = ["casa", "fecha"], ["_layer", "_pos"], ["compra", "venta", "_layer", "_pos", "mes"]
+
+    def merge(existing, batch):
+        return _merge(existing, batch, keys, order, cols)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = with_instant(batch)
         snaps = dated.where(F.col("instant").isNotNull()).select(
-            "casa", "compra", "venta", F.date_format("fecha", "yyyy-MM-dd").alias("fecha"),
-            F.lit(1).alias("_layer"), F.col("tick_id").alias("_pos"),
+            "casa",
+            "compra",
+            "venta",
+            F.date_format("fecha", "yyyy-MM-dd").alias("fecha"),
+            F.lit(1).alias("_layer"),
+            F.col("tick_id").alias("_pos"),
+            _month("fecha").alias("mes"),
         )
-        previous = read_latest_before(spark, table_path, batch_id + 1)
-        merged = _merge(previous, snaps, ["casa", "fecha"], ["_layer", "_pos"], ["compra", "venta", "_layer", "_pos"])
-        write_version(merged, table_path, batch_id + 1)
+        upsert_partitions(snaps, table_path, "mes", merge)
         write_version(dated.where(F.col("instant").isNull()), set_aside_path, batch_id)
 
     return start(tick_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now=available_now)
 
 
-def seed_quote_table(history: DataFrame, table_path: str) -> int:
-    """Version 0 of the raw quote table: one history record per key, the largest ``seq`` winning."""
+def seed_quote_table(history: DataFrame, table_path: str) -> None:
+    """Seed the raw quote table with the history: one record per key, the largest ``seq`` winning."""
     seeded = last_wins(
         history.select(*RAW_QUOTE_COLUMNS, F.lit(0).alias("_layer"), F.col("seq").alias("_pos")),
         ["casa", "fecha"],
         ["_layer", "_pos"],
         ["compra", "venta", "_layer", "_pos"],
-    )
-    return write_version(seeded, table_path, 0)
+    ).withColumn("mes", F.substring("fecha", 1, 7))
+    seeded.write.mode("errorifexists").partitionBy("mes").parquet(table_path)
 
 
 def read_events(spark: SparkSession, events_path: str) -> DataFrame:
@@ -188,8 +232,11 @@ __all__ = [
     "daily_bars_stream",
     "latest_stream",
     "overlay_stream",
+    "read_bars",
     "read_current",
     "read_events",
+    "read_overlay",
+    "read_raw_quotes",
     "seed_quote_table",
     "upsert_snapshots_stream",
 ]
