@@ -248,6 +248,24 @@ def streak_values(
     )
 
 
+def series_sizes(df: DataFrame, keys: Sequence[str], instant: str, target_rows: int = 2_000_000, min_seconds: int = 60) -> DataFrame:
+    """Per series: ``_rows`` and the bucket width ``_width`` (seconds) that gives about ``target_rows`` rows a bucket.
+
+    A grouped count (combined map-side) gives each series' row count and
+    time span; the width is ``span * target_rows / rows``, at least
+    ``min_seconds``.
+    """
+    seconds = F.unix_seconds(F.col(instant))
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(seconds).alias("_lo"), F.max(seconds).alias("_hi")
+    )
+    width = F.greatest(
+        F.lit(min_seconds).cast("long"),
+        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_rows")).cast("long"),
+    )
+    return stats.select(*keys, "_rows", width.alias("_width"))
+
+
 def time_buckets(
     df: DataFrame,
     keys: Sequence[str],
@@ -258,22 +276,44 @@ def time_buckets(
 ) -> DataFrame:
     """Add ``output``: a time bucket sized per series so a bucket holds about ``target_rows`` rows.
 
-    A grouped count per series (combined map-side) gives its row count and
-    time span; the bucket width is ``span * target_rows / rows`` seconds (at
-    least ``min_seconds``).  A busy series is cut finely and a quiet one
-    stays whole, so ``mark_streaks(..., block=F.col(output))`` neither puts
-    a hot series in one task nor makes many tiny buckets.  Keys must not be
-    NULL.
+    A busy series is cut finely and a quiet one stays whole, so
+    ``mark_streaks(..., block=F.col(output))`` neither puts a hot series in
+    one task nor makes many tiny buckets.  Keys must not be NULL.
     """
-    seconds = F.unix_seconds(F.col(instant))
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(seconds).alias("_lo"), F.max(seconds).alias("_hi")
-    )
-    width = F.greatest(
-        F.lit(min_seconds).cast("long"),
-        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_rows")).cast("long"),
-    )
-    widths = stats.select(*keys, width.alias("_width"))
     from ratewise.operators.joins import join_small
 
+    widths = series_sizes(df, keys, instant, target_rows, min_seconds).drop("_rows")
+    seconds = F.unix_seconds(F.col(instant))
     return join_small(df, widths, list(keys)).withColumn(output, F.floor(seconds / F.col("_width"))).drop("_width")
+
+
+def sized_streak_variation(
+    df: DataFrame,
+    value: str,
+    order: Sequence[str],
+    keys: Sequence[str],
+    instant: str,
+    output: str = "variacion_desde_ultimo_cambio_pct",
+    target_rows: int = 2_000_000,
+) -> DataFrame:
+    """Streak variation with the plan chosen per series size.
+
+    Series of at most ``target_rows`` rows use the plain window (one sort
+    per series); larger ones are cut into time buckets (see
+    ``time_buckets``).  The sizes come from one map-side count; when no
+    series is large, only the plain plan runs.  Keys must not be NULL.
+    """
+    from ratewise.operators.joins import join_small
+
+    sizes = series_sizes(df, keys, instant, target_rows)
+    large = sizes.where(F.col("_rows") > target_rows)
+    if large.limit(1).count() == 0:
+        return streak_variation(df, value, order, keys, output=output)
+    sized = join_small(df, sizes, list(keys))
+    small_part = sized.where(F.col("_rows") <= target_rows).drop("_rows", "_width")
+    large_part = sized.where(F.col("_rows") > target_rows).withColumn(
+        "_bucket", F.floor(F.unix_seconds(F.col(instant)) / F.col("_width"))
+    ).drop("_rows", "_width")
+    plain = streak_variation(small_part, value, order, keys, output=output)
+    blocked = streak_variation(large_part, value, order, keys, output=output, block=F.col("_bucket")).drop("_bucket")
+    return plain.unionByName(blocked)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators.streaks import streak_variation, time_buckets
+from ratewise.operators.streaks import sized_streak_variation
 from ratewise.operators.ticks import daily_bars, quarantine_reason, readable, with_instant
 from ratewise.sinks.tables import replace_table
 from ratewise.sources.tables import read_table
@@ -114,20 +114,14 @@ def approx_tick_price_median(spark: SparkSession, base_dir: str, accuracy: int =
 def tick_streak_variation(spark: SparkSession, base_dir: str, target_rows: int = 2_000_000) -> DataFrame:
     """Per readable tick, the sell-price move since the quote type's price last changed.
 
-    A quote type may hold a large share of all ticks, so each type's series
-    is cut into time buckets sized from its own tick count (about
-    ``target_rows`` ticks each) and ordered bucket by bucket (see
-    ``mark_streaks``); no task holds a whole busy quote type.
+    A quote type may hold a large share of all ticks.  Types with more than
+    ``target_rows`` ticks are cut into time buckets sized from their own
+    tick count and ordered bucket by bucket (see ``mark_streaks``); the
+    others use one plain window each.  No task holds a whole busy type.
     """
     ticks = _readable_ticks(spark, base_dir).select("tick_id", "casa", "instant", "venta")
-    bucketed = time_buckets(ticks, ["casa"], "instant", target_rows=target_rows)
-    out = streak_variation(
-        bucketed,
-        value="venta",
-        order=["instant", "tick_id"],
-        keys=["casa"],
-        output="variation_pct",
-        block=F.col("_bucket"),
+    out = sized_streak_variation(
+        ticks, "venta", ["instant", "tick_id"], ["casa"], "instant", output="variation_pct", target_rows=target_rows
     )
     return out.select("tick_id", "casa", "instant", "venta", "variation_pct")
 

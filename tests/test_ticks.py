@@ -53,3 +53,9 @@ def test_tick_streaks_with_fine_buckets_match_sql(spark, sf001):
     # Tiny buckets force many bucket edges per quote type.
     fine = ticks.tick_streak_variation(spark, sf001, target_rows=20)
     assert_same_rows(fine, ticks.TICK_STREAK_VARIATION_SQL, sf001)
+
+
+def test_tick_streaks_mixing_plain_and_bucketed_series_match_sql(spark, sf001):
+    # A bound between the quote types' tick counts sends some types to buckets and keeps others plain.
+    mixed = ticks.tick_streak_variation(spark, sf001, target_rows=1500)
+    assert_same_rows(mixed, ticks.TICK_STREAK_VARIATION_SQL, sf001)
