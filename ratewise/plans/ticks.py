@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.streaks import sized_streak_variation
 from ratewise.operators.ticks import daily_bars, quarantine_reason, readable, with_instant
-from ratewise.sinks.tables import replace_table
+from ratewise.sinks.tables import read_current, replace_table
 from ratewise.sources.tables import read_table
 
 
@@ -63,8 +63,6 @@ def write_validated_ticks(ticks: DataFrame, usable_path: str, quarantine_path: s
     spark = ticks.sparkSession
     n_good = replace_table(good, usable_path, allow_empty=True)
     replace_table(bad, quarantine_path, allow_empty=True)
-    from ratewise.sinks.tables import read_current
-
     counts = read_current(spark, quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("ticks"))
     return counts.unionByName(spark.createDataFrame([("usable", n_good)], "reason string, ticks long"))
 

@@ -59,3 +59,20 @@ def test_tick_streaks_mixing_plain_and_bucketed_series_match_sql(spark, sf001):
     # A bound between the quote types' tick counts sends some types to buckets and keeps others plain.
     mixed = ticks.tick_streak_variation(spark, sf001, target_rows=1500)
     assert_same_rows(mixed, ticks.TICK_STREAK_VARIATION_SQL, sf001)
+
+
+def test_validated_ticks_are_written_apart(spark, sf001):
+    import os
+    import tempfile
+
+    from ratewise.sinks.tables import read_current
+    from ratewise.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="validated-")
+    raw = read_table(spark, sf001, "quote_ticks")
+    counts = {r.reason: r.ticks for r in ticks.write_validated_ticks(raw, os.path.join(root, "ok"), os.path.join(root, "bad")).collect()}
+    expected = {r.reason: r.n for r in ticks.tick_validation_quarantine(spark, sf001).groupBy("reason").count().withColumnRenamed("count", "n").collect()}
+    usable = counts.pop("usable")
+    assert counts == expected
+    assert usable + sum(expected.values()) == raw.count()
+    assert read_current(spark, os.path.join(root, "ok")).count() == usable
