@@ -6,7 +6,7 @@ row count back and refuses to replace a table with an empty input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import catalog as cat
@@ -55,13 +55,25 @@ def combine_quotes(history: DataFrame, ticks: DataFrame) -> tuple[DataFrame, Dat
 
 
 def ingest_quotes(history: DataFrame, ticks: DataFrame, table_path: str, quarantine_path: str) -> dict:
-    """Replace the raw quote table from history and snapshots; report the stored counts."""
+    """Replace the raw quote table from history and snapshots; report the stored counts.
+
+    The sizes of the two inputs are observed while the table is written
+    (no extra pass); the stored counts are read back from the written files.
+    """
     if history.isEmpty() and ticks.isEmpty():
         raise EmptyInputError("both quote inputs are empty")
+    history_size, ticks_size = Observation("history"), Observation("ticks")
+    history = history.observe(history_size, F.count(F.lit(1)).alias("rows"))
+    ticks = ticks.observe(ticks_size, F.count(F.lit(1)).alias("rows"))
     table, set_aside = combine_quotes(history, ticks)
     stored = replace_table(table, table_path, allow_empty=True)
     quarantined = replace_table(set_aside, quarantine_path, allow_empty=True)
-    return {"rows": stored, "quarantined": quarantined}
+    return {
+        "history_records": history_size.get["rows"],
+        "ticks": ticks_size.get["rows"],
+        "rows": stored,
+        "quarantined": quarantined,
+    }
 
 
 def quote_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ratewise.operators.board import indicator_board
 from ratewise.plans import marts
 from ratewise.plans.board import headline_series
-from ratewise.plans.ingest import combine_quotes, ingest_catalog_series
+from ratewise.plans.ingest import ingest_catalog_series, ingest_quotes
 from ratewise.plans.series import RESERVES_TARGET
 from ratewise.plans.staging import (
     stage_monthly_rates,
@@ -26,7 +26,7 @@ from ratewise.plans.staging import (
     stage_series_observations,
 )
 from ratewise.session import store_dir
-from ratewise.sinks.tables import EmptyInputError, read_current, replace_table
+from ratewise.sinks.tables import read_current, replace_table
 from ratewise.sources.tables import read_table
 
 INGEST_JOBS = ("quote_ingest", "catalog_series_ingest", "monthly_rates_ingest", "risk_index_ingest")
@@ -62,12 +62,10 @@ class Refresh:
 
     # Ingest ---------------------------------------------------------------
     def quote_ingest(self) -> int:
-        history, ticks = self.raw("quote_history"), self.raw("quote_ticks")
-        if history.isEmpty() and ticks.isEmpty():
-            raise EmptyInputError("both quote inputs are empty")
-        table, set_aside = combine_quotes(history, ticks)
-        replace_table(set_aside, self.path("quarantined_ticks"), allow_empty=True)
-        return replace_table(table, self.path("quote_ingest"), allow_empty=True)
+        report = ingest_quotes(
+            self.raw("quote_history"), self.raw("quote_ticks"), self.path("quote_ingest"), self.path("quarantined_ticks")
+        )
+        return report["rows"]
 
     def catalog_series_ingest(self) -> int:
         report = ingest_catalog_series(

@@ -63,3 +63,25 @@ def test_refresh_restart_gives_the_uninterrupted_tables(spark, sf001):
     again = {r.table_name: r.row_count for r in refresh.refresh(spark, sf001, stopped).collect()}
     assert again == clean
     assert clean["latest_value_board"] <= 15
+
+
+def test_ingest_reports_input_sizes(spark, sf001):
+    from ratewise.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="ingest-")
+    history = read_table(spark, sf001, "quote_history")
+    ticks = read_table(spark, sf001, "quote_ticks")
+    report = ingest.ingest_quotes(history, ticks, os.path.join(root, "t"), os.path.join(root, "q"))
+    assert report["history_records"] == history.count()
+    assert report["ticks"] == ticks.count()
+    assert report["rows"] == read_current(spark, os.path.join(root, "t")).count()
+
+
+def test_ingest_refuses_two_empty_inputs(spark, sf001):
+    from ratewise.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="ingest-")
+    history = read_table(spark, sf001, "quote_history").limit(0)
+    ticks = read_table(spark, sf001, "quote_ticks").limit(0)
+    with pytest.raises(EmptyInputError):
+        ingest.ingest_quotes(history, ticks, os.path.join(root, "t"), os.path.join(root, "q"))
