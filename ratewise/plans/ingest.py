@@ -166,7 +166,9 @@ def ingest_catalog_series(targets: DataFrame, catalog: DataFrame, pages: DataFra
     """
     observations = flatten_pages(pages, strict=False)
     matches = cat.search_catalog(targets, catalog)
-    resolution = cat.resolve(targets, matches, cat.series_stats(observations))
+    # One row per target: checkpointed so that sizing, joining and reporting
+    # it do not repeat the pass over all pages.
+    resolution = cat.resolve(targets, matches, cat.series_stats(observations)).checkpoint(eager=True)
     rows = cat.resolved_observations(resolution, observations)
     replace_table(rows, table_path, allow_empty=True, partition_by="target")
     stored = read_current(targets.sparkSession, table_path).groupBy("target").agg(F.count(F.lit(1)).alias("row_count"))
