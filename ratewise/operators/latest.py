@@ -1,4 +1,4 @@
-"""Latest values: newest row per series and as-of lookups."""
+"""Latest values: newest row per series, and the first rows of each group."""
 
 from __future__ import annotations
 
@@ -25,11 +25,6 @@ def latest(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), column
     return grouped.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def latest_global(df: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Newest row of a single series; no row when the series is empty."""
-    return df.orderBy(*[F.col(c).desc() for c in order]).select(*columns).limit(1)
-
-
 def top_k(df: DataFrame, rank_order: Sequence, keys: Sequence[str], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``rank_order``, numbered from 1.
 
