@@ -38,6 +38,8 @@ def no_aqe(spark):
         risk.streak_ids,
         series.series_streak_variation,
         rates.inflation_rolling_12m,
+        rates.rolling_compound_calendar_12m,
+        rates.rate_forecast,
     ],
     ids=lambda f: f.__name__,
 )
