@@ -76,13 +76,23 @@ def read_json_records_inferred(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Fetch instants in landed pages: ISO-8601 with an optional fraction (up to
+# microseconds) and a zone.
+PAGE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+
+
 def read_page_documents(spark: SparkSession, path: str, schema: T.StructType = PAGE_SCHEMA) -> DataFrame:
     """Paged responses, one JSON document per line, with the nested envelope schema.
 
     Element order inside ``results`` and ``detalle`` is kept, so positions can
     be taken with ``posexplode`` later.
     """
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return (
+        spark.read.schema(schema)
+        .option("mode", "FAILFAST")
+        .option("timestampFormat", PAGE_TIMESTAMP_FORMAT)
+        .json(path)
+    )
 
 
 # The catalog as one JSON document: {"results": [{"idVariable": ..., "descripcion": ...}, ...]}.
