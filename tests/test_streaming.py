@@ -35,9 +35,10 @@ BATCHES = [
 ]
 
 
-def _land(spark, landing: str) -> None:
-    os.makedirs(landing)
-    for i, rows in enumerate(BATCHES):
+def _land(spark, landing: str, which=range(len(BATCHES))) -> None:
+    os.makedirs(landing, exist_ok=True)
+    for i in which:
+        rows = BATCHES[i]
         data = [(t, c, b, s, f, "USD", dt.datetime(2024, 3, 6, tzinfo=UTC)) for t, c, b, s, f in rows]
         staging = f"{landing}-staging-{i}"
         spark.createDataFrame(data, TICK_SCHEMA).coalesce(1).write.parquet(staging)
@@ -102,3 +103,15 @@ def test_change_events_in_tick_order(spark):
         (9, "blue", 126.0, 125.0),
         (10, "oficial", 101.0, 97.0),
     ]
+
+
+def test_change_events_resume_after_a_stop(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(root, "landing")
+    _land(spark, landing, which=[0, 1])
+    args = (spark, landing, f"{root}/ev", f"{root}/state", f"{root}/cp")
+    run_until_caught_up(tick_jobs.change_events_stream(*args))
+    _land(spark, landing, which=[2])
+    run_until_caught_up(tick_jobs.change_events_stream(*args))
+    got = sorted(r.tick_id for r in tick_jobs.read_events(spark, f"{root}/ev").collect())
+    assert got == [1, 2, 5, 7, 8, 9, 10]
