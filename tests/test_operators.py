@@ -243,3 +243,48 @@ def test_ewma_matches_recurrence(spark):
     for key, want in expected.items():
         have = got[key]
         assert (want is None and have is None) or abs(have - want) <= 1e-9 * max(1.0, abs(want)), (key, have, want)
+
+
+def _board(spark, quote_rows, reserves_rows):
+    from ratewise.operators.board import indicator_board
+    from ratewise.plans.board import headline_series
+
+    risk = spark.createDataFrame(
+        [(1, "riesgo_pais", dt.date(2024, 3, 1), 1500, None)],
+        "pos long, serie string, fecha date, riesgo_pais long, variacion_desde_ultimo_cambio_pct double",
+    )
+    inflation = spark.createDataFrame(
+        [(1, "ipc_nacional", dt.date(2024, 2, 29), 2.5, 250.0)],
+        "pos long, serie string, fecha date, inflacion_mensual_pct double, inflacion_acumulada_12m_pct double",
+    )
+    reserves = spark.createDataFrame(
+        reserves_rows, "idVariable long, page_offset long, item long, fecha date, valor double, variacion_desde_ultimo_cambio_pct double"
+    )
+    quotes = spark.createDataFrame(
+        quote_rows, "fecha date, tipo_dolar string, precio_venta double, variacion_desde_ultimo_cambio_pct double"
+    )
+    rows = indicator_board(headline_series(risk, inflation, reserves, quotes)).collect()
+    return {r.indicador: (r.fecha, r.valor) for r in rows}
+
+
+def test_board_cases(spark):
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 4)
+    all_types = [(d1, t, 100.0, None) for t in ("oficial", "blue", "contadoconliqui", "bolsa", "mayorista")]
+    reserves = [(1, 0, 0, d1, 27000.0, None), (1, 0, 1, d2, 27100.0, 0.37)]
+    board = _board(spark, all_types, reserves)
+    assert len(board) == 15
+    # A quote that never changed keeps its variation row, with a NULL value.
+    assert board["dolar_oficial_variacion_pct"] == (d1, None)
+    # Each series has its own newest date.
+    assert board["reservas_millones_usd"] == (d2, 27100.0)
+    assert board["riesgo_pais"] == (d1, 1500.0)
+
+    no_bolsa = [r for r in all_types if r[1] != "bolsa"]
+    assert len(_board(spark, no_bolsa, reserves)) == 13
+    assert len(_board(spark, all_types, [])) == 13
+    extra = all_types + [(d1, "tarjeta", 200.0, None)]
+    assert len(_board(spark, extra, reserves)) == 15
+
+    # The newest price is NULL: no fallback to an older price.
+    null_newest = all_types + [(d2, "oficial", None, None)]
+    assert _board(spark, null_newest, reserves)["dolar_oficial_precio"] == (d2, None)
