@@ -288,3 +288,29 @@ def test_board_cases(spark):
     # The newest price is NULL: no fallback to an older price.
     null_newest = all_types + [(d2, "oficial", None, None)]
     assert _board(spark, null_newest, reserves)["dolar_oficial_precio"] == (d2, None)
+
+
+def test_blocked_streaks_match_model_on_long_random_sequences(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows, seqs = [], []
+    for k in range(60):
+        n = rnd.randint(1, 60)
+        seq = [rnd.choice([None, 0.0, 1.0, 1.0, 2.0, 3.0]) for _ in range(n)]
+        # Random bucket edges that only ever move forward.
+        edges, b = [], 0
+        for _ in range(n):
+            b += rnd.random() < 0.3
+            edges.append(b)
+        seqs.append(seq)
+        rows += [(k, i, v, e) for i, (v, e) in enumerate(zip(seq, edges))]
+    df = spark.createDataFrame(rows, "k long, i long, v double, b long")
+    got = mark_streaks(df, "v", ["i"], ["k"], block=F.col("b"))
+    got = streak_variation(df, "v", ["i"], ["k"], output="var", block=F.col("b")).join(
+        got.select("k", "i", "streak_id", "previous_value"), ["k", "i"]
+    )
+    have = {(r.k, r.i): (r.streak_id, r.previous_value, r.var) for r in got.collect()}
+    for k, seq in enumerate(seqs):
+        for i, expected in enumerate(streak_model(seq)):
+            assert have[(k, i)] == expected, (k, i)
