@@ -136,7 +136,8 @@ def indicator_anomaly_flags(spark: SparkSession, base_dir: str, lookback: int =
     """
     quotes = staged_quotes(spark, base_dir, by_type=True)
     index = staged_index(spark, base_dir)
-    reserves = reserves_observations(spark, base_dir)
+    # A page without results elsewhere in the feed does not stop this report.
+    reserves = reserves_observations(spark, base_dir, strict=False)
     return (
         _scored_moves(quotes, "quotes", "tipo_dolar", "precio_venta", ["fecha"], lookback, threshold)
         .unionByName(_scored_moves(index, "risk_index", "serie", "riesgo_pais", ["fecha", "pos"], lookback, threshold))

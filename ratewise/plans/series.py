@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions import pct_change
+from ratewise.functions import pct_change, strict_date
 from ratewise.operators import catalog as cat
 from ratewise.operators.models import linear_fit
 from ratewise.plans import marts
@@ -299,11 +299,24 @@ FROM g
 """
 
 
-def reserves_observations(spark: SparkSession, base_dir: str, target: str = RESERVES_TARGET) -> DataFrame:
-    """Staged observations of the series resolved for ``target`` (none when unresolved)."""
+def reserves_observations(
+    spark: SparkSession, base_dir: str, target: str = RESERVES_TARGET, strict: bool = True
+) -> DataFrame:
+    """Staged observations of the series resolved for ``target`` (none when unresolved).
+
+    With ``strict`` a counted page without results anywhere fails the job, as
+    staging does; otherwise such a page is read as empty.
+    """
     won = resolution(spark, base_dir).where((F.col("target") == target) & (F.col("status") == "resolved"))
+    if strict:
+        staged = staged_observations(spark, base_dir)
+    else:
+        obs = _observations(spark, base_dir)
+        staged = obs.where(F.col("fecha").isNotNull() & F.col("valor").isNotNull()).select(
+            "idVariable", "page_offset", "item", strict_date("fecha").alias("fecha"), "valor"
+        )
     # One row at most: a single target's resolution.
-    return staged_observations(spark, base_dir).join(F.broadcast(won.select("idVariable")), "idVariable", "inner")
+    return staged.join(F.broadcast(won.select("idVariable")), "idVariable", "inner")
 
 
 def reserves_gap_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
