@@ -22,8 +22,8 @@ from ratewise.sources.tables import read_table
 NAMED_TYPES = ("oficial", "blue", "contadoconliqui", "bolsa", "mayorista")
 
 
-def staged_quotes(spark: SparkSession, base_dir: str, by_type: bool = False) -> DataFrame:
-    return _stage_quotes(read_table(spark, base_dir, "quote_history"), by_type=by_type)
+def staged_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stage_quotes(read_table(spark, base_dir, "quote_history"))
 
 
 def stage_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ WHERE rn = 1
 
 def quote_streak_variation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship: per quote type and day, the sell-price move since the price last changed."""
-    return marts.quote_variation(staged_quotes(spark, base_dir, by_type=True))
+    return marts.quote_variation(staged_quotes(spark, base_dir))
 
 
 # Written the long way (streak ids, per-streak minimum, self-join on the
@@ -79,7 +79,7 @@ def _change_log(staged: DataFrame) -> DataFrame:
 
 def quote_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Only the days on which a quote type's sell price changed, with the price it left."""
-    return _change_log(staged_quotes(spark, base_dir, by_type=True))
+    return _change_log(staged_quotes(spark, base_dir))
 
 
 QUOTE_CHANGE_LOG_SQL = f"""
@@ -106,7 +106,7 @@ WHERE i.start = 1
 
 def largest_moves_top_k(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` largest sell-price changes of every quote type, by absolute percent move."""
-    moves = _change_log(staged_quotes(spark, base_dir, by_type=True)).where(F.col(marts.VARIATION).isNotNull())
+    moves = _change_log(staged_quotes(spark, base_dir)).where(F.col(marts.VARIATION).isNotNull())
     ranked = top_k(
         moves,
         [F.abs(F.col(marts.VARIATION)).desc(), F.col("fecha").desc()],
@@ -134,7 +134,7 @@ def approx_variation_quantiles(spark: SparkSession, base_dir: str, accuracy: int
     map-side, so millions of series cost one small shuffle; its rank error is
     at most ``1 / accuracy`` of the group size.
     """
-    moves = _change_log(staged_quotes(spark, base_dir, by_type=True)).where(F.col(marts.VARIATION).isNotNull())
+    moves = _change_log(staged_quotes(spark, base_dir)).where(F.col(marts.VARIATION).isNotNull())
     q = F.percentile_approx(marts.VARIATION, [0.5, 0.9, 0.99], accuracy)
     return (
         moves.groupBy("tipo_dolar")
@@ -160,7 +160,7 @@ WHERE o.tipo_dolar = 'oficial' AND b.tipo_dolar = 'blue'
 
 def latest_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest staged quote of every quote type (a NULL price on that day is kept)."""
-    staged = staged_quotes(spark, base_dir, by_type=True)
+    staged = staged_quotes(spark, base_dir)
     return latest(staged, order=["fecha"], keys=["tipo_dolar"], columns=["fecha", "precio_venta"])
 
 
@@ -209,7 +209,7 @@ WHERE x.tipo_dolar <> 'oficial'
 
 def ewma_quote_smoothing(spark: SparkSession, base_dir: str, alpha: float = 0.2) -> DataFrame:
     """Exponentially smoothed sell price per quote type, in date order."""
-    staged = staged_quotes(spark, base_dir, by_type=True).select("tipo_dolar", "fecha", "precio_venta")
+    staged = staged_quotes(spark, base_dir).select("tipo_dolar", "fecha", "precio_venta")
     return ewma(staged, "precio_venta", order=["fecha"], keys=["tipo_dolar"], alpha=alpha, output="smoothed")
 
 
@@ -245,7 +245,7 @@ def quote_weekly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     the number of priced days in the week.  Open and close are the first and
     last priced days.
     """
-    staged = staged_quotes(spark, base_dir, by_type=True).where(F.col("precio_venta").isNotNull())
+    staged = staged_quotes(spark, base_dir).where(F.col("precio_venta").isNotNull())
     return (
         staged.withColumn("semana", F.date_trunc("week", "fecha").cast("date"))
         .groupBy("tipo_dolar", "semana")

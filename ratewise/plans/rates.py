@@ -47,12 +47,8 @@ FROM w WHERE fecha >= DATE '2015-01-01'
 
 
 def _one_per_month(staged: DataFrame) -> DataFrame:
-    """One rate per series and month, the largest ``pos`` winning.
-
-    Rows are hash-partitioned by series first, so the per-series window that
-    follows reuses that partitioning (monthly series are short).
-    """
-    months = staged.repartition("serie").withColumn("_month", F.trunc("fecha", "month"))
+    """One rate per series and month, the largest ``pos`` winning (combined map-side)."""
+    months = staged.withColumn("_month", F.trunc("fecha", "month"))
     return last_wins(months, ["serie", "_month"], ["pos"], ["fecha", "inflacion_mensual_pct"])
 
 

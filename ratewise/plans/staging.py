@@ -20,7 +20,7 @@ STAGED_INDEX = ("pos", "serie", "fecha", "riesgo_pais")
 STAGED_OBSERVATIONS = ("idVariable", "page_offset", "item", "fecha", "valor")
 
 
-def stage_quotes(raw: DataFrame, position: str | None = "seq", by_type: bool = False) -> DataFrame:
+def stage_quotes(raw: DataFrame, position: str | None = "seq") -> DataFrame:
     """Daily quotes: one record per quote type and day, prices kept even when NULL.
 
     Rows with NULL ``casa`` or ``fecha`` are dropped.  When ``position`` is
@@ -28,15 +28,10 @@ def stage_quotes(raw: DataFrame, position: str | None = "seq", by_type: bool = F
     table that already holds one record per key can pass ``None``.
     ``tipo_dolar`` keeps the raw text exactly (case and spaces matter).
 
-    ``by_type`` hash-partitions the raw rows by quote type before the
-    dedup: a consumer that then works per quote type (windows, per-type
-    aggregates) reuses that partitioning, so the whole job shuffles once.
-    Daily series hold one row per type and day, so a type's partition is
-    bounded by the calendar.  Consumers that group by day should leave it off.
+    The dedup is a grouped aggregate on ``(casa, fecha)``: copies of one key
+    are combined map-side before the shuffle, however many there are.
     """
     kept = raw.where(F.col("casa").isNotNull() & F.col("fecha").isNotNull())
-    if by_type:
-        kept = kept.repartition("casa")
     if position is not None:
         kept = last_wins(kept, ["casa", "fecha"], [position], ["compra", "venta"])
     return kept.select(
@@ -67,21 +62,17 @@ def stage_risk_index(raw: DataFrame) -> DataFrame:
     )
 
 
-def flatten_pages(pages: DataFrame, strict: bool = True, by_series: bool = False) -> DataFrame:
+def flatten_pages(pages: DataFrame, strict: bool = True) -> DataFrame:
     """Raw observations of the latest fetch of every page: ``idVariable, page_offset, item, fecha, valor``.
 
     With ``strict`` a counted page without results fails the job.
-    ``by_series`` hash-partitions the pages by series first, so per-series
-    consumers (windows over a series) shuffle once.
     """
-    if by_series:
-        pages = pages.repartition("idVariable")
     return page_observations(latest_pages(pages), strict=strict)
 
 
-def stage_series_observations(pages: DataFrame, by_series: bool = False) -> DataFrame:
+def stage_series_observations(pages: DataFrame) -> DataFrame:
     """Daily levels of every landed series, typed; NULL date or value dropped."""
-    obs = flatten_pages(pages, by_series=by_series)
+    obs = flatten_pages(pages)
     return obs.where(F.col("fecha").isNotNull() & F.col("valor").isNotNull()).select(
         "idVariable", "page_offset", "item", strict_date("fecha").alias("fecha"), "valor"
     )

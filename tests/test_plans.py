@@ -27,6 +27,17 @@ def no_aqe(spark):
     spark.conf.set("spark.sql.adaptive.enabled", before)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [risk.risk_index_streak_variation, risk.streak_ids, rates.inflation_rolling_12m],
+    ids=lambda f: f.__name__,
+)
+def test_series_jobs_without_dedup_shuffle_once_without_joins(no_aqe, sf001, job):
+    plan = _plan(job(no_aqe, sf001))
+    assert _exchanges(plan) == 1, plan
+    assert "Join" not in plan
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -34,19 +45,19 @@ def no_aqe(spark):
         quotes.quote_change_log,
         quotes.latest_per_series,
         quotes.ewma_quote_smoothing,
-        risk.risk_index_streak_variation,
-        risk.streak_ids,
         series.series_streak_variation,
-        rates.inflation_rolling_12m,
         rates.rolling_compound_calendar_12m,
         rates.rate_forecast,
     ],
     ids=lambda f: f.__name__,
 )
-def test_keyed_series_jobs_shuffle_once_without_joins(no_aqe, sf001, job):
+def test_deduplicated_series_jobs_combine_before_the_shuffle(no_aqe, sf001, job):
+    # One shuffle by (key, day) after a map-side combine, one by key over the
+    # deduplicated rows; no join.
     plan = _plan(job(no_aqe, sf001))
-    assert _exchanges(plan) == 1, plan
+    assert _exchanges(plan) == 2, plan
     assert "Join" not in plan
+    assert re.search(r"(Hash|Sort|ObjectHash)Aggregate\(keys?=\[[^\]]*\], functions=\[partial_", plan), plan
 
 
 JOBS = [
