@@ -317,3 +317,45 @@ def sized_streak_variation(
     plain = streak_variation(small_part, value, order, keys, output=output)
     blocked = streak_variation(large_part, value, order, keys, output=output, block=F.col("_bucket")).drop("_bucket")
     return plain.unionByName(blocked)
+
+
+def mark_streaks_by_day(
+    df: DataFrame,
+    value: str,
+    keys: Sequence[str],
+    date: str,
+    position: str,
+    target_rows: int = 2_000_000,
+) -> DataFrame:
+    """``mark_streaks`` for daily series read in ``(date, position)`` order, repeated days allowed.
+
+    A grouped count per series and day (combined map-side) gives each
+    series' size.  Series of at most ``target_rows`` rows use the plain
+    window.  Larger ones are cut into buckets of one day and a range of
+    positions, the range sized per day so that about ``target_rows`` rows
+    share a bucket; a day holding a flood of repeated rows is split too.
+    Keys must not be NULL for the large series.
+    """
+    from ratewise.operators.joins import join_small
+
+    order = [date, position]
+    per_day = df.groupBy(*keys, date).agg(
+        F.count(F.lit(1)).alias("_day_rows"), F.min(position).alias("_lo"), F.max(position).alias("_hi")
+    )
+    large = per_day.groupBy(*keys).agg(F.sum("_day_rows").alias("_rows")).where(F.col("_rows") > target_rows).select(*keys)
+    if large.limit(1).count() == 0:
+        return mark_streaks(df, value, order, keys)
+    widths = join_small(per_day, large, list(keys), "left_semi").select(
+        *keys,
+        date,
+        F.greatest(
+            F.lit(1).cast("long"),
+            F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_day_rows")).cast("long"),
+        ).alias("_pw"),
+    )
+    small_part = join_small(df, large, list(keys), "left_anti")
+    large_part = join_small(df, widths, list(keys) + [date])
+    block = F.struct(F.col(date), F.floor(F.col(position) / F.col("_pw")))
+    plain = mark_streaks(small_part, value, order, keys)
+    blocked = mark_streaks(large_part, value, order, keys, block=block).drop("_pw")
+    return plain.unionByName(blocked)

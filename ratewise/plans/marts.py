@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.compare import spread
 from ratewise.operators.compounding import rolling_compound
-from ratewise.operators.streaks import streak_variation
+from ratewise.functions import pct_change
+from ratewise.operators.streaks import mark_streaks_by_day, streak_variation
 
 VARIATION = "variacion_desde_ultimo_cambio_pct"
 
@@ -49,11 +50,21 @@ def quote_variation(staged_quotes: DataFrame) -> DataFrame:
     ).select("fecha", "tipo_dolar", "precio_venta", VARIATION)
 
 
-def risk_index_variation(staged_index: DataFrame) -> DataFrame:
-    """Move of every risk index series since its last different whole-number value."""
-    return streak_variation(
-        staged_index, value="riesgo_pais", order=["fecha", "pos"], keys=["serie"]
-    ).select("pos", "serie", "fecha", "riesgo_pais", VARIATION)
+# Rows above which a series' window is split into (day, position) buckets.
+SERIES_BUCKET_ROWS = 2_000_000
+
+
+def risk_index_variation(staged_index: DataFrame, target_rows: int = SERIES_BUCKET_ROWS) -> DataFrame:
+    """Move of every risk index series since its last different whole-number value.
+
+    The feed keeps repeated days, so a series is not bounded by the
+    calendar; series above ``target_rows`` rows are ordered in buckets (see
+    ``mark_streaks_by_day``).
+    """
+    marked = mark_streaks_by_day(staged_index, "riesgo_pais", ["serie"], "fecha", "pos", target_rows)
+    return marked.withColumn(VARIATION, pct_change(F.col("riesgo_pais"), F.col("previous_value"))).select(
+        "pos", "serie", "fecha", "riesgo_pais", VARIATION
+    )
 
 
 def series_variation(staged_observations: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators.latest import latest
-from ratewise.operators.streaks import mark_streaks, streak_values as _streak_values
+from ratewise.operators.streaks import mark_streaks_by_day, streak_values as _streak_values
 from ratewise.plans import marts
 from ratewise.plans.staging import stage_risk_index as _stage_index
 from ratewise.sources.tables import read_table
@@ -30,9 +30,11 @@ FROM risk_index WHERE fecha IS NOT NULL AND valor IS NOT NULL
 """
 
 
-def risk_index_streak_variation(spark: SparkSession, base_dir: str) -> DataFrame:
+def risk_index_streak_variation(
+    spark: SparkSession, base_dir: str, target_rows: int = marts.SERIES_BUCKET_ROWS
+) -> DataFrame:
     """Per risk index series and day, the move since the last different whole-number value."""
-    return marts.risk_index_variation(staged_index(spark, base_dir))
+    return marts.risk_index_variation(staged_index(spark, base_dir), target_rows)
 
 
 _RISK_STREAKS_SQL = f"""
@@ -61,9 +63,9 @@ FROM ids i LEFT JOIN vals p ON i.serie = p.serie AND i.streak_id - 1 = p.streak_
 )
 
 
-def streak_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+def streak_ids(spark: SparkSession, base_dir: str, target_rows: int = marts.SERIES_BUCKET_ROWS) -> DataFrame:
     """Number the runs of equal consecutive values of every risk index series."""
-    marked = mark_streaks(staged_index(spark, base_dir), "riesgo_pais", order=["fecha", "pos"], keys=["serie"])
+    marked = mark_streaks_by_day(staged_index(spark, base_dir), "riesgo_pais", ["serie"], "fecha", "pos", target_rows)
     return marked.select("pos", "serie", "fecha", "streak_id")
 
 

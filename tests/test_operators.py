@@ -314,3 +314,26 @@ def test_blocked_streaks_match_model_on_long_random_sequences(spark):
     for k, seq in enumerate(seqs):
         for i, expected in enumerate(streak_model(seq)):
             assert have[(k, i)] == expected, (k, i)
+
+
+def test_day_buckets_split_a_flood_of_repeated_days(spark):
+    import random
+
+    from ratewise.operators.streaks import mark_streaks_by_day
+
+    rnd = random.Random(5)
+    rows, seq = [], []
+    pos = 0
+    for day in range(6):
+        # Made-up feed: day 2 is delivered 300 times over.
+        for _ in range(300 if day == 2 else 3):
+            v = rnd.choice([None, 1.0, 1.0, 2.0, 0.0])
+            rows.append(("s", dt.date(2024, 1, 1) + dt.timedelta(days=day), pos, v))
+            seq.append(v)
+            pos += 1
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "serie string, fecha date, pos long, v double")
+    got = mark_streaks_by_day(df, "v", ["serie"], "fecha", "pos", target_rows=40)
+    have = {r.pos: (r.streak_id, r.previous_value) for r in got.collect()}
+    for p, (sid, base, _) in enumerate(streak_model(seq)):
+        assert have[p] == (sid, base), p

@@ -24,3 +24,9 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
+
+
+def test_risk_streaks_split_large_series_match_sql(spark, sf001):
+    # A small bound sends the long issuer series to (day, position) buckets.
+    assert_same_rows(risk.risk_index_streak_variation(spark, sf001, target_rows=500), risk.RISK_INDEX_STREAK_VARIATION_SQL, sf001)
+    assert_same_rows(risk.streak_ids(spark, sf001, target_rows=500), risk.STREAK_IDS_SQL, sf001)
