@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.compare import spread
-from ratewise.operators.compounding import rolling_compound
+from ratewise.operators.compounding import rolling_compound_by_day
 from ratewise.functions import pct_change
 from ratewise.operators.streaks import mark_streaks_by_day, streak_variation
 
@@ -74,13 +74,15 @@ def series_variation(staged_observations: DataFrame) -> DataFrame:
     ).select("idVariable", "page_offset", "item", "fecha", "valor", VARIATION)
 
 
-def inflation_rolling(staged_rates: DataFrame, since: str | None = INFLATION_DISPLAY_SINCE) -> DataFrame:
+def inflation_rolling(
+    staged_rates: DataFrame, since: str | None = INFLATION_DISPLAY_SINCE, target_rows: int = 2_000_000
+) -> DataFrame:
     """Twelve-row compounded inflation per series, computed on all rows and shown from ``since``.
 
     The trim is a filter above the window, which Catalyst keeps there, so
     early rows still feed the first displayed frames.
     """
-    out = rolling_compound(staged_rates, "inflacion_mensual_pct", order=["fecha", "pos"], keys=["serie"])
+    out = rolling_compound_by_day(staged_rates, "inflacion_mensual_pct", ["serie"], "fecha", "pos", target_rows=target_rows)
     if since is not None:
         out = out.where(F.col("fecha") >= F.lit(since).cast("date"))
     return out.select("pos", "serie", "fecha", "inflacion_mensual_pct", "inflacion_acumulada_12m_pct")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.operators.compounding import calendar_compound, cumulative_index
+from ratewise.operators.compounding import calendar_compound, cumulative_index_by_day
 from ratewise.operators.models import ar1_forecast
 from ratewise.operators.overlay import last_wins
 from ratewise.plans import marts
@@ -28,9 +28,9 @@ FROM monthly_rates WHERE fecha IS NOT NULL AND valor IS NOT NULL
 """
 
 
-def inflation_rolling_12m(spark: SparkSession, base_dir: str) -> DataFrame:
+def inflation_rolling_12m(spark: SparkSession, base_dir: str, target_rows: int = 2_000_000) -> DataFrame:
     """Trailing twelve-row compounded inflation per series, shown from 2015 on."""
-    return marts.inflation_rolling(staged_rates(spark, base_dir))
+    return marts.inflation_rolling(staged_rates(spark, base_dir), target_rows=target_rows)
 
 
 INFLATION_ROLLING_12M_SQL = f"""
@@ -74,10 +74,10 @@ GROUP BY a.serie, a.fecha
 """
 
 
-def cumulative_rate_index(spark: SparkSession, base_dir: str) -> DataFrame:
+def cumulative_rate_index(spark: SparkSession, base_dir: str, target_rows: int = 2_000_000) -> DataFrame:
     """Each monthly rate series chained into an index based at 100 before its first month."""
     staged = staged_rates(spark, base_dir)
-    out = cumulative_index(staged, "inflacion_mensual_pct", order=["fecha", "pos"], keys=["serie"])
+    out = cumulative_index_by_day(staged, "inflacion_mensual_pct", ["serie"], "fecha", "pos", target_rows=target_rows)
     return out.select("pos", "serie", "fecha", "indice")
 
 

@@ -337,3 +337,37 @@ def test_day_buckets_split_a_flood_of_repeated_days(spark):
     have = {r.pos: (r.streak_id, r.previous_value) for r in got.collect()}
     for p, (sid, base, _) in enumerate(streak_model(seq)):
         assert have[p] == (sid, base), p
+
+
+def test_bucketed_compounding_equals_plain_on_a_flooded_day(spark):
+    import random
+
+    from ratewise.operators.compounding import (
+        cumulative_index,
+        cumulative_index_by_day,
+        rolling_compound,
+        rolling_compound_by_day,
+    )
+
+    rnd = random.Random(9)
+    rows, pos = [], 0
+    for m in range(1, 13):
+        # Made-up rates: the fifth month is delivered 200 times over.
+        for _ in range(200 if m == 5 else 2):
+            rows.append(("s", dt.date(2020, m, 28), pos, round(rnd.uniform(-1.0, 3.0), 1)))
+            pos += 1
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "serie string, fecha date, pos long, r double")
+
+    def table(out, col):
+        return {r.pos: getattr(r, col) for r in out.collect()}
+
+    plain = table(rolling_compound(df, "r", ["fecha", "pos"], ["serie"], output="c", digits=None), "c")
+    split = table(rolling_compound_by_day(df, "r", ["serie"], "fecha", "pos", output="c", digits=None, target_rows=30), "c")
+    assert plain.keys() == split.keys()
+    assert all(abs(plain[p] - split[p]) <= 1e-9 * max(1.0, abs(plain[p])) for p in plain)
+
+    plain = table(cumulative_index(df, "r", ["fecha", "pos"], ["serie"]), "indice")
+    split = table(cumulative_index_by_day(df, "r", ["serie"], "fecha", "pos", target_rows=30), "indice")
+    assert plain.keys() == split.keys()
+    assert all(abs(plain[p] - split[p]) <= 1e-9 * abs(plain[p]) for p in plain)

@@ -30,3 +30,9 @@ def test_risk_streaks_split_large_series_match_sql(spark, sf001):
     # A small bound sends the long issuer series to (day, position) buckets.
     assert_same_rows(risk.risk_index_streak_variation(spark, sf001, target_rows=500), risk.RISK_INDEX_STREAK_VARIATION_SQL, sf001)
     assert_same_rows(risk.streak_ids(spark, sf001, target_rows=500), risk.STREAK_IDS_SQL, sf001)
+
+
+def test_rate_windows_split_large_series_match_sql(spark, sf001):
+    # A small bound sends every regional series to (day, position) buckets.
+    assert_same_rows(rates.inflation_rolling_12m(spark, sf001, target_rows=20), rates.INFLATION_ROLLING_12M_SQL, sf001)
+    assert_same_rows(rates.cumulative_rate_index(spark, sf001, target_rows=20), rates.CUMULATIVE_RATE_INDEX_SQL, sf001)
