@@ -105,7 +105,16 @@ def board_as_of(series: Sequence[BoardSeries], days: DataFrame, day: str = "fech
     join.  A series' window holds its own rows plus one marker per day, a
     size bounded by the calendar.
     """
-    rows = _long_rows(series).withColumn("_marker", F.lit(0))
+    # Only the last row of each series and day can answer an as-of lookup:
+    # reduce to it first (combined map-side), so repeated rows never reach
+    # the window and a series' window is bounded by the calendar.
+    rows = (
+        _long_rows(series)
+        .groupBy("_series", "fecha")
+        .agg(F.max_by(F.struct("_t1", "_t2", "_m1", "_m2"), F.struct("_t1", "_t2")).alias("_r"))
+        .select("_series", "fecha", "_r._t1", "_r._t2", "_r._m1", "_r._m2")
+        .withColumn("_marker", F.lit(0))
+    )
     names = F.array(*[F.lit(sid) for s in series for sid, _ in s.ids()])
     markers = (
         days.select(F.col(day).alias("fecha"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import pct_change
 from ratewise.operators.board import BoardSeries, board_as_of, indicator_board
+from ratewise.operators.overlay import last_wins
 from ratewise.plans import marts
 from ratewise.plans.quotes import QUOTE_STREAK_VARIATION_SQL, STAGE_QUOTES_SQL, staged_quotes
 from ratewise.plans.rates import INFLATION_ROLLING_12M_SQL, STAGE_MONTHLY_RATES_SQL, staged_rates
@@ -129,13 +130,15 @@ def indicator_anomaly_flags(spark: SparkSession, base_dir: str, lookback: int =
     """Daily moves of quotes, risk index and reserves scored against each series' recent moves.
 
     A move is the percent change from the previous observation of the same
-    series.  Its baseline is the mean and sample standard deviation of the
+    series; the risk index keeps its last delivered value of each day.  Its baseline is the mean and sample standard deviation of the
     ``lookback`` moves before it; ``zscore`` measures the distance from the
     baseline, and ``is_anomaly`` marks ``|zscore| > threshold`` once at least
     half the lookback is available.  Every row with a value is scored.
     """
     quotes = staged_quotes(spark, base_dir)
-    index = staged_index(spark, base_dir)
+    # One index value per series and day (the last delivered), so a day's
+    # repeats neither count as moves nor crowd one task.
+    index = last_wins(staged_index(spark, base_dir), ["serie", "fecha"], ["pos"], ["riesgo_pais", "pos"])
     # A page without results elsewhere in the feed does not stop this report.
     reserves = reserves_observations(spark, base_dir, strict=False)
     return (

@@ -93,10 +93,11 @@ FROM s
 def missing_months_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Months missing inside each rate series (between its first and last month).
 
-    One ordered pass per series finds each gap to the next present month;
-    only the missing months are generated.
+    One ordered pass per series over its distinct months finds each gap to
+    the next present month; only the missing months are generated.
     """
-    months = staged_rates(spark, base_dir).select("serie", F.trunc("fecha", "month").alias("_m"))
+    # Distinct months first (combined map-side), so repeated rows never reach the window.
+    months = staged_rates(spark, base_dir).select("serie", F.trunc("fecha", "month").alias("_m")).distinct()
     w = Window.partitionBy("serie").orderBy("_m")
     gaps = months.withColumn("_next", F.lead("_m").over(w)).where(F.col("_next") > F.add_months("_m", 1))
     missing = gaps.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators.latest import latest
-from ratewise.operators.streaks import mark_streaks_by_day, streak_values as _streak_values
+from ratewise.operators.streaks import mark_streaks_by_day
 from ratewise.plans import marts
 from ratewise.plans.staging import stage_risk_index as _stage_index
 from ratewise.sources.tables import read_table
@@ -72,11 +72,19 @@ def streak_ids(spark: SparkSession, base_dir: str, target_rows: int = marts.SERI
 STREAK_IDS_SQL = _RISK_STREAKS_SQL + "SELECT pos, serie, fecha, streak_id FROM ids"
 
 
-def streak_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each run of equal risk index values as one row: value, first and last day, length."""
-    return _streak_values(
-        staged_index(spark, base_dir), "riesgo_pais", order=["fecha", "pos"], date="fecha", keys=["serie"]
-    ).select("serie", "streak_id", "valor", "first_fecha", "last_fecha", "rows")
+def streak_values(spark: SparkSession, base_dir: str, target_rows: int = marts.SERIES_BUCKET_ROWS) -> DataFrame:
+    """Each run of equal risk index values as one row: value, first and last day, length.
+
+    The collapse is a grouped aggregate on ``(serie, streak_id)``: a long
+    streak is combined map-side.
+    """
+    marked = mark_streaks_by_day(staged_index(spark, base_dir), "riesgo_pais", ["serie"], "fecha", "pos", target_rows)
+    return marked.groupBy("serie", "streak_id").agg(
+        F.min("riesgo_pais").alias("valor"),
+        F.min("fecha").alias("first_fecha"),
+        F.max("fecha").alias("last_fecha"),
+        F.count(F.lit(1)).alias("rows"),
+    )
 
 
 STREAK_VALUES_SQL = (
