@@ -326,6 +326,7 @@ def mark_streaks_by_day(
     date: str,
     position: str,
     target_rows: int = 2_000_000,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """``mark_streaks`` for daily series read in ``(date, position)`` order, repeated days allowed.
 
@@ -334,11 +335,13 @@ def mark_streaks_by_day(
     window.  Larger ones are cut into buckets of one day and a range of
     positions, the range sized per day so that about ``target_rows`` rows
     share a bucket; a day holding a flood of repeated rows is split too.
-    Keys must not be NULL for the large series.
+    Keys must not be NULL for the large series.  ``order`` (default
+    ``[date, position]``) is the row order when ``position`` is only a
+    numeric stand-in that grows with it within a day.
     """
     from ratewise.operators.joins import join_small
 
-    order = [date, position]
+    order = list(order) if order is not None else [date, position]
     per_day = df.groupBy(*keys, date).agg(
         F.count(F.lit(1)).alias("_day_rows"), F.min(position).alias("_lo"), F.max(position).alias("_hi")
     )

@@ -55,9 +55,9 @@ FROM ({SERIES_PAGES_FLATTEN_SQL}) WHERE fecha IS NOT NULL AND valor IS NOT NULL
 """
 
 
-def series_streak_variation(spark: SparkSession, base_dir: str) -> DataFrame:
+def series_streak_variation(spark: SparkSession, base_dir: str, target_rows: int = marts.SERIES_BUCKET_ROWS) -> DataFrame:
     """Per catalog series with observations, the move of each level since its last different value."""
-    return marts.series_variation(staged_observations(spark, base_dir))
+    return marts.series_variation(staged_observations(spark, base_dir), target_rows)
 
 
 SERIES_STREAK_VARIATION_SQL = f"""
