@@ -95,7 +95,10 @@ def _large_series_buckets(df: DataFrame, keys: Sequence[str], date: str, positio
     is ``None`` when no series passes the bound.
     """
     from ratewise.operators.joins import join_small
+    from ratewise.operators.streaks import fits_in_one_bucket
 
+    if fits_in_one_bucket(df, target_rows):
+        return df, None
     per_day = df.groupBy(*keys, date).agg(
         F.count(F.lit(1)).alias("_day_rows"), F.min(position).alias("_lo"), F.max(position).alias("_hi")
     )

@@ -79,6 +79,15 @@ def mark_streaks(
     )
 
 
+def fits_in_one_bucket(df: DataFrame, target_rows: int) -> bool:
+    """True when the whole input has at most ``target_rows`` rows, so no series can exceed it.
+
+    A ``limit`` count reads no further than ``target_rows + 1`` rows and
+    needs no shuffle, so it is cheap at any size.
+    """
+    return df.limit(target_rows + 1).count() <= target_rows
+
+
 def _zero_of(df: DataFrame, column: str) -> Column:
     kind = df.schema[column].dataType.simpleString()
     return F.lit("").cast(kind) if kind == "string" else F.lit(0).cast(kind)
@@ -305,6 +314,8 @@ def sized_streak_variation(
     """
     from ratewise.operators.joins import join_small
 
+    if fits_in_one_bucket(df, target_rows):
+        return streak_variation(df, value, order, keys, output=output)
     sizes = series_sizes(df, keys, instant, target_rows)
     large = sizes.where(F.col("_rows") > target_rows)
     if large.limit(1).count() == 0:
@@ -342,6 +353,8 @@ def mark_streaks_by_day(
     from ratewise.operators.joins import join_small
 
     order = list(order) if order is not None else [date, position]
+    if fits_in_one_bucket(df, target_rows):
+        return mark_streaks(df, value, order, keys)
     per_day = df.groupBy(*keys, date).agg(
         F.count(F.lit(1)).alias("_day_rows"), F.min(position).alias("_lo"), F.max(position).alias("_hi")
     )

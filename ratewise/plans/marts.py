@@ -67,20 +67,16 @@ def risk_index_variation(staged_index: DataFrame, target_rows: int = SERIES_BUCK
     )
 
 
-def series_variation(staged_observations: DataFrame, target_rows: int = SERIES_BUCKET_ROWS) -> DataFrame:
+def series_variation(staged_observations: DataFrame) -> DataFrame:
     """Move of every catalog series level since its last different value.
 
-    Series above ``target_rows`` observations are ordered in buckets of a day
-    and a range of response positions (``page_offset + item``, the element's
-    index in the full paged response).
+    Refetched pages are combined map-side before this window, and a series
+    is daily observations since 2003, so one series' window is bounded by
+    the calendar.
     """
-    with_index = staged_observations.withColumn("_index", F.col("page_offset") + F.col("item"))
-    marked = mark_streaks_by_day(
-        with_index, "valor", ["idVariable"], "fecha", "_index", target_rows, order=["fecha", "page_offset", "item"]
-    )
-    return marked.withColumn(VARIATION, pct_change(F.col("valor"), F.col("previous_value"))).select(
-        "idVariable", "page_offset", "item", "fecha", "valor", VARIATION
-    )
+    return streak_variation(
+        staged_observations, value="valor", order=["fecha", "page_offset", "item"], keys=["idVariable"]
+    ).select("idVariable", "page_offset", "item", "fecha", "valor", VARIATION)
 
 
 def inflation_rolling(

@@ -26,8 +26,3 @@ CASES = [
 def test_matches_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
-
-def test_series_streaks_split_large_series_match_sql(spark, sf001):
-    # A small bound sends the longer series to (day, response position) buckets.
-    got = series.series_streak_variation(spark, sf001, target_rows=100)
-    assert_same_rows(got, series.SERIES_STREAK_VARIATION_SQL, sf001)
