@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +52,8 @@ def store_dir(spark: SparkSession) -> str:
     """Root folder of the stored tables: ``spark.ratewise.store.dir`` or one under the shared folder."""
     configured = spark.conf.get(STORE_CONF_KEY, None)
     return (configured or f"{shared_dir(spark)}/store").rstrip("/")
+
+
+def fresh_dir(spark: SparkSession, label: str) -> str:
+    """A path under the shared folder that no earlier run has used."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
