@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.byte_bpe import encoding_digests
+from ratewise.llm.licences import licence_report, scan_licences
+from ratewise.llm.near_duplicates import near_duplicate_groups
 from ratewise.llm.neighbours import nearest_neighbours
 from ratewise.llm.packing import cut_into_windows, pack
 from ratewise.llm.repeated_lines import remove_repeated_lines
 from ratewise.llm.token_counts import count_tokens
+from ratewise.llm.toxicity import fit_toxicity, score_toxicity
 from ratewise.session import fresh_dir
 from ratewise.sources.tables import read_table
 
@@ -45,7 +48,28 @@ def document_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
     return encoding_digests(read_table(spark, base_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
 
 
-def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Where each piece of every document lies in training sequences of 4,096 tokens."""
-    pieces = cut_into_windows(read_table(spark, base_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """Where each piece of every document lies in sequences of 4,096 tokens."""
+    pieces = cut_into_windows(documents, _tokenizer("word_bpe_49k.json"), end_id=2)
     return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed documents, packed."""
+    return pack_documents(read_table(spark, base_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that each document names, and where it uses one of three set phrases."""
+    return licence_report(scan_licences(read_table(spark, base_dir, "documents")))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document by a classifier fitted on a sample of the labelled ones."""
+    documents = read_table(spark, base_dir, "documents")
+    return score_toxicity(documents, fit_toxicity(documents, read_table(spark, base_dir, "labels")))
+
+
+def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share 85 in 100 of their three-word runs."""
+    return near_duplicate_groups(read_table(spark, base_dir, "documents"), shingle_words=3, percent=85)
