@@ -9,7 +9,10 @@ are dealt evenly over groups of bounded size, which are packed side by side.
 from __future__ import annotations
 
 import functools
+import json
 import re
+import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,33 +28,59 @@ REMEMBERED_WORDS = 800_000
 GROUP_PIECES = 50_000
 # str.split() is faster than the pattern, but also cuts at these four separators.
 _SEPARATORS = tuple(map(chr, range(0x1C, 0x20)))
+_SIGMA = chr(0x3A3)
 _WORDS = re.compile(f"[^{WHITE_SPACE}]+").findall
 
 
+def _parts(word: str) -> tuple[str, str]:
+    """The letters of a word, normalised, apart from the full stops and commas after them.
+
+    The letters are empty if the word has others within, or needs more than
+    lowering: composed characters, or a capital sigma, which depends on what
+    follows it.
+    """
+    letters = word.rstrip(".,")
+    lower = letters.lower()
+    plain = lower.isalpha() and _SIGMA not in letters and unicodedata.is_normalized("NFC", lower)
+    return (lower, word[len(letters) :]) if plain else ("", word)
+
+
 @functools.lru_cache(maxsize=2)
-def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """Ids of whole texts as little-endian unsigned 32-bit integers, encoding each word once.
 
-    For tokenizers that drop white space, whose words don't depend on each other.
+    For tokenizers that lower texts, drop white space and part letters from
+    punctuation, so that words don't depend on each other.
     """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    known: dict[str, bytes] = {}
-
-    def encode(text: str) -> bytes:
-        words = _WORDS(text) if any(s in text for s in _SEPARATORS) else text.split()
-        ids = list(map(known.get, words))
-        if None in ids:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            new = list({word for word, found in zip(words, ids) if found is None})
-            for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-            ids = [known[word] if found is None else found for word, found in zip(words, ids)]
-        return b"".join(ids)
+    whole = Tokenizer.from_str(tokenizer_json)
+    normalised = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"normalizer": None}))
+    known: dict[str, bytes] = {}  # words as they stand in texts
+    letters_known: dict[str, bytes] = {}
+
+    def learn(into: dict[str, bytes], tokenizer: Tokenizer, texts: set[str]) -> None:
+        new = list(texts.difference(into))
+        for text, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            into[text] = array("I", encoding.ids).tobytes()
+
+    def encode(texts: list[str]) -> list[bytes]:
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+            letters_known.clear()
+        split = [_WORDS(t) if any(s in t for s in _SEPARATORS) else t.split() for t in texts]
+        found = [list(map(known.get, words)) for words in split]
+        missed = {word for words, ids in zip(split, found) if None in ids for word, i in zip(words, ids) if i is None}
+        parts = {word: _parts(word) for word in missed}
+        learn(letters_known, normalised, {letters for letters, _ in parts.values()})
+        learn(known, whole, {rest for _, rest in parts.values()})
+        for word, (letters, rest) in parts.items():
+            if letters:
+                known[word] = letters_known[letters] + known[rest]
+        return [
+            b"".join([known[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
+            for words, ids in zip(split, found)
+        ]
 
     return encode
 
@@ -79,11 +108,11 @@ def cut_into_windows(
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = word_encoder(model.value)
         for batch in batches:
-            for first in range(0, len(batch), 500):
+            for first in range(0, len(batch), 2000):
                 pieces = []
-                part = batch.iloc[first : first + 500]
-                for doc_id, text in zip(part["doc_id"], part["text"]):
-                    ids = encode(text) + end
+                part = batch.iloc[first : first + 2000]
+                for doc_id, ids in zip(part["doc_id"], encode(part["text"].tolist())):
+                    ids += end
                     for start in range(0, len(ids), 4 * window):
                         piece = ids[start : start + 4 * window]
                         pieces.append((doc_id, start // 4, len(piece) // 4, len(ids) // 4, piece))

@@ -30,7 +30,7 @@ REMEMBERED_STRETCHES = 1_000_000
 
 
 @functools.lru_cache(maxsize=2)
-def stretch_counter(tokenizer_json: str) -> Callable[[str], int]:
+def stretch_counter(tokenizer_json: str) -> Callable[[list[str]], list[int]]:
     """Count tokens of whole texts, encoding each stretch of white space and word once."""
     from tokenizers import Tokenizer
 
@@ -39,17 +39,13 @@ def stretch_counter(tokenizer_json: str) -> Callable[[str], int]:
     tokenizer.no_padding()
     known: dict[str, int] = {}
 
-    def count(text: str) -> int:
-        stretches = _STRETCHES(text)
-        counts = list(map(known.get, stretches))
-        if None not in counts:
-            return sum(counts)
+    def count(texts: list[str]) -> list[int]:
         if len(known) > REMEMBERED_STRETCHES:
             known.clear()
-        missed = [s for s, n in zip(stretches, counts) if n is None]
-        new = list(dict.fromkeys(missed))
+        split = [_STRETCHES(text) for text in texts]
+        new = list(set().union(*split).difference(known))
         known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return sum(filter(None, counts)) + sum(map(known.__getitem__, missed))
+        return [sum(map(known.__getitem__, stretches)) for stretches in split]
 
     return count
 
@@ -87,7 +83,9 @@ def count_tokens(
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = stretch_counter(shared_model.value)
         for batch in batches:
-            yield batch.assign(tokenizer=version, n_tokens=[count(t) for t in batch["text"]]).drop(columns="text")
+            for first in range(0, len(batch), 2000):
+                part = batch.iloc[first : first + 2000]
+                yield part[["content"]].assign(tokenizer=version, n_tokens=count(part["text"].tolist()))
 
     def stored() -> DataFrame:
         table = spark.read.schema(STORE_SCHEMA).parquet(store_path).where(F.col("tokenizer") == version)
