@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.llm.collecting import uncollected
+
 # Classes of code points.  A white space character that ends its run before
 # other text is a class of its own, as is an apostrophe that opens a contraction.
 LETTER, NUMBER, OTHER, SPACE, LAST_SPACE, LAST_BLANK, SHORT_ENDING, LONG_ENDING, BREAK = range(9)
@@ -130,6 +132,7 @@ class ByteBpe:
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._known: dict[str, bytes] = {}
 
+    @uncollected()
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if not texts:

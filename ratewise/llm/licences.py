@@ -20,19 +20,19 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Label, keyword that every mention holds, and how the licence is named, in lower-case words.
 LICENCES = [
-    ("agpl-3", "affero", "(?:gnu )?affero general public licen[cs]e(?: version| v)? 3(?: 0)?"),
+    ("agpl-3", "affero", "(?:gnu )?affero general public licen[cs]e(?: version| v)? v?3(?: 0)?"),
     ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e"),
-    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public licen[cs]e(?: version| v)? 2 1"),
-    ("lgpl-3", "lesser", "(?:gnu )?lesser general public licen[cs]e(?: version| v)? 3(?: 0)?"),
+    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public licen[cs]e(?: version| v)? v?2 1"),
+    ("lgpl-3", "lesser", "(?:gnu )?lesser general public licen[cs]e(?: version| v)? v?3(?: 0)?"),
     ("lgpl", "lgpl", "(?:gnu )?lgpl(?: ?v?[23])?(?: [01])?"),
-    ("gpl-2", "general", "(?:gnu )?general public licen[cs]e(?: version| v)? 2(?: 0)?"),
-    ("gpl-3", "general", "(?:gnu )?general public licen[cs]e(?: version| v)? 3(?: 0)?"),
-    ("gpl-2", "gpl", "(?:gnu )?gpl(?: version| v)? ?v?2(?: 0)?"),
-    ("gpl-3", "gpl", "(?:gnu )?gpl(?: version| v)? ?v?3(?: 0)?"),
+    ("gpl-2", "general", "(?:gnu )?general public licen[cs]e(?: version| v)? v?2(?: 0)?"),
+    ("gpl-3", "general", "(?:gnu )?general public licen[cs]e(?: version| v)? v?3(?: 0)?"),
+    ("gpl-2", "gpl", "(?:gnu )?gpl(?: version| v)? v?2(?: 0)?"),
+    ("gpl-3", "gpl", "(?:gnu )?gpl(?: version| v)? v?3(?: 0)?"),
     ("gpl", "general", "gnu general public licen[cs]e"),
-    ("apache-2", "apache", "apache(?: software)? licen[cs]e(?: version| v)? ?v?2(?: 0)?"),
+    ("apache-2", "apache", "apache(?: software)? licen[cs]e(?: version| v)? v?2(?: 0)?"),
     ("apache-2", "apache", "apache 2(?: 0)?"),
-    ("apache-1.1", "apache", "apache(?: software)? licen[cs]e(?: version| v)? 1 1"),
+    ("apache-1.1", "apache", "apache(?: software)? licen[cs]e(?: version| v)? v?1 1"),
     ("mit", "mit", "mit licen[cs]e"),
     ("mit", "expat", "expat licen[cs]e"),
     ("bsd-4-clause", "bsd", "(?:4 clause|original) bsd licen[cs]e"),
@@ -42,10 +42,10 @@ LICENCES = [
     ("bsd-2-clause", "bsd", "bsd 2 clause(?: licen[cs]e)?"),
     ("bsd", "bsd", "bsd licen[cs]e"),
     ("isc", "isc", "isc licen[cs]e"),
-    ("mpl-2", "mozilla", "mozilla public licen[cs]e(?: version| v)? 2(?: 0)?"),
-    ("mpl-1.1", "mozilla", "mozilla public licen[cs]e(?: version| v)? 1 1"),
-    ("epl-2", "eclipse", "eclipse public licen[cs]e(?: version| v)? 2(?: 0)?"),
-    ("epl-1", "eclipse", "eclipse public licen[cs]e(?: version| v)? 1(?: 0)?"),
+    ("mpl-2", "mozilla", "mozilla public licen[cs]e(?: version| v)? v?2(?: 0)?"),
+    ("mpl-1.1", "mozilla", "mozilla public licen[cs]e(?: version| v)? v?1 1"),
+    ("epl-2", "eclipse", "eclipse public licen[cs]e(?: version| v)? v?2(?: 0)?"),
+    ("epl-1", "eclipse", "eclipse public licen[cs]e(?: version| v)? v?1(?: 0)?"),
     ("cddl", "distribution", "common development and distribution licen[cs]e"),
     ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e"),
     ("boost-1", "boost", "boost software licen[cs]e(?: version 1(?: 0)?)?"),

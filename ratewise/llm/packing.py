@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.characters import WHITE_SPACE
+from ratewise.llm.collecting import uncollected
 
 # Words whose ids a worker remembers; beyond that it starts afresh.
 REMEMBERED_WORDS = 800_000
@@ -64,6 +65,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
         for text, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             into[text] = array("I", encoding.ids).tobytes()
 
+    @uncollected()
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > REMEMBERED_WORDS:
             known.clear()

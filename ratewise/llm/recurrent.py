@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+from ratewise.llm.collecting import uncollected
+
 STATES = 8
 TRIGRAMS = 1 << 13
 # Word vectors that a worker remembers; beyond that it starts afresh.
@@ -129,6 +131,7 @@ class WindowClassifier:
         pooled = np.einsum("tb,tbh->bh", share, states)
         return states, share, pooled, pooled @ w["out"] + w["out_bias"][0]
 
+    @uncollected()
     def logits(self, texts: list[list[bytes]]) -> np.ndarray:
         """The largest logit over all windows of each text."""
         if len(self._rows) > REMEMBERED_WORDS:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.characters import WHITE_SPACE
+from ratewise.llm.collecting import uncollected
 from ratewise.sinks.tables import table_exists
 
 STORE_SCHEMA = "content string, tokenizer string, n_tokens long"
@@ -39,6 +40,7 @@ def stretch_counter(tokenizer_json: str) -> Callable[[list[str]], list[int]]:
     tokenizer.no_padding()
     known: dict[str, int] = {}
 
+    @uncollected()
     def count(texts: list[str]) -> list[int]:
         if len(known) > REMEMBERED_STRETCHES:
             known.clear()
