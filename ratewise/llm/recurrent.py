@@ -140,7 +140,8 @@ class WindowClassifier:
         new = list({word for text in texts for word in text if word not in rows})
         if new:
             first = len(self._vectors)
-            self._vectors = np.vstack([self._vectors, self.vectors(new)])
+            parts = [self.vectors(new[a : a + 5000]) for a in range(0, len(new), 5000)]
+            self._vectors = np.vstack([self._vectors, *parts])
             rows.update(zip(new, range(first, first + len(new))))
         lengths = np.array([len(t) for t in texts])
         flat = np.concatenate([np.fromiter(map(rows.__getitem__, t), dtype=np.int32, count=len(t)) for t in texts] + [np.zeros(self.window, np.int32)])
@@ -218,7 +219,8 @@ class WindowClassifier:
 
     def calibrate(self, texts: list[list[bytes]], toxic: np.ndarray, weights: np.ndarray) -> None:
         """Fit ``scale`` and ``shift`` so that scores of whole texts are probabilities."""
-        largest = self.logits(texts).astype(np.float64)
+        largest = np.concatenate([self.logits(texts[a : a + 200]) for a in range(0, len(texts), 200)]).astype(np.float64)
+        self._rows, self._vectors = {}, self._vectors[:1]
         self.scale, self.shift = 1.0, 0.0
         for _ in range(50):  # Newton steps with a little shrinkage
             p = _sigmoid(self.scale * largest + self.shift)
