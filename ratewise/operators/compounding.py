@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import round_half_away
+from ratewise.operators.buckets import BUCKET, ordered_buckets
 
 
 def _window(keys: Sequence[str], order: Sequence[str]):
@@ -87,39 +90,6 @@ def cumulative_index(
     return df.withColumn(output, F.lit(base) * F.product(growth_factor(checked_rate(rate))).over(frame))
 
 
-def _large_series_buckets(df: DataFrame, keys: Sequence[str], date: str, position: str, target_rows: int):
-    """Split ``df`` into series of at most ``target_rows`` rows and larger ones with a ``_blk`` bucket.
-
-    Buckets are a day and a range of positions (sized per day), so they grow
-    with ``(date, position)`` order.  Returns ``(small, large)``; ``large``
-    is ``None`` when no series passes the bound.
-    """
-    from ratewise.operators.joins import join_small
-    from ratewise.operators.streaks import fits_in_one_bucket
-
-    if fits_in_one_bucket(df, target_rows):
-        return df, None
-    per_day = df.groupBy(*keys, date).agg(
-        F.count(F.lit(1)).alias("_day_rows"), F.min(position).alias("_lo"), F.max(position).alias("_hi")
-    )
-    large_keys = per_day.groupBy(*keys).agg(F.sum("_day_rows").alias("_rows")).where(F.col("_rows") > target_rows).select(*keys)
-    if large_keys.limit(1).count() == 0:
-        return df, None
-    widths = join_small(per_day, large_keys, list(keys), "left_semi").select(
-        *keys,
-        date,
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_day_rows")).cast("long"),
-        ).alias("_pw"),
-    )
-    small = join_small(df, large_keys, list(keys), "left_anti")
-    large = join_small(df, widths, list(keys) + [date]).withColumn(
-        "_blk", F.struct(F.col(date), F.floor(F.col(position) / F.col("_pw")))
-    ).drop("_pw")
-    return small, large
-
-
 def rolling_compound_by_day(
     df: DataFrame,
     rate: str,
@@ -133,27 +103,25 @@ def rolling_compound_by_day(
 ) -> DataFrame:
     """``rolling_compound`` over ``(date, position)`` order, splitting series above ``target_rows``.
 
-    A large series is cut into (day, position range) buckets; the
-    ``periods - 1`` rows before each bucket are copied in front of it (found
+    The series are cut into ordered buckets; the ``periods - 1`` rows before each bucket are copied in front of it (found
     among the last rows of earlier buckets, moved with a group limit), so
     each bucket's window frames are complete and no task holds the series.
     """
     order = [date, position]
-    small, large = _large_series_buckets(df, keys, date, position, target_rows)
-    plain = rolling_compound(small, rate, order, keys, periods, output, digits)
+    large = ordered_buckets(df, keys, order, target_rows)
     if large is None:
-        return plain
+        return rolling_compound(df, rate, order, keys, periods, output, digits)
     h = periods - 1
-    part = list(keys) + ["_blk"]
+    part = list(keys) + [BUCKET]
     entry = F.struct(*[F.col(c) for c in order], F.col(rate).alias("_r"))
     newest_first = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
     tails = large.select(*part, *order, rate).withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") <= h)
-    seq = Window.partitionBy(*keys).orderBy("_blk", *order)
-    prev_blk = F.lag("_blk").over(seq)
+    seq = Window.partitionBy(*keys).orderBy(BUCKET, *order)
+    prev_blk = F.lag(BUCKET).over(seq)
     halo = (
         tails.select(
             *part,
-            (prev_blk.isNull() | (prev_blk != F.col("_blk"))).alias("_first"),
+            (prev_blk.isNull() | (prev_blk != F.col(BUCKET))).alias("_first"),
             F.collect_list(entry).over(seq.rowsBetween(-h, -1)).alias("_before"),
         )
         .where("_first")
@@ -165,12 +133,11 @@ def rolling_compound_by_day(
     frame = Window.partitionBy(*part).orderBy(*order).rowsBetween(-h, Window.currentRow)
     product = F.product(growth_factor(checked_rate(rate))).over(frame)
     value = (product - F.lit(1.0)) * F.lit(100.0)
-    blocked = (
+    return (
         merged.withColumn(output, value if digits is None else round_half_away(value, digits))
         .where(~F.col("_copy"))
         .select(*df.columns, output)
     )
-    return plain.unionByName(blocked)
 
 
 def cumulative_index_by_day(
@@ -185,26 +152,22 @@ def cumulative_index_by_day(
 ) -> DataFrame:
     """``cumulative_index`` over ``(date, position)`` order, splitting series above ``target_rows``.
 
-    Products are associative: each (day, position range) bucket gets its
+    Products are associative: each bucket gets its
     running product and its total; the totals of earlier buckets, scanned
     per series, scale each bucket.  The bucket pass is checkpointed to the
     shared folder so that it is not computed twice.
     """
-    from ratewise.session import shared_dir
-
     order = [date, position]
-    small, large = _large_series_buckets(df, keys, date, position, target_rows)
-    plain = cumulative_index(small, rate, order, keys, base, output)
+    large = ordered_buckets(df, keys, order, target_rows)
     if large is None:
-        return plain
-    shared_dir(df.sparkSession)
-    part = list(keys) + ["_blk"]
+        return cumulative_index(df, rate, order, keys, base, output)
+    part = list(keys) + [BUCKET]
     within = Window.partitionBy(*part).orderBy(*order)
     local = large.withColumn(
         "_local", F.product(growth_factor(checked_rate(rate))).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ).withColumn("_last", F.lead(F.lit(1)).over(within).isNull()).checkpoint(eager=True)
     totals = local.where("_last").select(*part, F.col("_local").alias("_total"))
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    scale = totals.select(*part, F.coalesce(F.product("_total").over(before), F.lit(1.0)).alias("_scale"))
-    blocked = local.join(scale, part).withColumn(output, F.lit(base) * F.col("_scale") * F.col("_local"))
-    return plain.unionByName(blocked.select(*df.columns, output))
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    scale = totals.select(*[F.col(c).alias(f"_of_{c}") for c in part], F.coalesce(F.product("_total").over(before), F.lit(1.0)).alias("_scale"))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in part))
+    return local.join(scale, same).select(*df.columns, (F.lit(base) * F.col("_scale") * F.col("_local")).alias(output))

@@ -59,13 +59,14 @@ def linear_fit(pairs: DataFrame, x: str, y: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.regr_slope(y, x).alias("slope"),
         F.regr_intercept(y, x).alias("intercept"),
-        F.corr(x, y).alias("_r"),
+        F.covar_pop(x, y).alias("_xy"),
         F.var_pop(x).alias("_vx"),
+        F.var_pop(y).alias("_vy"),
     )
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0)
     return fit.select(
         F.col("n").cast("long").alias("n"),
         F.when(ok, F.col("slope")).alias("slope"),
         F.when(ok, F.col("intercept")).alias("intercept"),
-        F.when(ok, F.col("_r") * F.col("_r")).alias("r2"),
+        F.when(ok, F.try_divide(F.col("_xy") * F.col("_xy"), F.col("_vx") * F.col("_vy"))).alias("r2"),
     )

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import pct_change
+from ratewise.operators.buckets import BUCKET, ordered_buckets
 
 START = "_streak_start"
 BASE = "_streak_base"
@@ -79,15 +80,6 @@ def mark_streaks(
     )
 
 
-def fits_in_one_bucket(df: DataFrame, target_rows: int) -> bool:
-    """True when the whole input has at most ``target_rows`` rows, so no series can exceed it.
-
-    A ``limit`` count reads no further than ``target_rows + 1`` rows and
-    needs no shuffle, so it is cheap at any size.
-    """
-    return df.limit(target_rows + 1).count() <= target_rows
-
-
 def _zero_of(df: DataFrame, column: str) -> Column:
     kind = df.schema[column].dataType.simpleString()
     return F.lit("").cast(kind) if kind == "string" else F.lit(0).cast(kind)
@@ -235,143 +227,14 @@ def change_log(
     )
 
 
-def streak_values(
-    df: DataFrame,
-    value: str,
-    order: Sequence[str],
-    date: str,
-    keys: Sequence[str] = (),
+def mark_sized_streaks(
+    df: DataFrame, value: str, order: Sequence[str], keys: Sequence[str], target_rows: int = 2_000_000
 ) -> DataFrame:
-    """Collapse each streak to one row: value, first and last date, row count.
-
-    The streak value is the minimum non-NULL value (NULL if none).  The
-    collapse is a grouped aggregate on ``(keys, streak_id)``; it reuses the
-    window's partitioning on ``keys``, so it adds no shuffle.
-    """
-    marked = mark_streaks(df, value, order, keys)
-    return marked.groupBy(*keys, "streak_id").agg(
-        F.min(value).alias("valor"),
-        F.min(date).alias("first_fecha"),
-        F.max(date).alias("last_fecha"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-
-
-def series_sizes(df: DataFrame, keys: Sequence[str], instant: str, target_rows: int = 2_000_000, min_seconds: int = 60) -> DataFrame:
-    """Per series: ``_rows`` and the bucket width ``_width`` (seconds) that gives about ``target_rows`` rows a bucket.
+    """``mark_streaks``, with the series cut into ordered buckets if one of them has over ``target_rows`` rows.
 
-    A grouped count (combined map-side) gives each series' row count and
-    time span; the width is ``span * target_rows / rows``, at least
-    ``min_seconds``.
+    The rows are the same either way; no task then holds a whole long series.
     """
-    seconds = F.unix_seconds(F.col(instant))
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(seconds).alias("_lo"), F.max(seconds).alias("_hi")
-    )
-    width = F.greatest(
-        F.lit(min_seconds).cast("long"),
-        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_rows")).cast("long"),
-    )
-    return stats.select(*keys, "_rows", width.alias("_width"))
-
-
-def time_buckets(
-    df: DataFrame,
-    keys: Sequence[str],
-    instant: str,
-    target_rows: int = 2_000_000,
-    min_seconds: int = 60,
-    output: str = "_bucket",
-) -> DataFrame:
-    """Add ``output``: a time bucket sized per series so a bucket holds about ``target_rows`` rows.
-
-    A busy series is cut finely and a quiet one stays whole, so
-    ``mark_streaks(..., block=F.col(output))`` neither puts a hot series in
-    one task nor makes many tiny buckets.  Keys must not be NULL.
-    """
-    from ratewise.operators.joins import join_small
-
-    widths = series_sizes(df, keys, instant, target_rows, min_seconds).drop("_rows")
-    seconds = F.unix_seconds(F.col(instant))
-    return join_small(df, widths, list(keys)).withColumn(output, F.floor(seconds / F.col("_width"))).drop("_width")
-
-
-def sized_streak_variation(
-    df: DataFrame,
-    value: str,
-    order: Sequence[str],
-    keys: Sequence[str],
-    instant: str,
-    output: str = "variacion_desde_ultimo_cambio_pct",
-    target_rows: int = 2_000_000,
-) -> DataFrame:
-    """Streak variation with the plan chosen per series size.
-
-    Series of at most ``target_rows`` rows use the plain window (one sort
-    per series); larger ones are cut into time buckets (see
-    ``time_buckets``).  The sizes come from one map-side count; when no
-    series is large, only the plain plan runs.  Keys must not be NULL.
-    """
-    from ratewise.operators.joins import join_small
-
-    if fits_in_one_bucket(df, target_rows):
-        return streak_variation(df, value, order, keys, output=output)
-    sizes = series_sizes(df, keys, instant, target_rows)
-    large = sizes.where(F.col("_rows") > target_rows)
-    if large.limit(1).count() == 0:
-        return streak_variation(df, value, order, keys, output=output)
-    sized = join_small(df, sizes, list(keys))
-    small_part = sized.where(F.col("_rows") <= target_rows).drop("_rows", "_width")
-    large_part = sized.where(F.col("_rows") > target_rows).withColumn(
-        "_bucket", F.floor(F.unix_seconds(F.col(instant)) / F.col("_width"))
-    ).drop("_rows", "_width")
-    plain = streak_variation(small_part, value, order, keys, output=output)
-    blocked = streak_variation(large_part, value, order, keys, output=output, block=F.col("_bucket")).drop("_bucket")
-    return plain.unionByName(blocked)
-
-
-def mark_streaks_by_day(
-    df: DataFrame,
-    value: str,
-    keys: Sequence[str],
-    date: str,
-    position: str,
-    target_rows: int = 2_000_000,
-    order: Sequence[str] | None = None,
-) -> DataFrame:
-    """``mark_streaks`` for daily series read in ``(date, position)`` order, repeated days allowed.
-
-    A grouped count per series and day (combined map-side) gives each
-    series' size.  Series of at most ``target_rows`` rows use the plain
-    window.  Larger ones are cut into buckets of one day and a range of
-    positions, the range sized per day so that about ``target_rows`` rows
-    share a bucket; a day holding a flood of repeated rows is split too.
-    Keys must not be NULL for the large series.  ``order`` (default
-    ``[date, position]``) is the row order when ``position`` is only a
-    numeric stand-in that grows with it within a day.
-    """
-    from ratewise.operators.joins import join_small
-
-    order = list(order) if order is not None else [date, position]
-    if fits_in_one_bucket(df, target_rows):
-        return mark_streaks(df, value, order, keys)
-    per_day = df.groupBy(*keys, date).agg(
-        F.count(F.lit(1)).alias("_day_rows"), F.min(position).alias("_lo"), F.max(position).alias("_hi")
-    )
-    large = per_day.groupBy(*keys).agg(F.sum("_day_rows").alias("_rows")).where(F.col("_rows") > target_rows).select(*keys)
-    if large.limit(1).count() == 0:
+    cut = ordered_buckets(df, keys, order, target_rows)
+    if cut is None:
         return mark_streaks(df, value, order, keys)
-    widths = join_small(per_day, large, list(keys), "left_semi").select(
-        *keys,
-        date,
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_day_rows")).cast("long"),
-        ).alias("_pw"),
-    )
-    small_part = join_small(df, large, list(keys), "left_anti")
-    large_part = join_small(df, widths, list(keys) + [date])
-    block = F.struct(F.col(date), F.floor(F.col(position) / F.col("_pw")))
-    plain = mark_streaks(small_part, value, order, keys)
-    blocked = mark_streaks(large_part, value, order, keys, block=block).drop("_pw")
-    return plain.unionByName(blocked)
+    return mark_streaks(cut, value, order, keys, block=F.col(BUCKET)).drop(BUCKET)

@@ -113,6 +113,8 @@ def _scored_moves(df: DataFrame, feed: str, series: str, value: str, order: list
         .withColumn("_seen", F.count("move_pct").over(recent))
         .withColumn("zscore", F.try_divide(F.col("move_pct") - F.col("baseline_mean"), F.col("baseline_std")))
     )
+    # After a flat run there is no spread to measure a move by: any move is unusual.
+    off_flat = (F.col("baseline_std") == 0) & (F.col("move_pct") != F.col("baseline_mean"))
     return scored.select(
         "feed",
         "series",
@@ -122,7 +124,7 @@ def _scored_moves(df: DataFrame, feed: str, series: str, value: str, order: list
         "baseline_mean",
         "baseline_std",
         "zscore",
-        (F.coalesce(F.abs("zscore") > threshold, F.lit(False)) & (F.col("_seen") >= lookback // 2)).alias("is_anomaly"),
+        (F.coalesce(F.abs("zscore") > threshold, off_flat, F.lit(False)) & (F.col("_seen") >= lookback // 2)).alias("is_anomaly"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratewise.operators.compare import spread
 from ratewise.operators.compounding import rolling_compound_by_day
 from ratewise.functions import pct_change
-from ratewise.operators.streaks import mark_streaks_by_day, streak_variation
+from ratewise.operators.streaks import mark_sized_streaks, streak_variation
 
 VARIATION = "variacion_desde_ultimo_cambio_pct"
 
@@ -59,9 +59,9 @@ def risk_index_variation(staged_index: DataFrame, target_rows: int = SERIES_BUCK
 
     The feed keeps repeated days, so a series is not bounded by the
     calendar; series above ``target_rows`` rows are ordered in buckets (see
-    ``mark_streaks_by_day``).
+    ``mark_sized_streaks``).
     """
-    marked = mark_streaks_by_day(staged_index, "riesgo_pais", ["serie"], "fecha", "pos", target_rows)
+    marked = mark_sized_streaks(staged_index, "riesgo_pais", ["fecha", "pos"], ["serie"], target_rows)
     return marked.withColumn(VARIATION, pct_change(F.col("riesgo_pais"), F.col("previous_value"))).select(
         "pos", "serie", "fecha", "riesgo_pais", VARIATION
     )

@@ -16,6 +16,7 @@ from ratewise.operators.latest import latest, top_k
 from ratewise.operators.smoothing import ewma
 from ratewise.operators.streaks import change_log
 from ratewise.plans import marts
+from ratewise.plans.statements import MOVE_SQL, STREAKS_SQL
 from ratewise.plans.staging import stage_quotes as _stage_quotes
 from ratewise.sources.tables import read_table
 
@@ -45,27 +46,10 @@ def quote_streak_variation(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.quote_variation(staged_quotes(spark, base_dir))
 
 
-# Written the long way (streak ids, per-streak minimum, self-join on the
-# previous streak), independent of the join-free window used by the job.
-QUOTE_STREAK_VARIATION_SQL = f"""
-WITH base AS ({STAGE_QUOTES_SQL}),
-flags AS (
-  SELECT fecha, tipo_dolar, precio_venta,
-         CASE WHEN lag(precio_venta) OVER w IS NULL THEN 1
-              WHEN precio_venta <> lag(precio_venta) OVER w THEN 1 ELSE 0 END AS start
-  FROM base WINDOW w AS (PARTITION BY tipo_dolar ORDER BY fecha)
-),
-ids AS (
-  SELECT *, CAST(sum(start) OVER (PARTITION BY tipo_dolar ORDER BY fecha
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS streak_id
-  FROM flags
-),
-vals AS (SELECT tipo_dolar, streak_id, min(precio_venta) AS v FROM ids GROUP BY 1, 2)
-SELECT i.fecha, i.tipo_dolar, i.precio_venta,
-       round((i.precio_venta - p.v) / nullif(p.v, 0) * 100 * 100) / 100 + 0.0
-         AS variacion_desde_ultimo_cambio_pct
-FROM ids i LEFT JOIN vals p ON i.tipo_dolar = p.tipo_dolar AND i.streak_id - 1 = p.streak_id
-"""
+_QUOTE_STREAKS_SQL = STREAKS_SQL.format(rows=STAGE_QUOTES_SQL, value="precio_venta", series="tipo_dolar", order="fecha")
+_MOVE = f"{MOVE_SQL.format(value='precio_venta')} AS variacion_desde_ultimo_cambio_pct"
+
+QUOTE_STREAK_VARIATION_SQL = f"SELECT fecha, tipo_dolar, precio_venta, {_MOVE} FROM ({_QUOTE_STREAKS_SQL})"
 
 
 def _change_log(staged: DataFrame) -> DataFrame:
@@ -83,24 +67,8 @@ def quote_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 QUOTE_CHANGE_LOG_SQL = f"""
-WITH base AS ({STAGE_QUOTES_SQL}),
-flags AS (
-  SELECT fecha, tipo_dolar, precio_venta,
-         CASE WHEN lag(precio_venta) OVER w IS NULL THEN 1
-              WHEN precio_venta <> lag(precio_venta) OVER w THEN 1 ELSE 0 END AS start
-  FROM base WINDOW w AS (PARTITION BY tipo_dolar ORDER BY fecha)
-),
-ids AS (
-  SELECT *, CAST(sum(start) OVER (PARTITION BY tipo_dolar ORDER BY fecha
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS streak_id
-  FROM flags
-),
-vals AS (SELECT tipo_dolar, streak_id, min(precio_venta) AS v FROM ids GROUP BY 1, 2)
-SELECT i.tipo_dolar, i.fecha, i.precio_venta, p.v AS precio_anterior,
-       round((i.precio_venta - p.v) / nullif(p.v, 0) * 100 * 100) / 100 + 0.0
-         AS variacion_desde_ultimo_cambio_pct
-FROM ids i JOIN vals p ON i.tipo_dolar = p.tipo_dolar AND i.streak_id - 1 = p.streak_id
-WHERE i.start = 1
+SELECT tipo_dolar, fecha, precio_venta, replaced.value AS precio_anterior, {_MOVE}
+FROM ({_QUOTE_STREAKS_SQL}) WHERE opening IS NOT NULL AND streak_id > 1
 """
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators.latest import latest
-from ratewise.operators.streaks import mark_streaks_by_day
+from ratewise.operators.streaks import mark_sized_streaks
 from ratewise.plans import marts
+from ratewise.plans.statements import MOVE_SQL, STREAKS_SQL
 from ratewise.plans.staging import stage_risk_index as _stage_index
 from ratewise.sources.tables import read_table
 
@@ -37,39 +38,21 @@ def risk_index_streak_variation(
     return marts.risk_index_variation(staged_index(spark, base_dir), target_rows)
 
 
-_RISK_STREAKS_SQL = f"""
-WITH base AS ({STAGE_RISK_INDEX_SQL}),
-flags AS (
-  SELECT *, CASE WHEN lag(riesgo_pais) OVER w IS NULL THEN 1
-                 WHEN riesgo_pais <> lag(riesgo_pais) OVER w THEN 1 ELSE 0 END AS start
-  FROM base WINDOW w AS (PARTITION BY serie ORDER BY fecha, pos)
-),
-ids AS (
-  SELECT *, CAST(sum(start) OVER (PARTITION BY serie ORDER BY fecha, pos
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS streak_id
-  FROM flags
-)
-"""
+_RISK_STREAKS_SQL = STREAKS_SQL.format(rows=STAGE_RISK_INDEX_SQL, value="riesgo_pais", series="serie", order="fecha, pos")
 
-RISK_INDEX_STREAK_VARIATION_SQL = (
-    _RISK_STREAKS_SQL
-    + """,
-vals AS (SELECT serie, streak_id, min(riesgo_pais) AS v FROM ids GROUP BY 1, 2)
-SELECT i.pos, i.serie, i.fecha, i.riesgo_pais,
-       round((i.riesgo_pais - p.v) / nullif(CAST(p.v AS DOUBLE), 0) * 100 * 100) / 100 + 0.0
-         AS variacion_desde_ultimo_cambio_pct
-FROM ids i LEFT JOIN vals p ON i.serie = p.serie AND i.streak_id - 1 = p.streak_id
+RISK_INDEX_STREAK_VARIATION_SQL = f"""
+SELECT pos, serie, fecha, riesgo_pais, {MOVE_SQL.format(value="riesgo_pais")} AS variacion_desde_ultimo_cambio_pct
+FROM ({_RISK_STREAKS_SQL})
 """
-)
 
 
 def streak_ids(spark: SparkSession, base_dir: str, target_rows: int = marts.SERIES_BUCKET_ROWS) -> DataFrame:
     """Number the runs of equal consecutive values of every risk index series."""
-    marked = mark_streaks_by_day(staged_index(spark, base_dir), "riesgo_pais", ["serie"], "fecha", "pos", target_rows)
+    marked = mark_sized_streaks(staged_index(spark, base_dir), "riesgo_pais", ["fecha", "pos"], ["serie"], target_rows)
     return marked.select("pos", "serie", "fecha", "streak_id")
 
 
-STREAK_IDS_SQL = _RISK_STREAKS_SQL + "SELECT pos, serie, fecha, streak_id FROM ids"
+STREAK_IDS_SQL = f"SELECT pos, serie, fecha, streak_id FROM ({_RISK_STREAKS_SQL})"
 
 
 def streak_values(spark: SparkSession, base_dir: str, target_rows: int = marts.SERIES_BUCKET_ROWS) -> DataFrame:
@@ -78,7 +61,7 @@ def streak_values(spark: SparkSession, base_dir: str, target_rows: int = marts.S
     The collapse is a grouped aggregate on ``(serie, streak_id)``: a long
     streak is combined map-side.
     """
-    marked = mark_streaks_by_day(staged_index(spark, base_dir), "riesgo_pais", ["serie"], "fecha", "pos", target_rows)
+    marked = mark_sized_streaks(staged_index(spark, base_dir), "riesgo_pais", ["fecha", "pos"], ["serie"], target_rows)
     return marked.groupBy("serie", "streak_id").agg(
         F.min("riesgo_pais").alias("valor"),
         F.min("fecha").alias("first_fecha"),
@@ -87,11 +70,10 @@ def streak_values(spark: SparkSession, base_dir: str, target_rows: int = marts.S
     )
 
 
-STREAK_VALUES_SQL = (
-    _RISK_STREAKS_SQL
-    + """SELECT serie, streak_id, min(riesgo_pais) AS valor, min(fecha) AS first_fecha,
-       max(fecha) AS last_fecha, count(*) AS rows FROM ids GROUP BY serie, streak_id"""
-)
+STREAK_VALUES_SQL = f"""
+SELECT serie, streak_id, any_value(riesgo_pais) AS valor, min(fecha) AS first_fecha, max(fecha) AS last_fecha, count(*) AS rows
+FROM ({_RISK_STREAKS_SQL}) GROUP BY serie, streak_id
+"""
 
 
 def latest_overall(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from ratewise.operators import catalog as cat
 from ratewise.operators.models import linear_fit
 from ratewise.plans import marts
 from ratewise.plans.staging import flatten_pages, stage_series_observations as _stage_obs
+from ratewise.plans.statements import MOVE_SQL, STREAKS_SQL
 from ratewise.sources.pages import first_entry_observations, latest_pages
 from ratewise.sources.tables import read_table
 
@@ -61,20 +62,8 @@ def series_streak_variation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 SERIES_STREAK_VARIATION_SQL = f"""
-WITH base AS ({STAGE_SERIES_OBSERVATIONS_SQL}),
-flags AS (
-  SELECT *, CASE WHEN lag(valor) OVER w IS NULL THEN 1 WHEN valor <> lag(valor) OVER w THEN 1 ELSE 0 END AS start
-  FROM base WINDOW w AS (PARTITION BY idVariable ORDER BY fecha, page_offset, item)
-),
-ids AS (
-  SELECT *, CAST(sum(start) OVER (PARTITION BY idVariable ORDER BY fecha, page_offset, item
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS streak_id
-  FROM flags
-),
-vals AS (SELECT idVariable, streak_id, min(valor) AS v FROM ids GROUP BY 1, 2)
-SELECT i.idVariable, i.page_offset, i.item, i.fecha, i.valor,
-       round((i.valor - p.v) / nullif(p.v, 0) * 100 * 100) / 100 + 0.0 AS variacion_desde_ultimo_cambio_pct
-FROM ids i LEFT JOIN vals p ON i.idVariable = p.idVariable AND i.streak_id - 1 = p.streak_id
+SELECT idVariable, page_offset, item, fecha, valor, {MOVE_SQL.format(value="valor")} AS variacion_desde_ultimo_cambio_pct
+FROM ({STREAKS_SQL.format(rows=STAGE_SERIES_OBSERVATIONS_SQL, value="valor", series="idVariable", order="fecha, page_offset, item")})
 """
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators.streaks import sized_streak_variation
+from ratewise.functions import pct_change
+from ratewise.operators.streaks import mark_sized_streaks
 from ratewise.operators.ticks import daily_bars, quarantine_reason, readable, with_instant
 from ratewise.sinks.tables import read_current, replace_table
+from ratewise.plans.statements import MOVE_SQL, STREAKS_SQL
 from ratewise.sources.tables import read_table
 
 
@@ -112,33 +114,18 @@ def approx_tick_price_median(spark: SparkSession, base_dir: str, accuracy: int =
 def tick_streak_variation(spark: SparkSession, base_dir: str, target_rows: int = 2_000_000) -> DataFrame:
     """Per readable tick, the sell-price move since the quote type's price last changed.
 
-    A quote type may hold a large share of all ticks.  Types with more than
-    ``target_rows`` ticks are cut into time buckets sized from their own
-    tick count and ordered bucket by bucket (see ``mark_streaks``); the
-    others use one plain window each.  No task holds a whole busy type.
+    A quote type may hold a large share of all ticks.  If one has more than
+    ``target_rows``, ticks are ordered in evenly sized buckets.
     """
     ticks = _readable_ticks(spark, base_dir).select("tick_id", "casa", "instant", "venta")
-    out = sized_streak_variation(
-        ticks, "venta", ["instant", "tick_id"], ["casa"], "instant", output="variation_pct", target_rows=target_rows
-    )
+    marked = mark_sized_streaks(ticks, "venta", ["instant", "tick_id"], ["casa"], target_rows)
+    out = marked.withColumn("variation_pct", pct_change(F.col("venta"), F.col("previous_value")))
     return out.select("tick_id", "casa", "instant", "venta", "variation_pct")
 
 
 TICK_STREAK_VARIATION_SQL = f"""
-WITH base AS ({_READABLE_TICKS_SQL}),
-flags AS (
-  SELECT *, CASE WHEN lag(venta) OVER w IS NULL THEN 1 WHEN venta <> lag(venta) OVER w THEN 1 ELSE 0 END AS start
-  FROM base WINDOW w AS (PARTITION BY casa ORDER BY instant, tick_id)
-),
-ids AS (
-  SELECT *, sum(start) OVER (PARTITION BY casa ORDER BY instant, tick_id
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS streak_id
-  FROM flags
-),
-vals AS (SELECT casa, streak_id, min(venta) AS v FROM ids GROUP BY 1, 2)
-SELECT i.tick_id, i.casa, i.instant, i.venta,
-       round((i.venta - p.v) / nullif(p.v, 0) * 100 * 100) / 100 + 0.0 AS variation_pct
-FROM ids i LEFT JOIN vals p ON i.casa = p.casa AND i.streak_id - 1 = p.streak_id
+SELECT tick_id, casa, instant, venta, {MOVE_SQL.format(value="venta")} AS variation_pct
+FROM ({STREAKS_SQL.format(rows=_READABLE_TICKS_SQL, value="venta", series="casa", order="instant, tick_id")})
 """
 
 

@@ -69,3 +69,24 @@ def test_quantiles_within_rank_bound(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vs) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9, (r.tipo_dolar, q)
+
+
+def test_a_constant_side_has_no_correlation(spark):
+    from ratewise.operators.models import linear_fit
+
+    fit = lambda pairs: linear_fit(spark.createDataFrame(pairs, "x double, y double"), "x", "y").first()
+    assert tuple(fit([(5.0, 1.0), (5.0, 2.0)])) == (2, None, None, None)
+    level = fit([(1.0, 3.0), (2.0, 3.0)])
+    assert (level.n, level.slope, level.intercept, level.r2) == (2, 0.0, 3.0, None)
+
+
+def test_a_jump_after_flat_days_is_unusual(spark):
+    import datetime as dt
+
+    from ratewise.plans.board import _scored_moves
+
+    # Made-up prices: forty flat days, then one jump.
+    days = [(dt.date(2024, 1, 1) + dt.timedelta(days=i), "blue", 100.0 if i < 40 else 180.0) for i in range(42)]
+    df = spark.createDataFrame(days, "fecha date, casa string, venta double")
+    flagged = _scored_moves(df, "quotes", "casa", "venta", ["fecha"], 20, 4.0).where("is_anomaly").collect()
+    assert [(r.fecha, round(r.move_pct)) for r in flagged] == [(dt.date(2024, 2, 10), 80)]

@@ -319,7 +319,7 @@ def test_blocked_streaks_match_model_on_long_random_sequences(spark):
 def test_day_buckets_split_a_flood_of_repeated_days(spark):
     import random
 
-    from ratewise.operators.streaks import mark_streaks_by_day
+    from ratewise.operators.streaks import mark_sized_streaks
 
     rnd = random.Random(5)
     rows, seq = [], []
@@ -333,7 +333,7 @@ def test_day_buckets_split_a_flood_of_repeated_days(spark):
             pos += 1
     rnd.shuffle(rows)
     df = spark.createDataFrame(rows, "serie string, fecha date, pos long, v double")
-    got = mark_streaks_by_day(df, "v", ["serie"], "fecha", "pos", target_rows=40)
+    got = mark_sized_streaks(df, "v", ["fecha", "pos"], ["serie"], target_rows=40)
     have = {r.pos: (r.streak_id, r.previous_value) for r in got.collect()}
     for p, (sid, base, _) in enumerate(streak_model(seq)):
         assert have[p] == (sid, base), p
@@ -371,3 +371,23 @@ def test_bucketed_compounding_equals_plain_on_a_flooded_day(spark):
     split = table(cumulative_index_by_day(df, "r", ["serie"], "fecha", "pos", target_rows=30), "indice")
     assert plain.keys() == split.keys()
     assert all(abs(plain[p] - split[p]) <= 1e-9 * abs(plain[p]) for p in plain)
+
+
+def test_buckets_lose_no_row_and_stay_even(spark):
+    from ratewise.operators.buckets import ordered_buckets
+    from ratewise.operators.compounding import cumulative_index_by_day
+    from ratewise.operators.streaks import mark_sized_streaks
+
+    # Made-up feed: a third without a key, some without a day, one far-off day and one far-off position.
+    day = dt.date(2024, 1, 1)
+    rows = [(None if i % 3 == 0 else "s", None if i % 50 == 0 else day, i, float(i % 4)) for i in range(3000)]
+    rows += [("s", dt.date(9999, 1, 1), 3000, 1.0), ("s", day, 10**12, 1.0)]
+    df = spark.createDataFrame(rows, "serie string, fecha date, pos long, v double")
+    plain, cut = (
+        {r.pos: (r.serie, r.fecha, r.streak_id, r.previous_value) for r in mark_sized_streaks(df, "v", ["fecha", "pos"], ["serie"], n).collect()}
+        for n in (10_000, 200)
+    )
+    assert plain == cut and len(cut) == len(rows)
+    assert cumulative_index_by_day(df, "v", ["serie"], "fecha", "pos", target_rows=200).count() == len(rows)
+    sizes = [r["count"] for r in ordered_buckets(df, ["serie"], ["fecha", "pos"], 200).groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 400
