@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.llm.characters import in_parts
 from ratewise.llm.collecting import uncollected
 
 # Classes of code points.  A white space character that ends its run before
@@ -34,7 +35,7 @@ LETTER, NUMBER, OTHER, SPACE, LAST_SPACE, LAST_BLANK, SHORT_ENDING, LONG_ENDING,
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, AFTER_BLANK, IN_SPACES, ONE_MORE, TWO_MORE = range(8)
 
 # Slices whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED_SLICES = 700_000
+REMEMBERED_SLICES = 500_000
 # Code points scanned at once, and in how many stretches side by side.
 SCAN_CHARS, LANES = 1_000_000, 2048
 
@@ -163,19 +164,6 @@ def load_bpe(ranks_file: bytes) -> ByteBpe:
     return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())})
 
 
-def _by_size(texts: Iterator[str], most: int) -> Iterator[list[str]]:
-    """The texts in lists of about ``most`` characters; a longer text stands alone."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > most:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield part
-
-
 def encode_and_decode(documents: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document ``doc_id, n_tokens, ids, decoded``: its ids and the bytes that they decode to.
 
@@ -208,7 +196,7 @@ def _encoded(documents: DataFrame, ranks_path: str, id_col: str, text_col: str,
         bpe = load_bpe(ranks.value)
         for batch in batches:
             done = 0
-            for texts in _by_size(batch["text"], SCAN_CHARS):
+            for texts in in_parts(batch["text"], SCAN_CHARS):
                 values = [(len(ids) // 4, *made(ids, bpe.decode(ids))) for ids in bpe.encode(texts)]
                 part = pd.DataFrame(values, columns=names)
                 part.insert(0, "doc_id", batch["doc_id"].iloc[done : done + len(texts)].to_numpy())

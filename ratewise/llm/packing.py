@@ -20,11 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.characters import WHITE_SPACE
+from ratewise.llm.characters import WHITE_SPACE, in_parts
 from ratewise.llm.collecting import uncollected
 
 # Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 350_000
+# Characters encoded at once.
+PART_CHARS = 3_000_000
 # Pieces packed together: enough that the last, part-filled windows don't matter.
 GROUP_PIECES = 50_000
 # str.split() is faster than the pattern, but also cuts at these four separators.
@@ -110,10 +112,10 @@ def cut_into_windows(
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = word_encoder(model.value)
         for batch in batches:
-            for first in range(0, len(batch), 2000):
+            doc_ids = iter(batch["doc_id"])
+            for texts in in_parts(batch["text"], PART_CHARS):
                 pieces = []
-                part = batch.iloc[first : first + 2000]
-                for doc_id, ids in zip(part["doc_id"], encode(part["text"].tolist())):
+                for ids, doc_id in zip(encode(texts), doc_ids):
                     ids += end
                     for start in range(0, len(ids), 4 * window):
                         piece = ids[start : start + 4 * window]

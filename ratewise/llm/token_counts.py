@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.characters import WHITE_SPACE
+from ratewise.llm.characters import WHITE_SPACE, in_parts
 from ratewise.llm.collecting import uncollected
 from ratewise.sinks.tables import table_exists
 
@@ -27,7 +27,9 @@ STORE_SCHEMA = "content string, tokenizer string, n_tokens long"
 _STRETCHES = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 
 # Stretches whose count a worker remembers; beyond that it starts afresh.
-REMEMBERED_STRETCHES = 1_000_000
+REMEMBERED_STRETCHES = 600_000
+# Characters counted at once.
+PART_CHARS = 3_000_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -85,9 +87,8 @@ def count_tokens(
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = stretch_counter(shared_model.value)
         for batch in batches:
-            for first in range(0, len(batch), 2000):
-                part = batch.iloc[first : first + 2000]
-                yield part[["content"]].assign(tokenizer=version, n_tokens=count(part["text"].tolist()))
+            counts = [n for texts in in_parts(batch["text"], PART_CHARS) for n in count(texts)]
+            yield batch[["content"]].assign(tokenizer=version, n_tokens=counts)
 
     def stored() -> DataFrame:
         table = spark.read.schema(STORE_SCHEMA).parquet(store_path).where(F.col("tokenizer") == version)

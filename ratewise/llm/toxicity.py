@@ -8,10 +8,13 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.llm.characters import in_parts
 from ratewise.llm.recurrent import WindowClassifier, train, words_of
 
 # From this score on a document counts as toxic.
 THRESHOLD = 0.3
+# Characters scored at once.
+PART_CHARS = 1_500_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -67,8 +70,8 @@ def toxicity(text: Column, model: WindowClassifier | None) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        parts = [texts.iloc[first : first + 500] for first in range(0, len(texts), 500)]
-        return pd.Series(np.concatenate([shared.value.scores([words_of(t) for t in part]) for part in parts] or [np.array([])]))
+        parts = in_parts(texts.fillna(""), PART_CHARS)
+        return pd.Series(np.concatenate([np.array([]), *(shared.value.scores([words_of(t) for t in part]) for part in parts)]))
 
     return score(text)
 
