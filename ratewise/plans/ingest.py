@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratewise.operators import catalog as cat
 from ratewise.operators.overlay import last_wins, overlay
@@ -156,6 +157,17 @@ def risk_index_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 RISK_INDEX_INGEST_SQL = "SELECT pos, serie, fecha, valor FROM risk_index"
 
 
+# The stored observations, partitioned by the last column.
+CATALOG_SERIES_SCHEMA = T.StructType(
+    [
+        T.StructField("idVariable", T.LongType()),
+        T.StructField("fecha", T.StringType()),
+        T.StructField("valor", T.DoubleType()),
+        T.StructField("target", T.StringType()),
+    ]
+)
+
+
 def ingest_catalog_series(targets: DataFrame, catalog: DataFrame, pages: DataFrame, table_path: str) -> DataFrame:
     """Resolve every target and land its series' observations since 2003 as that target's table.
 
@@ -171,7 +183,7 @@ def ingest_catalog_series(targets: DataFrame, catalog: DataFrame, pages: DataFra
     resolution = cat.resolve(targets, matches, cat.series_stats(observations)).checkpoint(eager=True)
     rows = cat.resolved_observations(resolution, observations)
     replace_table(rows, table_path, allow_empty=True, partition_by="target")
-    stored = read_current(targets.sparkSession, table_path).groupBy("target").agg(F.count(F.lit(1)).alias("row_count"))
+    stored = read_current(targets.sparkSession, table_path, CATALOG_SERIES_SCHEMA).groupBy("target").agg(F.count(F.lit(1)).alias("row_count"))
     return resolution.select("target", "status", "idVariable").join(stored, "target", "left").select(
         "target", "status", "idVariable", F.coalesce("row_count", F.lit(0)).alias("row_count")
     )
@@ -186,7 +198,7 @@ def catalog_series_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "series_pages"),
         path,
     )
-    return read_current(spark, path).select("target", "idVariable", "fecha", "valor")
+    return read_current(spark, path, CATALOG_SERIES_SCHEMA).select("target", "idVariable", "fecha", "valor")
 
 
 def replace_table_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ratewise.operators.board import indicator_board
 from ratewise.plans import marts
 from ratewise.plans.board import headline_series
-from ratewise.plans.ingest import ingest_catalog_series, ingest_quotes
+from ratewise.plans.ingest import CATALOG_SERIES_SCHEMA, ingest_catalog_series, ingest_quotes
 from ratewise.plans.series import RESERVES_TARGET
 from ratewise.plans.staging import (
     stage_monthly_rates,
@@ -55,7 +55,7 @@ class Refresh:
         return f"{self.out_root}/{name}"
 
     def table(self, name: str) -> DataFrame:
-        return read_current(self.spark, self.path(name))
+        return read_current(self.spark, self.path(name), CATALOG_SERIES_SCHEMA if name == "catalog_series_ingest" else None)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)

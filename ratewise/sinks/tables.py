@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^version=(\d+)$")
 
@@ -46,12 +47,17 @@ def current_version_path(spark: SparkSession, path: str) -> str | None:
     return f"{path.rstrip('/')}/version={committed[-1]}" if committed else None
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The latest committed version of the table at ``path``."""
+def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The latest committed version of the table at ``path``.
+
+    Name the ``schema`` of a partitioned table: without rows it has no file
+    to read one from, and partition values that look like numbers would
+    become numbers.
+    """
     found = current_version_path(spark, path)
     if found is None:
         raise FileNotFoundError(f"no committed table at {path}")
-    return spark.read.parquet(found)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(found)
 
 
 def stored_count(spark: SparkSession, path: str) -> int:
@@ -77,7 +83,7 @@ def replace_table(df: DataFrame, path: str, allow_empty: bool = False, partition
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target).count()
+    return spark.read.schema(df.schema).parquet(target).count()
 
 
 def write_version(df: DataFrame, path: str, version: int) -> int:

@@ -126,3 +126,44 @@ def read_catalog_document(spark: SparkSession, path: str) -> DataFrame:
     return docs.select(F.posexplode("results").alias("catalog_pos", "e")).select(
         "e.idVariable", "e.descripcion", "e.categoria", F.col("catalog_pos").cast("long").alias("catalog_pos")
     )
+
+
+def read_record_arrays(spark: SparkSession, path: str, record: T.StructType, position: str) -> DataFrame:
+    """Payloads that are each one JSON array of records, with the place of every record in ``position``.
+
+    The order inside an array is all that says which record is later; files
+    are taken by name, so later payloads must have later names.  A payload
+    that is no such array fails the job.  Each payload is parsed by one task.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
+    ranks = files.select("file").distinct().withColumn("rank", F.row_number().over(Window.orderBy("file")) - 1)  # one row per payload
+    parsed = files.join(ranks, "file").select(
+        "rank", F.posexplode(F.from_json("value", T.ArrayType(record), {"mode": "FAILFAST"})).alias("place", "record")
+    )
+    fields = [F.col(f"record.{f.name}").alias(f.name) for f in record.fields if f.name != position]
+    return parsed.select((F.shiftleft(F.col("rank").cast("long"), 32) + F.col("place")).alias(position), *fields)
+
+
+# One live quote as delivered.
+LIVE_QUOTE_SCHEMA = T.StructType(
+    [
+        T.StructField("casa", T.StringType()),
+        T.StructField("compra", T.DoubleType()),
+        T.StructField("venta", T.DoubleType()),
+        T.StructField("fechaActualizacion", T.StringType()),
+        T.StructField("moneda", T.StringType()),
+    ]
+)
+
+
+def read_quote_history_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Quote history as it really arrives: arrays of records without ``seq``, which is taken from their order."""
+    return read_record_arrays(spark, path, QUOTE_RECORD_SCHEMA, "seq")
+
+
+def read_live_quote_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Live quotes as ticks, ``tick_id`` being their place in order of arrival."""
+    return read_record_arrays(spark, path, LIVE_QUOTE_SCHEMA, "tick_id")

@@ -85,3 +85,38 @@ def test_ingest_refuses_two_empty_inputs(spark, sf001):
     ticks = read_table(spark, sf001, "quote_ticks").limit(0)
     with pytest.raises(EmptyInputError):
         ingest.ingest_quotes(history, ticks, os.path.join(root, "t"), os.path.join(root, "q"))
+
+
+def test_catalog_ingest_without_rows_and_with_a_number_as_target(spark, tmp_path):
+    from ratewise.plans.ingest import CATALOG_SERIES_SCHEMA, ingest_catalog_series
+    from ratewise.sinks.tables import read_current
+    from ratewise.sources.json_records import PAGE_SCHEMA
+
+    # Made-up catalog of one series with one observation.
+    catalog = spark.createDataFrame([(7, "Reservas", "x", 0)], "idVariable long, descripcion string, categoria string, catalog_pos long")
+    pages = spark.createDataFrame([(1, 7, 0, None, [(7, [("2024-01-02", 5.0)])])], PAGE_SCHEMA)
+    for text, rows in (("nothing like it", []), ("reservas", [(7, "2024-01-02", 5.0, "2024")])):
+        targets = spark.createDataFrame([("2024", text)], "target string, search_text string")
+        path = str(tmp_path / text.replace(" ", "-"))
+        report = ingest_catalog_series(targets, catalog, pages, path).collect()
+        assert [(r.target, r.row_count) for r in report] == [("2024", len(rows))]
+        assert [tuple(r) for r in read_current(spark, path, CATALOG_SERIES_SCHEMA).collect()] == rows
+
+
+def test_quote_payloads_without_positions_keep_their_order(spark, tmp_path):
+    import json
+
+    from ratewise.plans.staging import stage_quotes
+    from ratewise.sources.json_records import read_live_quote_payloads, read_quote_history_payloads
+
+    # Made-up payloads: a day delivered twice in one array, then again in a later one.
+    record = lambda price, day: {"casa": "blue", "compra": 1, "venta": price, "fecha": day}
+    (tmp_path / "a.json").write_text(json.dumps([record(10, "2024-01-02"), record(11.5, "2024-01-02"), record(20, "2024-01-03")]))
+    (tmp_path / "b.json").write_text(json.dumps([record(21, "2024-01-03")]))
+    staged = stage_quotes(read_quote_history_payloads(spark, str(tmp_path / "*.json"))).collect()
+    assert sorted((str(r.fecha), r.precio_venta) for r in staged) == [("2024-01-02", 11.5), ("2024-01-03", 21.0)]
+    (tmp_path / "live").mkdir()
+    live = [{"casa": c, "venta": 5, "fechaActualizacion": "2024-01-02T15:00:00.000Z", "nombre": "?"} for c in ("blue", "oficial")]
+    (tmp_path / "live" / "now.json").write_text(json.dumps(live))
+    ticks = read_live_quote_payloads(spark, str(tmp_path / "live")).collect()
+    assert [(r.tick_id, r.casa, r.venta) for r in ticks] == [(0, "blue", 5.0), (1, "oficial", 5.0)]
