@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.compare import spread
@@ -40,13 +40,17 @@ BOARD_QUOTE_TYPES = ("oficial", "blue", "contadoconliqui", "bolsa", "mayorista")
 INFLATION_DISPLAY_SINCE = "2015-01-01"
 
 
-def quote_variation(staged_quotes: DataFrame) -> DataFrame:
-    """Sell-price move of every quote type since its last different price."""
+def quote_variation(staged_quotes: DataFrame, block: Column | None = None) -> DataFrame:
+    """Sell-price move of every quote type since its last different price.
+
+    ``block`` cuts each series into parts that are ordered on their own.
+    """
     return streak_variation(
         staged_quotes.select("fecha", "tipo_dolar", "precio_venta"),
         value="precio_venta",
         order=["fecha"],
         keys=["tipo_dolar"],
+        block=block,
     ).select("fecha", "tipo_dolar", "precio_venta", VARIATION)
 
 

@@ -46,6 +46,11 @@ def quote_streak_variation(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.quote_variation(staged_quotes(spark, base_dir))
 
 
+def blocked_quote_streak_variation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same move with every series cut at year ends, for histories too long for one task."""
+    return marts.quote_variation(staged_quotes(spark, base_dir), block=F.year("fecha"))
+
+
 _QUOTE_STREAKS_SQL = STREAKS_SQL.format(rows=STAGE_QUOTES_SQL, value="precio_venta", series="tipo_dolar", order="fecha")
 _MOVE = f"{MOVE_SQL.format(value='precio_venta')} AS variacion_desde_ultimo_cambio_pct"
 

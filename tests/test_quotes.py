@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows
 CASES = [
     ("stage_quotes", quotes.stage_quotes, quotes.STAGE_QUOTES_SQL),
     ("quote_streak_variation", quotes.quote_streak_variation, quotes.QUOTE_STREAK_VARIATION_SQL),
+    ("blocked_quote_streak_variation", quotes.blocked_quote_streak_variation, quotes.QUOTE_STREAK_VARIATION_SQL),
     ("quote_change_log", quotes.quote_change_log, quotes.QUOTE_CHANGE_LOG_SQL),
     ("largest_moves_top_k", quotes.largest_moves_top_k, quotes.LARGEST_MOVES_TOP_K_SQL),
     ("exchange_rate_gap", quotes.exchange_rate_gap, quotes.EXCHANGE_RATE_GAP_SQL),
