@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from ratewise.llm.characters import WHITE_SPACE, in_parts
 from ratewise.llm.collecting import uncollected
 
-# Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 350_000
+# Words whose ids a worker remembers; beyond that it forgets the rarer ones.
+REMEMBERED_WORDS = 450_000
 # Characters encoded at once.
 PART_CHARS = 3_000_000
 # Pieces packed together: enough that the last, part-filled windows don't matter.
@@ -69,10 +69,12 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
 
     @uncollected()
     def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > REMEMBERED_WORDS:
+        split = [_WORDS(t) if any(s in t for s in _SEPARATORS) else t.split() for t in texts]
+        if len(known) > REMEMBERED_WORDS:  # the words at hand are the likeliest to come again
+            again = {word: known[word] for word in set().union(*split).intersection(known)}
             known.clear()
+            known.update(again)
             letters_known.clear()
-        split = [_WORDS(t) if any(s in t for s in _SEPARATORS) else t.split() for t in texts]
         found = [list(map(known.get, words)) for words in split]
         missed = {word for words, ids in zip(split, found) if None in ids for word, i in zip(words, ids) if i is None}
         parts = {word: _parts(word) for word in missed}
