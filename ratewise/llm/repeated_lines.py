@@ -1,48 +1,90 @@
-"""Removal of lines that repeat across a corpus.
+"""Removal of passages that repeat across a corpus.
 
-Long lines are normalised and known by a digest.  Digests are grouped over all
-documents, the earliest occurrence of each stays, and the others are cut out
-of their texts; where they stood is kept with the document.
+Lines are cut into units at the starts of their longer sentences, since a
+repeated passage may stand within a longer line.  Units are normalised and
+known by a digest.  Digests are grouped over all documents, the earliest
+occurrence of each stays, and longer runs of others are cut out of their
+texts; where they stood is kept with the document.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Shorter lines repeat by chance or for good reason: headings, greetings, list items.
+# Shorter passages repeat by chance or for good reason: headings, greetings, list items.
 MIN_WORDS = 20
+# Sentences of fewer words don't start a unit, but belong to the one before them.
+SENTENCE_WORDS = 8
 
+_SENTENCE_ENDS = re.compile(r"[.!?]\s+").finditer
 
-def _long_lines(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, length with the line feed, and digest of every line of at least ``min_words`` words."""
+
+def _units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
+    """Start, length, words and digest of every unit; the last of a line has its line feed.
+
+    Lines of fewer than ``SENTENCE_WORDS`` words have none.
+    """
     start = 0
     for line in text.split("\n"):
-        length = len(line) + 1
-        if length >= 2 * min_words:
-            words = line.lower().split()
-            if len(words) >= min_words:
-                digest = hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
-                yield start, min(length, len(text) - start), digest
-        start += length
+        end = min(start + len(line) + 1, len(text))
+        if len(line) >= 2 * SENTENCE_WORDS - 1:
+            units: list[tuple[int, list[str]]] = []
+            at = 0
+            for stop in [*(m.end() for m in _SENTENCE_ENDS(line)), len(line)]:
+                words = line[at:stop].lower().split()
+                if not units or len(words) >= SENTENCE_WORDS:
+                    units.append((start + at, words))
+                else:
+                    units[-1][1].extend(words)
+                at = stop
+            if len(units) > 1 or len(units[0][1]) >= SENTENCE_WORDS:
+                stops = [*(unit[0] for unit in units[1:]), end]
+                for (first, words), stop in zip(units, stops):
+                    digest = hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
+                    yield first, stop - first, len(words), digest
+        start += len(line) + 1
+
+
+def _long_runs(text: str, units, min_words: int) -> list[dict[str, int]]:
+    """Spans of adjoining units with at least ``min_words`` words together.
+
+    A span that starts within a line leaves the line feed at its end.
+    """
+    runs: list[list[int]] = []
+    for unit in units:
+        if runs and sum(runs[-1][:2]) == unit["start"]:
+            runs[-1][1] += unit["length"]
+            runs[-1][2] += unit["words"]
+        else:
+            runs.append([unit["start"], unit["length"], unit["words"]])
+    spans = []
+    for start, length, words in runs:
+        if words >= min_words:
+            within = start > 0 and text[start - 1] != "\n" and text[start + length - 1] == "\n"
+            spans.append({"start": start, "length": length - within})
+    return spans
 
 
 def remove_repeated_lines(
     documents: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents with every repeated long line removed but for its earliest occurrence.
-
-    Lines are equal if their words are, case and white space aside.  They are
-    ranked by document id, then by place in the text.  All columns stay, with
-    the new text in ``text_col``, and a column ``removed`` is added (replacing
-    one of that name): the spans cut out, ``start`` and ``length`` in characters
-    of the original text, in order; empty for an untouched document.  A NULL
-    or empty text stays as it is.  Repeated rows with the same id and text are
-    one document and get the same result.  A NULL id ranks first.
+    """The documents with repeated passages removed but for their earliest occurrence.
+
+    A passage is a run of units of ``min_words`` words or more, each of which
+    occurs earlier.  Units are equal if their words are, case and white space
+    aside.  They are ranked by document id, then by place in the text.  All
+    columns stay, with the new text in ``text_col``, and a column ``removed``
+    is added (replacing one of that name): the spans cut out, ``start`` and
+    ``length`` in characters of the original text, in order; empty for an
+    untouched document.  A NULL or empty text stays as it is.  Repeated rows
+    with the same id and text are one document and get the same result.  A
+    NULL id ranks first.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     rows = rows.withColumn("key", F.xxhash64("id", "text"))
@@ -51,44 +93,46 @@ def remove_repeated_lines(
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [
-                (doc_id, key, *line)
+                (doc_id, key, *unit)
                 for doc_id, key, text in zip(batch["id"], batch["key"], batch["text"])
-                for line in _long_lines(text, min_words)
+                for unit in _units(text)
             ]
-            yield pd.DataFrame(found, columns=["id", "key", "start", "length", "digest"])
+            yield pd.DataFrame(found, columns=["id", "key", "start", "length", "words", "digest"])
 
-    lines = rows.mapInPandas(find, f"id {kind}, key long, start long, length long, digest binary").checkpoint()
+    units = rows.mapInPandas(find, f"id {kind}, key long, start long, length long, words long, digest binary").checkpoint()
     place = F.struct("id", "key", "start")
     repeated = (
-        lines.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where(~F.col("first").eqNullSafe(F.col("last")))
+        units.groupBy("digest")
+        .agg(F.min(place).alias("first"), F.count("*").alias("times"))
+        .where("times > 1")
         .select("digest", "first")
     )
-    removed = (
-        lines.join(repeated, "digest")
+    later = (
+        units.join(repeated, "digest")
         .where(~F.col("first").eqNullSafe(place))
         .groupBy("id", "key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("removed"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "length", "words"))).alias("units"))
     )
 
-    @F.pandas_udf("string")
-    def without(text: pd.Series, removed: pd.Series) -> pd.Series:
-        def cut(text: str | None, spans) -> str | None:
-            if text is None or spans is None:
-                return text
-            kept, end = [], 0
-            for span in spans:
-                kept.append(text[end : span["start"]])
-                end = span["start"] + span["length"]
-            return "".join([*kept, text[end:]])
-
-        return pd.Series([cut(t, spans) for t, spans in zip(text, removed)], dtype=object)
+    @F.pandas_udf("text string, removed array<struct<start:long,length:long>>")
+    def without(texts: pd.Series, later: pd.Series) -> pd.DataFrame:
+        results = []
+        for text, units in zip(texts, later):
+            spans = [] if text is None or units is None else _long_runs(text, units, min_words)
+            if spans:
+                kept, end = [], 0
+                for span in spans:
+                    kept.append(text[end : span["start"]])
+                    end = span["start"] + span["length"]
+                text = "".join([*kept, text[end:]])
+            results.append((text, spans))
+        return pd.DataFrame(results, columns=["text", "removed"])
 
     own_id, text = documents[id_col], documents[text_col]
-    joined = documents.join(
-        removed, (F.xxhash64(own_id, text) == removed["key"]) & own_id.eqNullSafe(removed["id"]), "left"
+    joined = documents.join(later, (F.xxhash64(own_id, text) == later["key"]) & own_id.eqNullSafe(later["id"]), "left")
+    others = [c for c in documents.columns if c != "removed"]
+    cut = joined.select(*[documents[c] for c in others if c != text_col], without(text, later["units"]).alias("removed"))
+    return cut.select(
+        *[F.col("removed")["text"].alias(c) if c == text_col else cut[c] for c in others],
+        F.col("removed")["removed"].alias("removed"),
     )
-    none = F.array().cast("array<struct<start:long,length:long>>")
-    kept = [without(text, removed["removed"]).alias(c) if c == text_col else documents[c] for c in documents.columns if c != "removed"]
-    return joined.select(*kept, F.coalesce(removed["removed"], none).alias("removed"))

@@ -83,6 +83,26 @@ def test_only_the_first_of_each_long_line_stays(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_passage_within_longer_lines_goes_but_not_a_short_one(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n)) + "."
+    passage = f"{words('p', 30)} Short one. {words('q', 12)} {words('r', 9)}"
+    texts = {
+        1: f"{words('a', 15)} {passage}\n{words('b', 9)}",
+        2: f"{words('c', 10)} {passage}\n{words('d', 9)}",
+        3: f"{words('e', 11)} {passage} {words('f', 10)}",
+        4: f"{words('g', 11)} {words('q', 12)} {words('h', 10)}",
+        5: f"{passage}",
+    }
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame([(i, t, "x", 1, "y") for i, t in texts.items()], SCHEMA)).collect()}
+    assert found == {
+        1: texts[1],
+        2: f"{words('c', 10)} \n{words('d', 9)}",
+        3: f"{words('e', 11)} {words('f', 10)}",
+        4: texts[4],
+        5: "",
+    }
+
+
 def test_all_fingerprints_within_the_radius_are_found(spark):
     rng = np.random.default_rng(6)
     base = rng.integers(-(2**63), 2**63 - 1, (20, 2))
