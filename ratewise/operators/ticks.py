@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +42,11 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
     Expects readable ticks; NULL prices are left out.  Open and close follow
     ``(instant, tick_id)``, so late arrivals land in their own place.  Every
     statistic combines map-side, so a busy quote type is reduced before the
-    shuffle.
+    shuffle.  Instant and id make one number to order by, since with a struct
+    Spark sorts all ticks first.
     """
-    order = F.struct("instant", "tick_id")
+    micros, tick_id = (c.cast("decimal(19,0)") for c in (F.unix_micros("instant"), F.coalesce("tick_id", F.lit(-1))))
+    order = (micros * F.lit(Decimal(10**19)) + tick_id).cast("decimal(38,0)")
     return (
         ticks.where(F.col("venta").isNotNull())
         .groupBy("casa", "fecha")

@@ -77,15 +77,24 @@ def ingest_quotes(history: DataFrame, ticks: DataFrame, table_path: str, quarant
     }
 
 
+def keep_report(report: DataFrame, table_path: str) -> None:
+    """Store what an ingest reports beside its table, under the table's name with ``_report``."""
+    replace_table(report, f"{table_path}_report", allow_empty=True)
+
+
 def quote_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily history plus intraday snapshots into one stored raw quote table (read back)."""
+    """Daily history plus intraday snapshots into one stored raw quote table (read back).
+
+    Input, stored and quarantined row counts are kept in ``raw_quotes_report``.
+    """
     root = store_dir(spark)
-    ingest_quotes(
+    counts = ingest_quotes(
         read_table(spark, base_dir, "quote_history"),
         read_table(spark, base_dir, "quote_ticks"),
         f"{root}/raw_quotes",
         f"{root}/quarantined_ticks",
     )
+    keep_report(spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} long" for name in counts)), f"{root}/raw_quotes")
     return read_current(spark, f"{root}/raw_quotes")
 
 
@@ -133,8 +142,10 @@ FROM h JOIN s ON h.casa = s.casa AND h.fecha = s.fecha
 
 
 def ingest_as_received(raw: DataFrame, table_path: str) -> int:
-    """Replace a raw table with a feed exactly as received; return the stored count."""
-    return replace_table(raw, table_path)
+    """Replace a raw table with a feed exactly as received; return the stored count, also kept as its report."""
+    stored = replace_table(raw, table_path)
+    keep_report(raw.sparkSession.createDataFrame([(stored,)], "rows long"), table_path)
+    return stored
 
 
 def monthly_rates_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,14 +201,18 @@ def ingest_catalog_series(targets: DataFrame, catalog: DataFrame, pages: DataFra
 
 
 def catalog_series_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Observations since 2003 of each target's live series, as stored per target (read back)."""
+    """Observations since 2003 of each target's live series, as stored per target (read back).
+
+    Every target's status and row count are kept in ``raw_catalog_series_report``.
+    """
     path = f"{store_dir(spark)}/raw_catalog_series"
-    ingest_catalog_series(
+    report = ingest_catalog_series(
         read_table(spark, base_dir, "search_targets"),
         read_table(spark, base_dir, "series_catalog"),
         read_table(spark, base_dir, "series_pages"),
         path,
     )
+    keep_report(report, path)
     return read_current(spark, path, CATALOG_SERIES_SCHEMA).select("target", "idVariable", "fecha", "valor")
 
 

@@ -9,7 +9,9 @@ from ratewise.functions import pct_change
 from ratewise.operators.streaks import mark_sized_streaks
 from ratewise.operators.ticks import daily_bars, quarantine_reason, readable, with_instant
 from ratewise.sinks.tables import read_current, replace_table
+from ratewise.plans.ingest import keep_report
 from ratewise.plans.statements import MOVE_SQL, STREAKS_SQL
+from ratewise.session import store_dir
 from ratewise.sources.tables import read_table
 
 
@@ -37,9 +39,14 @@ FROM (SELECT *, {_INSTANT_SQL} AS instant FROM quote_ticks)
 
 
 def tick_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Intraday quotes that cannot be used, each with the first failed check."""
-    checked = quarantine_reason(dated_ticks(spark, base_dir))
-    return checked.where(F.col("reason").isNotNull()).select("tick_id", "reason")
+    """Intraday quotes that cannot be used, each with the first failed check.
+
+    Usable and rejected ticks are stored apart, as ``usable_ticks`` and
+    ``rejected_ticks``, and the count per reason as ``rejected_ticks_report``.
+    """
+    usable, rejected = f"{store_dir(spark)}/usable_ticks", f"{store_dir(spark)}/rejected_ticks"
+    keep_report(write_validated_ticks(read_table(spark, base_dir, "quote_ticks"), usable, rejected), rejected)
+    return read_current(spark, rejected).select("tick_id", "reason")
 
 
 TICK_VALIDATION_QUARANTINE_SQL = f"""

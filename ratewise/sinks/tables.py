@@ -11,8 +11,10 @@ deleted; older versions stay until an operator prunes them.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^version=(\d+)$")
@@ -117,32 +119,67 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _published(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """Number of the last published list of partition folders, and that list."""
+    fs, lists, jvm = _fs(spark, f"{path.rstrip('/')}/_published")
+    numbers = [int(s.getPath().getName()) for s in fs.listStatus(lists) if s.getPath().getName().isdigit()] if fs.exists(lists) else []
+    if not numbers:
+        return -1, []
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(lists, str(max(numbers))))
+    try:
+        return max(numbers), jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
+    finally:
+        stream.close()
+
+
+def _publish(spark: SparkSession, path: str, number: int, folders: list[str]) -> None:
+    """Make ``folders`` the table's contents by one rename."""
+    fs, lists, jvm = _fs(spark, f"{path.rstrip('/')}/_published")
+    draft, final = (jvm.org.apache.hadoop.fs.Path(lists, name) for name in (f".draft-{uuid.uuid4().hex}", str(number)))
+    stream = fs.create(draft)
+    stream.write(bytearray("\n".join(folders), "utf-8"))
+    stream.close()
+    if not fs.rename(draft, final):
+        raise RuntimeError(f"could not publish {final.toString()}")
+
+
 def upsert_partitions(batch: DataFrame, path: str, partition_col: str, merge) -> None:
     """Merge ``batch`` into the partitioned table at ``path``, rewriting only touched partitions.
 
     ``merge(existing, batch)`` gets the stored rows of the partitions the
     batch touches (``None`` before the first write) and returns their new
     contents.  The touched partitions are selected with a semi-join, which
-    dynamic partition pruning turns into a partition filter on the scan.
-    The merged rows are checkpointed to the shared folder before the write,
-    since a plan may not overwrite a path it reads; then a dynamic partition
-    overwrite replaces exactly those partitions.  With an order-insensitive
-    merge, replaying a batch rewrites the same rows.
+    dynamic partition pruning turns into a partition filter on the scan;
+    once a table has rows, a batch may not hold a NULL partition.
+
+    New contents go to a new ``version=N`` folder and count only once the
+    list of current partition folders is published, in one step.  A run that
+    stops earlier changes nothing for readers or for its replay, and with an
+    order-insensitive merge a replayed batch leaves the same rows.  One
+    writer at a time; replaced partitions stay on disk until pruned.
     """
     spark = batch.sparkSession
+    number, folders = _published(spark, path)
     existing = None
-    if table_exists(spark, path):
-        stored = spark.read.schema(batch.schema).parquet(path)
+    if folders:
+        stored = read_partitioned(spark, path, batch.schema)
         existing = stored.join(batch.select(partition_col).distinct(), partition_col, "left_semi")
-    merged = merge(existing, batch).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table written by ``upsert_partitions``, read with its own schema (no type inference)."""
-    return spark.read.schema(schema).parquet(path)
+    versions = _versions(spark, path)
+    version = f"version={versions[-1][0] + 1 if versions else 0}"
+    target = f"{path.rstrip('/')}/{version}"
+    merge(existing, batch).hint("rebalance", F.col(partition_col)).write.partitionBy(partition_col).parquet(target)
+    fs, written, _ = _fs(spark, target)
+    names = [s.getPath().getName() for s in fs.listStatus(written) if s.isDirectory()]
+    current = {folder.split("/", 1)[1]: folder for folder in folders} | {name: f"{version}/{name}" for name in names}
+    _publish(spark, path, number + 1, sorted(current.values()))
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The published rows of a table written by ``upsert_partitions``, with its own schema (no type inference)."""
+    number, folders = _published(spark, path)
+    if number < 0:
+        raise FileNotFoundError(f"no published table at {path}")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    root = path.rstrip("/")
+    return spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{f}" for f in folders]).drop("version")

@@ -14,12 +14,22 @@ from ratewise.streaming.runner import page_stream, start
 
 # Stored schemas of the partitioned page tables (read without type inference).
 PAGE_TABLE_SCHEMA = (
-    "page_offset bigint, fetched_at timestamp, page_id bigint, item bigint, fecha string, valor double, idVariable bigint"
+    "idVariable bigint, page_offset bigint, fetched_at timestamp, page_id bigint, item bigint, "
+    "fecha string, valor double, bucket int"
 )
 REVISION_TABLE_SCHEMA = (
-    "fecha string, valor double, _fetched_at timestamp, _page_id bigint, _item bigint, idVariable bigint"
+    "idVariable bigint, fecha string, valor double, _fetched_at timestamp, _page_id bigint, _item bigint, bucket int"
 )
 
+# Partitions of a page table: each holds the series whose id hashes to it.
+SERIES_BUCKETS = 64
+# ``item`` of a stored page that could not be read.
+UNREADABLE = -1
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("idVariable"), F.lit(SERIES_BUCKETS)).cast("int").alias("bucket")
+
 
 def page_ingest_stream(
     spark: SparkSession,
@@ -33,9 +43,11 @@ def page_ingest_stream(
 
     A page fetched again (later ``fetched_at``, ties larger ``page_id``)
     replaces all rows of its ``(idVariable, page_offset)``, whichever order
-    the fetches land in.  The table is partitioned by series; a batch
-    rewrites only the series it touches.  An empty page keeps one row with a
-    NULL ``item`` so that it still supersedes older fetches.
+    the fetches land in.  The table is partitioned by hashed series id; a
+    batch rewrites only the partitions it touches.  An empty page keeps one
+    row with a NULL ``item`` so that it still supersedes older fetches.  So
+    does a page without ``results``; reading the table fails while such a
+    fetch is the latest of its page.
     """
 
     def merge(existing, incoming):
@@ -48,26 +60,35 @@ def page_ingest_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest = latest_pages(batch)
+        unreadable = F.col("results").isNull() | (F.size("results") == 0)
         incoming = newest.select(
-            *PAGE_KEY, "fetched_at", "page_id", F.posexplode_outer(first_entry_observations()).alias("item", "_o")
+            *PAGE_KEY,
+            "fetched_at",
+            "page_id",
+            unreadable.alias("_unreadable"),
+            F.posexplode_outer(first_entry_observations(strict=False)).alias("item", "_o"),
         ).select(
-            "page_offset",
+            *PAGE_KEY,
             "fetched_at",
             "page_id",
-            F.col("item").cast("long").alias("item"),
+            F.when(F.col("_unreadable"), UNREADABLE).otherwise(F.col("item")).cast("long").alias("item"),
             F.col("_o.fecha").alias("fecha"),
             F.col("_o.valor").alias("valor"),
-            "idVariable",
+            _bucket(),
         )
-        upsert_partitions(incoming, table_path, "idVariable", merge)
+        upsert_partitions(incoming, table_path, "bucket", merge)
 
     return start(page_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now=available_now)
 
 
 def stored_observations(spark: SparkSession, table_path: str) -> DataFrame:
-    """The observation rows of a stored page table (empty pages leave no row)."""
+    """The observation rows of a stored page table (empty pages leave no row).
+
+    Fails if the latest fetch of a page could not be read.
+    """
     table = read_partitioned(spark, table_path, PAGE_TABLE_SCHEMA)
-    return table.where(F.col("item").isNotNull()).select(*PAGE_KEY, "item", "fecha", "valor")
+    bad = F.raise_error(F.lit("page without results")).cast("boolean")
+    return table.where(F.when(F.col("item") == UNREADABLE, bad).otherwise(F.col("item").isNotNull())).select(*PAGE_KEY, "item", "fecha", "valor")
 
 
 def revision_merge_stream(
@@ -84,9 +105,9 @@ def revision_merge_stream(
     element order: a key's value comes from the last page holding it.  The
     merge keeps that position with each row, so pages may land in any order
     and a replayed page changes nothing.  NULL values replace values; a NULL
-    date is one key per series.  The table is partitioned by series.
+    date is one key per series.  The table is partitioned by hashed series id.
     """
-    cols = ["valor", "_fetched_at", "_page_id", "_item"]
+    cols = ["valor", "_fetched_at", "_page_id", "_item", "bucket"]
 
     def merge(existing, obs):
         stacked = obs if existing is None else existing.unionByName(obs)
@@ -96,14 +117,15 @@ def revision_merge_stream(
         obs = batch.select(
             "idVariable", "fetched_at", "page_id", F.posexplode(first_entry_observations(strict=False)).alias("_item", "_o")
         ).select(
+            "idVariable",
             F.col("_o.fecha").alias("fecha"),
             F.col("_o.valor").alias("valor"),
             F.col("fetched_at").alias("_fetched_at"),
             F.col("page_id").alias("_page_id"),
             F.col("_item").cast("long").alias("_item"),
-            "idVariable",
+            _bucket(),
         )
-        upsert_partitions(obs, table_path, "idVariable", merge)
+        upsert_partitions(obs, table_path, "bucket", merge)
 
     return start(page_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now=available_now)
 

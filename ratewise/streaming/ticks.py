@@ -14,6 +14,7 @@ from ratewise.sinks.tables import (
     read_current,
     read_latest_before,
     read_partitioned,
+    table_exists,
     upsert_partitions,
     write_version,
 )
@@ -209,14 +210,19 @@ def upsert_snapshots_stream(
 
 
 def seed_quote_table(history: DataFrame, table_path: str) -> None:
-    """Seed the raw quote table with the history: one record per key, the largest ``seq`` winning."""
+    """Seed the raw quote table with the history: one record per key, the largest ``seq`` winning.
+
+    Refused if the table exists.
+    """
+    if table_exists(history.sparkSession, table_path):
+        raise FileExistsError(table_path)
     seeded = last_wins(
         history.select(*RAW_QUOTE_COLUMNS, F.lit(0).alias("_layer"), F.col("seq").alias("_pos")),
         ["casa", "fecha"],
         ["_layer", "_pos"],
         ["compra", "venta", "_layer", "_pos"],
     ).withColumn("mes", F.substring("fecha", 1, 7))
-    seeded.write.mode("errorifexists").partitionBy("mes").parquet(table_path)
+    upsert_partitions(seeded, table_path, "mes", lambda _, rows: rows)
 
 
 def read_events(spark: SparkSession, events_path: str) -> DataFrame:
