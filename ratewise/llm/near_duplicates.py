@@ -3,9 +3,12 @@
 Each document's set of word runs is hashed once; the smallest hash in each of
 a fixed number of bins is its signature, and an empty bin borrows from a full
 one that it shares with every similar set (optimal densification).  Documents
-that agree on a whole band of bins meet in a bucket.  A bucket proposes only
-links to a few of its members, so that their number grows with the bucket and
-not with its square; each proposed link is confirmed on the full sets.
+that agree on a whole band of bins meet in a bucket.  A bucket first proposes
+only links to a few of its members, its hubs; each proposed link is confirmed
+on the full sets.  Where that leaves a bucket in several components, more of
+its members become hubs for those outside their component, until all members
+are tied together or compared.  So only members without links cost a
+comparison with every other.
 """
 
 from __future__ import annotations
@@ -26,6 +29,10 @@ BIN_BITS = 9
 BINS = 1 << BIN_BITS
 # How surely two sets at the threshold must share a band.
 BAND_RECALL = 0.995
+# How many times more hubs a bucket has in each round.
+HUB_GROWTH = 4
+# So many pairs of nodes are sent to every task rather than dealt out.
+FEW_PAIRS = 200_000
 
 
 def band_rows(similarity: float) -> int:
@@ -127,14 +134,18 @@ def near_duplicate_groups(
         ).alias("hubs")
     )
     large, small = F.greatest("size", F.col("hub.size")), F.least("size", F.col("hub.size"))
+    alike_in_size = 100 * small >= percent * large
+    pair = [F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")]
     proposed = (
         members.join(hubs, ["band", "bucket"])
         .select("node", "size", F.explode("hubs").alias("hub"))
-        .where((F.col("node") != F.col("hub.node")) & (100 * small >= percent * large))
-        .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
+        .where((F.col("node") != F.col("hub.node")) & alike_in_size)
+        .select(*pair)
         .distinct()
         .checkpoint()
     )
+    # Two members have been compared by now.
+    members = members.where("met > 2")
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -143,20 +154,55 @@ def near_duplicate_groups(
                 sets = [np.unique(shingle_hashes(word_hashes(t), shingle_words)).view(np.int64) for t in part["text"]]
                 yield pd.DataFrame({"node": part["key"], "shingles": sets})
 
-    asked = proposed.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    asked = proposed.select(F.explode(F.array("a", "b")).alias("key")).union(members.select("node")).distinct()
     sets = (
         keyed.select("key", "text").join(asked, "key", "left_semi").dropDuplicates(["key"])
         .mapInPandas(full_sets, "node long, shingles array<long>")
         .checkpoint()
     )
-    common = F.size(F.array_intersect("left", "right"))
-    links = (
-        proposed.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-        .select("a", "b", common.alias("common"), (F.size("left") + F.size("right") - common).alias("union"))
-        .where(100 * F.col("common") >= percent * F.col("union"))
-    )
-    components = connected_components(links.select("a", "b"))
+
+    def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        common = F.size(F.array_intersect("left", "right"))
+        return (
+            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+            .select("a", "b", common.alias("common"), (F.size("left") + F.size("right") - common).alias("union"))
+            .where(100 * F.col("common") >= percent * F.col("union"))
+            .select("a", "b")
+        )
+
+    components = connected_components(confirmed(proposed, sets))
+    compared, drawn_before, drawn = proposed, 0, HUB_GROWTH
+    # Evenly spread from 0 to the size of the bucket: its members become hubs in this order.
+    turn = F.shiftrightunsigned(F.xxhash64("node", "band"), 11) / float(1 << 53) * F.col("met")
+    while True:
+        placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = placed.groupBy("band", "bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        apart = placed.join(split.where("low < high").select("band", "bucket"), ["band", "bucket"]).checkpoint()
+        if apart.isEmpty():
+            break
+        hubs = apart.where((turn >= drawn_before) & (turn < drawn)).select(
+            "band", "bucket", F.struct("node", "size", "component").alias("hub")
+        )
+        proposed = (
+            apart.join(hubs, ["band", "bucket"])
+            .where((F.col("component") != F.col("hub.component")) & alike_in_size)
+            .select(*pair)
+            .distinct()
+            .join(compared, ["a", "b"], "left_anti")
+            .checkpoint()
+        )
+        count = proposed.count()
+        if count:
+            needed = sets
+            if count <= FEW_PAIRS:
+                ends = proposed.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+                needed = sets.join(F.broadcast(ends), "node", "left_semi")
+            known = components.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+            components = connected_components(known.union(confirmed(proposed, needed)))
+            compared = compared.union(proposed)
+        members = apart.where(F.col("met") > drawn).drop("component")
+        drawn_before, drawn = drawn, drawn * HUB_GROWTH
     tied = nodes.join(components, "node", "left").select(
         "content", "first_id", F.coalesce("component", "node").alias("component")
     )

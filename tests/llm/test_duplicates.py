@@ -34,9 +34,21 @@ def shingles(text, size):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_groups_are_those_of_all_pairs(spark, size, percent):
-    texts = made_up_texts()
+def edited_copies(count, words, edits):
+    """Copies of a text that is not among them, most of them less alike than the threshold."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(words)]
+    copies = []
+    for copy in range(count):
+        places = set(rng.sample(range(words), edits))
+        copies.append(" ".join(f"x{copy}y{i}" if i in places else word for i, word in enumerate(base)))
+    return copies
+
+
+@pytest.mark.parametrize(
+    ("texts", "size", "percent"), [(made_up_texts(), 3, 85), (made_up_texts(), 5, 80), (edited_copies(400, 300, 5), 3, 85)]
+)
+def test_groups_are_those_of_all_pairs(spark, texts, size, percent):
     sets, group = [shingles(t, size) for t in texts], list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
