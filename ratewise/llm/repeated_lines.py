@@ -1,10 +1,12 @@
 """Removal of passages that repeat across a corpus.
 
-Lines are cut into units at the starts of their longer sentences, since a
-repeated passage may stand within a longer line.  Units are normalised and
-known by a digest.  Digests are grouped over all documents, the earliest
-occurrence of each stays, and longer runs of others are cut out of their
-texts; where they stood is kept with the document.
+Lines are cut into sentences, since a repeated passage may stand within a
+longer line.  At every sentence starts a stretch: that sentence and, if it is
+short, as many of those after it as make up a few words, over line ends and
+blank lines.  Stretches are normalised and known by a digest.  Digests are
+grouped over all documents, the earliest occurrence of each stays, and longer
+runs of others are cut out of their texts; where they stood is kept with the
+document.
 """
 
 from __future__ import annotations
@@ -19,55 +21,60 @@ from pyspark.sql import functions as F
 
 # Shorter passages repeat by chance or for good reason: headings, greetings, list items.
 MIN_WORDS = 20
-# Sentences of fewer words don't start a unit, but belong to the one before them.
-SENTENCE_WORDS = 8
+# Fewer words say little about where they come from, so they are compared with those after them.
+STRETCH_WORDS = 8
 
 _SENTENCE_ENDS = re.compile(r"[.!?]\s+").finditer
 
 
-def _units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
-    """Start, length, words and digest of every unit; the last of a line has its line feed.
-
-    Lines of fewer than ``SENTENCE_WORDS`` words have none.
-    """
+def _sentences(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """Start, end and words of every sentence; the last of a line has its line feed."""
     start = 0
     for line in text.split("\n"):
-        end = min(start + len(line) + 1, len(text))
-        if len(line) >= 2 * SENTENCE_WORDS - 1:
-            units: list[tuple[int, list[str]]] = []
-            at = 0
-            for stop in [*(m.end() for m in _SENTENCE_ENDS(line)), len(line)]:
-                words = line[at:stop].lower().split()
-                if not units or len(words) >= SENTENCE_WORDS:
-                    units.append((start + at, words))
-                else:
-                    units[-1][1].extend(words)
-                at = stop
-            if len(units) > 1 or len(units[0][1]) >= SENTENCE_WORDS:
-                stops = [*(unit[0] for unit in units[1:]), end]
-                for (first, words), stop in zip(units, stops):
-                    digest = hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
-                    yield first, stop - first, len(words), digest
+        found = []
+        at = 0
+        for stop in [*(m.end() for m in _SENTENCE_ENDS(line)), len(line)]:
+            words = line[at:stop].lower().split()
+            if words:
+                found.append((start + at, words))
+            at = stop
+        stops = [*(first for first, _ in found[1:]), min(start + len(line) + 1, len(text))]
+        for (first, words), stop in zip(found, stops):
+            yield first, stop, words
         start += len(line) + 1
 
 
-def _long_runs(text: str, units, min_words: int) -> list[dict[str, int]]:
-    """Spans of adjoining units with at least ``min_words`` words together.
+def _stretches(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """Start, length and digest of the stretch at every sentence that has enough words after it."""
+    sentences = list(_sentences(text))
+    for at, (start, end, words) in enumerate(sentences):
+        after = at + 1
+        while len(words) < STRETCH_WORDS and after < len(sentences):
+            _, end, more = sentences[after]
+            words = words + more
+            after += 1
+        if len(words) >= STRETCH_WORDS:
+            digest = hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            yield start, end - start, digest
+
+
+def _long_runs(text: str, stretches, min_words: int) -> list[dict[str, int]]:
+    """Spans of stretches with only white space between them and at least ``min_words`` words together.
 
     A span that starts within a line leaves the line feed at its end.
     """
     runs: list[list[int]] = []
-    for unit in units:
-        if runs and sum(runs[-1][:2]) == unit["start"]:
-            runs[-1][1] += unit["length"]
-            runs[-1][2] += unit["words"]
+    for stretch in stretches:
+        start, end = stretch["start"], stretch["start"] + stretch["length"]
+        if runs and not text[runs[-1][1] : start].strip():
+            runs[-1][1] = max(runs[-1][1], end)
         else:
-            runs.append([unit["start"], unit["length"], unit["words"]])
+            runs.append([start, end])
     spans = []
-    for start, length, words in runs:
-        if words >= min_words:
-            within = start > 0 and text[start - 1] != "\n" and text[start + length - 1] == "\n"
-            spans.append({"start": start, "length": length - within})
+    for start, end in runs:
+        if len(text[start:end].split()) >= min_words:
+            within = start > 0 and text[start - 1] != "\n" and text[end - 1] == "\n"
+            spans.append({"start": start, "length": end - start - within})
     return spans
 
 
@@ -76,9 +83,10 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """The documents with repeated passages removed but for their earliest occurrence.
 
-    A passage is a run of units of ``min_words`` words or more, each of which
-    occurs earlier.  Units are equal if their words are, case and white space
-    aside.  They are ranked by document id, then by place in the text.  All
+    A passage is a run of stretches of ``min_words`` words or more together,
+    each of which occurs earlier.  Stretches are equal if their words are, case
+    and white space aside.  A last short sentence stays where what follows it
+    differs and the sentence before it is long.  Stretches are ranked by document id, then by place in the text.  All
     columns stay, with the new text in ``text_col``, and a column ``removed``
     is added (replacing one of that name): the spans cut out, ``start`` and
     ``length`` in characters of the original text, in order; empty for an
@@ -93,32 +101,32 @@ def remove_repeated_lines(
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [
-                (doc_id, key, *unit)
+                (doc_id, key, *stretch)
                 for doc_id, key, text in zip(batch["id"], batch["key"], batch["text"])
-                for unit in _units(text)
+                for stretch in _stretches(text)
             ]
-            yield pd.DataFrame(found, columns=["id", "key", "start", "length", "words", "digest"])
+            yield pd.DataFrame(found, columns=["id", "key", "start", "length", "digest"])
 
-    units = rows.mapInPandas(find, f"id {kind}, key long, start long, length long, words long, digest binary").checkpoint()
+    stretches = rows.mapInPandas(find, f"id {kind}, key long, start long, length long, digest binary").checkpoint()
     place = F.struct("id", "key", "start")
     repeated = (
-        units.groupBy("digest")
+        stretches.groupBy("digest")
         .agg(F.min(place).alias("first"), F.count("*").alias("times"))
         .where("times > 1")
         .select("digest", "first")
     )
     later = (
-        units.join(repeated, "digest")
+        stretches.join(repeated, "digest")
         .where(~F.col("first").eqNullSafe(place))
         .groupBy("id", "key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "length", "words"))).alias("units"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("stretches"))
     )
 
     @F.pandas_udf("text string, removed array<struct<start:long,length:long>>")
     def without(texts: pd.Series, later: pd.Series) -> pd.DataFrame:
         results = []
-        for text, units in zip(texts, later):
-            spans = [] if text is None or units is None else _long_runs(text, units, min_words)
+        for text, repeats in zip(texts, later):
+            spans = [] if text is None or repeats is None else _long_runs(text, repeats, min_words)
             if spans:
                 kept, end = [], 0
                 for span in spans:
@@ -131,7 +139,7 @@ def remove_repeated_lines(
     own_id, text = documents[id_col], documents[text_col]
     joined = documents.join(later, (F.xxhash64(own_id, text) == later["key"]) & own_id.eqNullSafe(later["id"]), "left")
     others = [c for c in documents.columns if c != "removed"]
-    cut = joined.select(*[documents[c] for c in others if c != text_col], without(text, later["units"]).alias("removed"))
+    cut = joined.select(*[documents[c] for c in others if c != text_col], without(text, later["stretches"]).alias("removed"))
     return cut.select(
         *[F.col("removed")["text"].alias(c) if c == text_col else cut[c] for c in others],
         F.col("removed")["removed"].alias("removed"),

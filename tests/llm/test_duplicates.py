@@ -115,6 +115,18 @@ def test_a_passage_within_longer_lines_goes_but_not_a_short_one(spark):
     }
 
 
+def test_passages_of_short_lines_and_with_blank_lines_go(spark):
+    words = [f"p{i}" for i in range(60)]
+    lines = lambda n: [" ".join(words[i : i + n]) for i in range(0, 60, n)]
+    menu = ["home", "about us", "news", "all our shops", "help", "write to us", "jobs", "terms of use", "press", "your basket", "log in"]
+    short, spaced = "\n".join(lines(6)), "\n\n".join(lines(15)).upper()
+    texts = {1: f"one\n{short}\nend", 2: f"two\n{short}\nlast", 3: f"q\n{spaced}\nr", 4: f"s\n{spaced}\nt"}
+    texts |= {5 + i: f"{item}\n{i}" for i, item in enumerate(menu)} | {20: "\n".join(menu)}
+    rows = [(i, t, "x", 1, "y") for i, t in texts.items()]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {**texts, 2: "two\nlast", 4: "s\nt"}
+
+
 def test_all_fingerprints_within_the_radius_are_found(spark):
     rng = np.random.default_rng(6)
     base = rng.integers(-(2**63), 2**63 - 1, (20, 2))
