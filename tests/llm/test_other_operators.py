@@ -50,6 +50,27 @@ def test_a_partial_search_still_finds_nine_in_ten():
     assert np.mean(recall) >= 0.9
 
 
+def test_licences_by_id_short_name_and_text(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2",
+        "GPLv3": "gpl-3",
+        "GPLv2": "gpl-2",
+        "the GNU GPL": "gpl",
+        "AGPL": "agpl",
+        "MPL 2.0": "mpl-2",
+        "MIT licensed": "mit",
+        "Permission is hereby granted, free of charge, to any person": "mit",
+        "Redistribution and use in source and binary forms, with or without": "bsd",
+        "GNU General Public License as published by the Free Software Foundation, either version 3": "gpl-3",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "a simple example": "",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licence_report(scan_licences(table)).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 
