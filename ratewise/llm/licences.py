@@ -188,7 +188,7 @@ PHRASES = (
 )
 
 # Some word with one of these lies in every text that a rule or phrase can match.
-_HINTS = ("licen", "gpl", "apache", "bsd", "unlicense", "wtfpl", "cc0", "creative commons", "reserved", "creativecommons") + (
+_HINTS = ("licen", "gpl", "apache", "bsd", "unlicense", "wtfpl", "cc0", "creative", "reserved") + (
     "hereby", "substantial", "mentioning", "endorse", "redistribution", "misrepresented", "unencumbered", "waived"
 )
 _CC = r"(?<![0-9a-z])cc[\x00-\x2F\x3A-\x60\x7B-\x7F]+by(?![0-9a-z])"

@@ -64,6 +64,8 @@ def test_licences_by_id_short_name_and_text(spark):
         "Redistribution and use in source and binary forms, with or without": "bsd",
         "GNU General Public License as published by the Free Software Foundation, either version 3": "gpl-3",
         "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "Creative\nCommons Attribution 4.0": "cc-by",
+        "Creative-Commons Attribution": "cc-by",
         "a simple example": "",
     }
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
