@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.byte_bpe import encoding_digests
 from ratewise.llm.licences import licence_report, scan_licences
+from ratewise.llm.middles import fill_in_middle, middle_digests
 from ratewise.llm.near_duplicates import near_duplicate_groups
 from ratewise.llm.neighbours import nearest_neighbours
 from ratewise.llm.packing import cut_into_windows, pack
+from ratewise.llm.personal_data import find_personal_data, personal_data_report
 from ratewise.llm.repeated_lines import remove_repeated_lines
 from ratewise.llm.token_counts import count_tokens
 from ratewise.llm.toxicity import fit_toxicity, score_toxicity
@@ -73,3 +75,13 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share 85 in 100 of their three-word runs."""
     return near_duplicate_groups(read_table(spark, base_dir, "documents"), shingle_words=3, percent=85)
+
+
+def documents_with_middle_last(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, as digests of it and of the text read back from it."""
+    return middle_digests(fill_in_middle(read_table(spark, base_dir, "documents")))
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and where it stands."""
+    return personal_data_report(find_personal_data(read_table(spark, base_dir, "documents")))
