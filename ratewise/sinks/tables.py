@@ -4,19 +4,22 @@ A table lives in a folder; each replace writes a new ``version=N`` subfolder
 and readers take the highest version whose write committed (Spark's job
 commit leaves a ``_SUCCESS`` marker).  A replace is therefore all or
 nothing to readers: a stopped run leaves at most an uncommitted folder that
-no reader picks, and a rerun simply commits a newer version.  Nothing is
-deleted; older versions stay until an operator prunes them.
+no reader picks, and a rerun simply commits a newer version.  A replace deletes
+nothing; older versions stay until an operator prunes them.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratewise.session import remove_dir
+
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
@@ -120,7 +123,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _published(spark: SparkSession, path: str) -> tuple[int, list[str]]:
-    """Number of the last published list of partition folders, and that list."""
+    """Number of the last published list of folders, and that list."""
     fs, lists, jvm = _fs(spark, f"{path.rstrip('/')}/_published")
     numbers = [int(s.getPath().getName()) for s in fs.listStatus(lists) if s.getPath().getName().isdigit()] if fs.exists(lists) else []
     if not numbers:
@@ -143,43 +146,65 @@ def _publish(spark: SparkSession, path: str, number: int, folders: list[str]) ->
         raise RuntimeError(f"could not publish {final.toString()}")
 
 
-def upsert_partitions(batch: DataFrame, path: str, partition_col: str, merge) -> None:
-    """Merge ``batch`` into the partitioned table at ``path``, rewriting only touched partitions.
+class ChangingTable:
+    """A stored table that takes small changes: a batch writes its own rows and nothing else.
 
-    ``merge(existing, batch)`` gets the stored rows of the partitions the
-    batch touches (``None`` before the first write) and returns their new
-    contents.  The touched partitions are selected with a semi-join, which
-    dynamic partition pruning turns into a partition filter on the scan;
-    once a table has rows, a batch may not hold a NULL partition.
+    Each batch becomes a new ``version=N`` folder, and counts once the list of
+    current folders is published, in one step.  ``newest`` reduces all stored
+    rows, which carry their ``version``, to the current ones; where it goes by
+    positions that come with the rows, batches may arrive in any order and a
+    replayed one changes nothing.
 
-    New contents go to a new ``version=N`` folder and count only once the
-    list of current partition folders is published, in one step.  A run that
-    stops earlier changes nothing for readers or for its replay, and with an
-    order-insensitive merge a replayed batch leaves the same rows.  One
-    writer at a time; replaced partitions stay on disk until pruned.
+    After ``merge_after`` batches the current rows are written anew as one
+    folder, ordered by ``cluster`` so that filters on it skip files.  Folders
+    merged before are removed at the next merge, when readers are done with
+    them, if this object wrote them.  One writer at a time.
     """
-    spark = batch.sparkSession
-    number, folders = _published(spark, path)
-    existing = None
-    if folders:
-        stored = read_partitioned(spark, path, batch.schema)
-        existing = stored.join(batch.select(partition_col).distinct(), partition_col, "left_semi")
-    versions = _versions(spark, path)
-    version = f"version={versions[-1][0] + 1 if versions else 0}"
-    target = f"{path.rstrip('/')}/{version}"
-    merge(existing, batch).hint("rebalance", F.col(partition_col)).write.partitionBy(partition_col).parquet(target)
-    fs, written, _ = _fs(spark, target)
-    names = [s.getPath().getName() for s in fs.listStatus(written) if s.isDirectory()]
-    current = {folder.split("/", 1)[1]: folder for folder in folders} | {name: f"{version}/{name}" for name in names}
-    _publish(spark, path, number + 1, sorted(current.values()))
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The published rows of a table written by ``upsert_partitions``, with its own schema (no type inference)."""
-    number, folders = _published(spark, path)
-    if number < 0:
-        raise FileNotFoundError(f"no published table at {path}")
-    if not folders:
-        return spark.createDataFrame([], schema)
-    root = path.rstrip("/")
-    return spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{f}" for f in folders]).drop("version")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        newest: Callable[[DataFrame], DataFrame],
+        cluster: str,
+        merge_after: int = 20,
+    ):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._newest, self._cluster, self._merge_after = newest, cluster, merge_after
+        self._written: set[str] = set()
+        self._merged: list[str] = []
+
+    def apply(self, changes: DataFrame) -> None:
+        """Add the rows of ``changes``, which have the table's columns."""
+        number, folders = _published(self.spark, self.path)
+        folders = [*folders, self._write(changes)]
+        _publish(self.spark, self.path, number + 1, folders)
+        if len(folders) > self._merge_after:
+            rows = self.read().repartitionByRange(F.col(self._cluster)).sortWithinPartitions(self._cluster)
+            _publish(self.spark, self.path, number + 2, [self._write(rows)])
+            self._remove(self._merged)
+            self._merged = folders
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        number, folders = _published(self.spark, self.path)
+        if number < 0:
+            raise FileNotFoundError(f"no published table at {self.path}")
+        stored = self.spark.read.schema(f"{self.schema}, version int").option("basePath", self.path)
+        return self._newest(stored.parquet(*[f"{self.path}/{folder}" for folder in folders])).select(*self._columns())
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _write(self, rows: DataFrame) -> str:
+        versions = _versions(self.spark, self.path)
+        folder = f"version={versions[-1][0] + 1 if versions else 0}"
+        rows.select(*self._columns()).write.parquet(f"{self.path}/{folder}")
+        self._written.add(folder)
+        return folder
+
+    def _remove(self, folders: list[str]) -> None:
+        for folder in self._written.intersection(folders):
+            remove_dir(self.spark, f"{self.path}/{folder}")
+            self._written.discard(folder)

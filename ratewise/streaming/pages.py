@@ -7,28 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewise.operators.overlay import last_wins
-from ratewise.sinks.tables import read_partitioned, upsert_partitions
-from ratewise.sources.pages import PAGE_KEY, first_entry_observations, latest_pages
+from ratewise.sinks.tables import ChangingTable
+from ratewise.sources.pages import first_entry_observations, latest_pages, page_observations
 from ratewise.streaming.runner import page_stream, start
 
 
-# Stored schemas of the partitioned page tables (read without type inference).
-PAGE_TABLE_SCHEMA = (
-    "idVariable bigint, page_offset bigint, fetched_at timestamp, page_id bigint, item bigint, "
-    "fecha string, valor double, bucket int"
-)
-REVISION_TABLE_SCHEMA = (
-    "idVariable bigint, fecha string, valor double, _fetched_at timestamp, _page_id bigint, _item bigint, bucket int"
-)
+def page_table(spark: SparkSession, path: str) -> ChangingTable:
+    """Fetched pages with their observations, NULL where a page could not be read; the latest fetch of a page counts."""
+    schema = "idVariable bigint, page_offset bigint, page_id bigint, fetched_at timestamp, results array<struct<detalle: array<struct<fecha: string, valor: double>>>>"
+    return ChangingTable(spark, path, schema, latest_pages, cluster="idVariable")
 
-# Partitions of a page table: each holds the series whose id hashes to it.
-SERIES_BUCKETS = 64
-# ``item`` of a stored page that could not be read.
-UNREADABLE = -1
 
+def revision_table(spark: SparkSession, path: str) -> ChangingTable:
+    """One value per series and date; the last one delivered counts."""
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("idVariable"), F.lit(SERIES_BUCKETS)).cast("int").alias("bucket")
+    def newest(rows: DataFrame) -> DataFrame:
+        order = ["_fetched_at", "_page_id", "_item"]
+        return last_wins(rows, ["idVariable", "fecha"], order, ["valor", *order])
+
+    schema = "idVariable bigint, fecha string, valor double, _fetched_at timestamp, _page_id bigint, _item bigint"
+    return ChangingTable(spark, path, schema, newest, cluster="idVariable")
 
 
 def page_ingest_stream(
@@ -43,52 +41,25 @@ def page_ingest_stream(
 
     A page fetched again (later ``fetched_at``, ties larger ``page_id``)
     replaces all rows of its ``(idVariable, page_offset)``, whichever order
-    the fetches land in.  The table is partitioned by hashed series id; a
-    batch rewrites only the partitions it touches.  An empty page keeps one
-    row with a NULL ``item`` so that it still supersedes older fetches.  So
-    does a page without ``results``; reading the table fails while such a
-    fetch is the latest of its page.
+    the fetches land in.  So does a page without ``results``; reading the
+    table fails while such a fetch is the latest of its page.
     """
-
-    def merge(existing, incoming):
-        stacked = incoming if existing is None else existing.unionByName(incoming)
-        winners = stacked.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "page_id")).alias("_w"))
-        kept = stacked.join(winners, list(PAGE_KEY)).where(
-            (F.col("fetched_at") == F.col("_w.fetched_at")) & (F.col("page_id") == F.col("_w.page_id"))
-        )
-        return kept.drop("_w")
+    table = page_table(spark, table_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_pages(batch)
-        unreadable = F.col("results").isNull() | (F.size("results") == 0)
-        incoming = newest.select(
-            *PAGE_KEY,
-            "fetched_at",
-            "page_id",
-            unreadable.alias("_unreadable"),
-            F.posexplode_outer(first_entry_observations(strict=False)).alias("item", "_o"),
-        ).select(
-            *PAGE_KEY,
-            "fetched_at",
-            "page_id",
-            F.when(F.col("_unreadable"), UNREADABLE).otherwise(F.col("item")).cast("long").alias("item"),
-            F.col("_o.fecha").alias("fecha"),
-            F.col("_o.valor").alias("valor"),
-            _bucket(),
-        )
-        upsert_partitions(incoming, table_path, "bucket", merge)
+        # Only the first entry belongs to the requested series.
+        first = F.transform(F.slice("results", 1, 1), lambda r: F.struct(r["detalle"].alias("detalle")))
+        table.apply(latest_pages(batch).withColumn("results", first))
 
     return start(page_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now=available_now)
 
 
 def stored_observations(spark: SparkSession, table_path: str) -> DataFrame:
-    """The observation rows of a stored page table (empty pages leave no row).
+    """The observations of a stored page table.
 
     Fails if the latest fetch of a page could not be read.
     """
-    table = read_partitioned(spark, table_path, PAGE_TABLE_SCHEMA)
-    bad = F.raise_error(F.lit("page without results")).cast("boolean")
-    return table.where(F.when(F.col("item") == UNREADABLE, bad).otherwise(F.col("item").isNotNull())).select(*PAGE_KEY, "item", "fecha", "valor")
+    return page_observations(page_table(spark, table_path).read())
 
 
 def revision_merge_stream(
@@ -105,13 +76,9 @@ def revision_merge_stream(
     element order: a key's value comes from the last page holding it.  The
     merge keeps that position with each row, so pages may land in any order
     and a replayed page changes nothing.  NULL values replace values; a NULL
-    date is one key per series.  The table is partitioned by hashed series id.
+    date is one key per series.
     """
-    cols = ["valor", "_fetched_at", "_page_id", "_item", "bucket"]
-
-    def merge(existing, obs):
-        stacked = obs if existing is None else existing.unionByName(obs)
-        return last_wins(stacked, ["idVariable", "fecha"], ["_fetched_at", "_page_id", "_item"], cols)
+    table = revision_table(spark, table_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         obs = batch.select(
@@ -123,12 +90,11 @@ def revision_merge_stream(
             F.col("fetched_at").alias("_fetched_at"),
             F.col("page_id").alias("_page_id"),
             F.col("_item").cast("long").alias("_item"),
-            _bucket(),
         )
-        upsert_partitions(obs, table_path, "bucket", merge)
+        table.apply(obs)
 
     return start(page_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now=available_now)
 
 
 def read_revised(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_partitioned(spark, table_path, REVISION_TABLE_SCHEMA).select("idVariable", "fecha", "valor")
+    return revision_table(spark, table_path).read().select("idVariable", "fecha", "valor")

@@ -9,34 +9,65 @@ from pyspark.sql.streaming import StreamingQuery
 from ratewise.operators.overlay import last_wins
 from ratewise.operators.ticks import daily_bars, readable, with_instant
 from ratewise.plans.ingest import RAW_QUOTE_COLUMNS
+from ratewise.plans.marts import VARIATION, quote_variation
+from ratewise.plans.staging import stage_quotes
 from ratewise.sinks.tables import (
+    ChangingTable,
     read_all_versions,
     read_current,
     read_latest_before,
-    read_partitioned,
     table_exists,
-    upsert_partitions,
     write_version,
 )
 from ratewise.streaming.runner import start, tick_stream
 
 
-# Stored schemas of the partitioned tables (read without type inference).
-OVERLAY_SCHEMA = "casa string, fecha date, tick_id bigint, compra double, venta double, mes string"
-BARS_SCHEMA = "casa string, fecha date, open double, high double, low double, close double, ticks bigint, mes string"
-RAW_QUOTES_SCHEMA = "casa string, compra double, venta double, fecha string, _layer int, _pos bigint, mes string"
+# Up to this many quote types are looked up by name, which lets scans skip files.
+NAMED_TYPES_MAX = 1000
+
+
+def _keyed_table(spark: SparkSession, path: str, keys: str, order: str, values: str) -> ChangingTable:
+    """One row per key, the one with the greatest ``order`` (all three as column definitions)."""
+    names = [[c.split()[0] for c in part.split(", ")] for part in (keys, order, values)]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return last_wins(rows, names[0], names[1], [*names[2], *names[1]])
+
+    stored = ", ".join(part for part in (keys, order, values) if part != "version int")
+    return ChangingTable(spark, path, stored, newest, cluster=names[0][0])
+
+
+def overlay_table(spark: SparkSession, path: str) -> ChangingTable:
+    return _keyed_table(spark, path, "casa string, fecha date", "tick_id bigint", "compra double, venta double")
+
+
+def bars_table(spark: SparkSession, path: str) -> ChangingTable:
+    values = "open double, high double, low double, close double, ticks bigint"
+    return _keyed_table(spark, path, "casa string, fecha date", "version int", values)
+
+
+def raw_quotes_table(spark: SparkSession, path: str) -> ChangingTable:
+    return _keyed_table(spark, path, "casa string, fecha string", "_layer int, _pos bigint", "compra double, venta double")
+
+
+def variation_table(spark: SparkSession, path: str) -> ChangingTable:
+    return _keyed_table(spark, path, "tipo_dolar string, fecha date", "version int", f"precio_venta double, {VARIATION} double")
 
 
 def read_overlay(spark: SparkSession, path: str) -> DataFrame:
-    return read_partitioned(spark, path, OVERLAY_SCHEMA).drop("mes")
+    return overlay_table(spark, path).read()
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    return read_partitioned(spark, path, BARS_SCHEMA).drop("mes")
+    return bars_table(spark, path).read()
 
 
 def read_raw_quotes(spark: SparkSession, path: str) -> DataFrame:
-    return read_partitioned(spark, path, RAW_QUOTES_SCHEMA).select(*RAW_QUOTE_COLUMNS)
+    return raw_quotes_table(spark, path).read().select(*RAW_QUOTE_COLUMNS)
+
+
+def read_variation_mart(spark: SparkSession, path: str) -> DataFrame:
+    return variation_table(spark, path).read().select("fecha", "tipo_dolar", "precio_venta", VARIATION)
 
 
 def _merge(previous: DataFrame | None, batch: DataFrame, keys, order, columns) -> DataFrame:
@@ -44,8 +75,16 @@ def _merge(previous: DataFrame | None, batch: DataFrame, keys, order, columns) -
     return last_wins(stacked, keys, order, columns)
 
 
-def _month(date_col) -> F.Column:
-    return F.date_format(date_col, "yyyy-MM")
+def _snapshots(dated_ticks: DataFrame) -> DataFrame:
+    """Ticks with a readable instant as records of the raw quote table."""
+    return dated_ticks.where(F.col("instant").isNotNull()).select(
+        "casa",
+        "compra",
+        "venta",
+        F.date_format("fecha", "yyyy-MM-dd").alias("fecha"),
+        F.lit(1).alias("_layer"),
+        F.col("tick_id").alias("_pos"),
+    )
 
 
 def overlay_stream(
@@ -60,19 +99,13 @@ def overlay_stream(
     """Keep the latest snapshot (largest ``tick_id``) of each quote type and business day.
 
     Readable ticks update their own day however late they arrive;
-    unreadable ones are set aside per batch.  The table is partitioned by
-    month of the business date and a batch rewrites only the months it
-    touches.  Table columns: ``casa, fecha, tick_id, compra, venta, mes``.
+    unreadable ones are set aside per batch.
     """
-    keys, cols = ["casa", "fecha"], ["tick_id", "compra", "venta", "mes"]
-
-    def merge(existing, batch):
-        return _merge(existing, batch, keys, ["tick_id"], cols)
+    table = overlay_table(spark, table_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = with_instant(batch)
-        good = readable(dated).select("casa", "fecha", "tick_id", "compra", "venta", _month("fecha").alias("mes"))
-        upsert_partitions(good, table_path, "mes", merge)
+        table.apply(last_wins(readable(dated), ["casa", "fecha"], ["tick_id"], ["tick_id", "compra", "venta"]))
         unusable = dated.where(F.col("casa").isNull() | F.col("instant").isNull())
         write_version(unusable, set_aside_path, batch_id)
 
@@ -114,18 +147,13 @@ def daily_bars_stream(
 
     The bars are a streaming aggregation: the state store holds each day's
     running bar and every micro-batch emits the bars it changed, late ticks
-    included.  Those rows replace their keys in the stored table, which is
-    partitioned by month; a batch rewrites only the months it touches.
+    included.  Those rows replace their keys in the stored table.
     """
+    table = bars_table(spark, table_path)
     bars = daily_bars(readable(with_instant(tick_stream(spark, landing_dir, max_files_per_trigger))))
 
-    def merge(existing, changed):
-        if existing is None:
-            return changed
-        return existing.join(changed.select("casa", "fecha"), ["casa", "fecha"], "left_anti").unionByName(changed)
-
     def handle(changed: DataFrame, batch_id: int) -> None:
-        upsert_partitions(changed.withColumn("mes", _month("fecha")), table_path, "mes", merge)
+        table.apply(changed)
 
     return start(bars, handle, checkpoint_dir, output_mode="update", available_now=available_now)
 
@@ -181,34 +209,72 @@ def upsert_snapshots_stream(
 ) -> StreamingQuery:
     """Upsert each batch of intraday snapshots into the stored raw quote table.
 
-    The table is seeded with the history (``seed_quote_table``) and
-    partitioned by month of ``fecha``; a batch rewrites only the months it
-    touches.  A snapshot's key is ``(casa, business date text)``; the whole
-    record with the largest ``tick_id`` wins over any history record.  Ticks
-    with an unreadable instant are set aside.
+    The table is seeded with the history (``seed_quote_table``).  A
+    snapshot's key is ``(casa, business date text)``; the whole record with the
+    largest ``tick_id`` wins over any history record.  Ticks with an unreadable
+    instant are set aside.
     """
-    keys, order, cols = ["casa", "fecha"], ["_layer", "_pos"], ["compra", "venta", "_layer", "_pos", "mes"]
+    table = raw_quotes_table(spark, table_path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        dated = with_instant(batch)
+        table.apply(_snapshots(dated))
+        write_version(dated.where(F.col("instant").isNull()), set_aside_path, batch_id)
+
+    return start(tick_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now=available_now)
 
-    def merge(existing, batch):
-        return _merge(existing, batch, keys, order, cols)
+
+def variation_mart_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    quotes_path: str,
+    mart_path: str,
+    set_aside_path: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the quote variation mart current while intraday snapshots arrive.
+
+    Each batch is merged into the raw quote table as in
+    ``upsert_snapshots_stream``; then the series of the quote types it holds,
+    and no others, are read back and their variation is computed anew, since
+    a snapshot may change streaks on later days however old its own day is.
+    A batch that was stopped between the two tables is replayed whole, which
+    leaves both as if it had run once.  Seed the tables with
+    ``seed_quote_table`` and ``seed_variation_mart``.
+    """
+    quotes, mart = raw_quotes_table(spark, quotes_path), variation_table(spark, mart_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = with_instant(batch)
-        snaps = dated.where(F.col("instant").isNotNull()).select(
-            "casa",
-            "compra",
-            "venta",
-            F.date_format("fecha", "yyyy-MM-dd").alias("fecha"),
-            F.lit(1).alias("_layer"),
-            F.col("tick_id").alias("_pos"),
-            _month("fecha").alias("mes"),
-        )
-        upsert_partitions(snaps, table_path, "mes", merge)
+        snapshots = _snapshots(dated)
+        quotes.apply(snapshots)
+        touched = snapshots.where(F.col("casa").isNotNull()).select("casa").distinct()
+        mart.apply(_variation(_of_types(quotes.read(), touched)))
         write_version(dated.where(F.col("instant").isNull()), set_aside_path, batch_id)
 
     return start(tick_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now=available_now)
 
 
+def _of_types(quotes: DataFrame, types: DataFrame) -> DataFrame:
+    names = [row["casa"] for row in types.limit(NAMED_TYPES_MAX + 1).collect()]
+    if len(names) <= NAMED_TYPES_MAX:
+        return quotes.where(F.col("casa").isin(names))
+    return quotes.join(types, "casa", "left_semi")
+
+
+def _variation(quotes: DataFrame) -> DataFrame:
+    return quote_variation(stage_quotes(quotes, position=None))
+
+
+def seed_variation_mart(spark: SparkSession, quotes_path: str, mart_path: str) -> None:
+    """Fill the variation mart from the whole raw quote table.  Refused if the mart exists."""
+    if table_exists(spark, mart_path):
+        raise FileExistsError(mart_path)
+    variation_table(spark, mart_path).apply(_variation(raw_quotes_table(spark, quotes_path).read()))
+
+
 def seed_quote_table(history: DataFrame, table_path: str) -> None:
     """Seed the raw quote table with the history: one record per key, the largest ``seq`` winning.
 
@@ -221,8 +287,8 @@ def seed_quote_table(history: DataFrame, table_path: str) -> None:
         ["casa", "fecha"],
         ["_layer", "_pos"],
         ["compra", "venta", "_layer", "_pos"],
-    ).withColumn("mes", F.substring("fecha", 1, 7))
-    upsert_partitions(seeded, table_path, "mes", lambda _, rows: rows)
+    )
+    raw_quotes_table(history.sparkSession, table_path).apply(seeded)
 
 
 def read_events(spark: SparkSession, events_path: str) -> DataFrame:
@@ -243,6 +309,9 @@ __all__ = [
     "read_events",
     "read_overlay",
     "read_raw_quotes",
+    "read_variation_mart",
     "seed_quote_table",
+    "seed_variation_mart",
     "upsert_snapshots_stream",
+    "variation_mart_stream",
 ]
