@@ -68,10 +68,11 @@ def calendar_compound(
     """Compound over the ``months`` calendar months ending at each row's month.
 
     Expects at most one row per series and month.  Missing months shrink the
-    frame (``months_used``) instead of reaching further back.
+    frame (``months_used``) instead of reaching further back.  Every month
+    gives a row, whatever its rate.
     """
     frame = _window(keys, [month_number(date)]).rangeBetween(-(months - 1), Window.currentRow)
-    product = F.product(growth_factor(checked_rate(rate))).over(frame)
+    product = F.product(growth_factor(F.col(rate))).over(frame)
     return df.withColumn("months_used", F.count(F.lit(1)).over(frame)).withColumn(
         "compounded_12m_pct", round_half_away((product - F.lit(1.0)) * F.lit(100.0), digits)
     )
@@ -171,3 +172,21 @@ def cumulative_index_by_day(
     scale = totals.select(*[F.col(c).alias(f"_of_{c}") for c in part], F.coalesce(F.product("_total").over(before), F.lit(1.0)).alias("_scale"))
     same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in part))
     return local.join(scale, same).select(*df.columns, (F.lit(base) * F.col("_scale") * F.col("_local")).alias(output))
+
+
+def later_growth(months: DataFrame, rate: str, month: str, output: str = "growth") -> DataFrame:
+    """For every calendar month (see ``month_number``) since the first one given, the growth of all later months.
+
+    Takes one rate per month and returns ``month, growth``, a row per calendar
+    month up to the last one given.  A missing month adds no growth.
+    """
+    newest_first = Window.orderBy(F.desc(month))
+    factor = growth_factor(checked_rate(rate))
+    rows = months.select(
+        F.col(month),
+        factor.alias("_own"),
+        F.coalesce(F.product(factor).over(newest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)).alias("_later"),
+        F.coalesce(F.lead(month).over(newest_first) + 1, F.col(month)).alias("_since"),
+    )
+    filled = rows.select(F.col(month).alias("_given"), "_own", "_later", F.explode(F.sequence("_since", month)).alias(month))
+    return filled.select(month, F.when(F.col(month) == F.col("_given"), F.col("_later")).otherwise(F.col("_later") * F.col("_own")).alias(output))

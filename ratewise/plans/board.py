@@ -9,8 +9,8 @@ from ratewise.functions import pct_change
 from ratewise.operators.board import BoardSeries, board_as_of, indicator_board
 from ratewise.operators.overlay import last_wins
 from ratewise.plans import marts
-from ratewise.plans.quotes import QUOTE_STREAK_VARIATION_SQL, STAGE_QUOTES_SQL, staged_quotes
-from ratewise.plans.rates import INFLATION_ROLLING_12M_SQL, STAGE_MONTHLY_RATES_SQL, staged_rates
+from ratewise.plans.quotes import EXCHANGE_RATE_GAP_SQL, QUOTE_STREAK_VARIATION_SQL, STAGE_QUOTES_SQL, staged_quotes
+from ratewise.plans.rates import HEADLINE_INFLATION, INFLATION_ROLLING_12M_SQL, STAGE_MONTHLY_RATES_SQL, staged_rates
 from ratewise.plans.risk import HEADLINE_SERIES, RISK_INDEX_STREAK_VARIATION_SQL, STAGE_RISK_INDEX_SQL, staged_index
 from ratewise.plans.series import (
     RESOLVE_SERIES_SQL,
@@ -20,9 +20,6 @@ from ratewise.plans.series import (
     staged_observations,
 )
 
-HEADLINE_INFLATION = "ipc_nacional"
-
-
 def headline_series(
     risk_variation: DataFrame,
     inflation: DataFrame,
@@ -80,6 +77,47 @@ def board_as_of_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return board_as_of(board_series(spark, base_dir), days).select("as_of", "indicador", "fecha", "valor")
 
 
+def monthly_indicator_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The headline indicators side by side, one row per month, each as of its own latest day in that month.
+
+    A missing value on that day stays missing, and so does a month without
+    data: nothing is carried over.  Each feed is read once.
+    """
+    quotes, price = staged_quotes(spark, base_dir), F.struct("precio_venta")
+    daily = (
+        quotes.where(F.col("tipo_dolar").isin("oficial", "blue"))
+        .groupBy("fecha")
+        .agg(*[F.max(F.when(F.col("tipo_dolar") == tipo, price)).alias(tipo) for tipo in ("oficial", "blue")])
+        .withColumn("both", F.when(F.col("oficial").isNotNull() & F.col("blue").isNotNull(), True))
+        .withColumn("gap", pct_change(F.col("blue.precio_venta"), F.col("oficial.precio_venta")))
+    )
+    month = F.last_day("fecha").alias("mes")
+
+    def on_latest_day(value: str, present: str) -> F.Column:
+        return F.max_by(value, F.when(F.col(present).isNotNull(), F.col("fecha")))
+
+    by_month = [
+        daily.groupBy(month).agg(
+            on_latest_day("oficial.precio_venta", "oficial").alias("dolar_oficial"),
+            on_latest_day("blue.precio_venta", "blue").alias("dolar_blue"),
+            on_latest_day("gap", "both").alias("brecha_cambiaria_pct"),
+        )
+    ]
+    single = [
+        (staged_index(spark, base_dir).where(F.col("serie") == HEADLINE_SERIES), "riesgo_pais", "riesgo_pais", ["pos"]),
+        (staged_rates(spark, base_dir).where(F.col("serie") == HEADLINE_INFLATION), "inflacion_mensual_pct", "inflacion_mensual_pct", ["pos"]),
+        (reserves_observations(spark, base_dir), "valor", "reservas_millones_usd", ["page_offset", "item"]),
+    ]
+    for rows, value, name, ties in single:
+        by_month.append(rows.groupBy(month).agg(F.max_by(value, F.struct("fecha", *ties)).alias(name)))
+    names = ["dolar_oficial", "dolar_blue", "brecha_cambiaria_pct", *[name for _, _, name, _ in single]]
+    stacked = by_month[0]
+    for other in by_month[1:]:
+        stacked = stacked.unionByName(other, allowMissingColumns=True)
+    # At most one row of each feed in a month.
+    return stacked.groupBy(F.col("mes").alias("fecha")).agg(*[F.max(name).alias(name) for name in names])
+
+
 def series_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each series of each feed lags the newest date of its feed."""
     feeds = (
@@ -202,3 +240,22 @@ SELECT feed, series, last_fecha, rows,
        CAST(date_diff('day', last_fecha, max(last_fecha) OVER (PARTITION BY feed)) AS INTEGER) AS lag_days
 FROM g
 """
+
+MONTHLY_INDICATOR_PANEL_SQL = f"""
+WITH q AS ({STAGE_QUOTES_SQL}),
+v AS (
+  SELECT 'oficial' AS name, fecha, 0 AS t1, 0 AS t2, precio_venta AS valor FROM q WHERE tipo_dolar = 'oficial'
+  UNION ALL SELECT 'blue', fecha, 0, 0, precio_venta FROM q WHERE tipo_dolar = 'blue'
+  UNION ALL SELECT 'gap', fecha, 0, 0, brecha_cambiaria_pct FROM ({EXCHANGE_RATE_GAP_SQL})
+  UNION ALL SELECT 'risk', fecha, pos, 0, riesgo_pais FROM ({STAGE_RISK_INDEX_SQL}) WHERE serie = 'riesgo_pais'
+  UNION ALL SELECT 'rate', fecha, pos, 0, inflacion_mensual_pct FROM ({STAGE_MONTHLY_RATES_SQL}) WHERE serie = 'ipc_nacional'
+  UNION ALL SELECT 'reserves', o.fecha, o.page_offset, o.item, o.valor FROM ({STAGE_SERIES_OBSERVATIONS_SQL}) o
+    JOIN ({RESOLVE_SERIES_SQL}) r ON o.idVariable = r.idVariable AND r.target = 'raw_reservas_bcra' AND r.status = 'resolved'
+),
+l AS (SELECT *, last_day(fecha) AS mes FROM v
+      QUALIFY row_number() OVER (PARTITION BY name, last_day(fecha) ORDER BY fecha DESC, t1 DESC, t2 DESC) = 1)
+SELECT mes AS fecha, max(valor) FILTER (name = 'oficial') AS dolar_oficial, max(valor) FILTER (name = 'blue') AS dolar_blue,
+       max(valor) FILTER (name = 'gap') AS brecha_cambiaria_pct, CAST(max(valor) FILTER (name = 'risk') AS BIGINT) AS riesgo_pais,
+       max(valor) FILTER (name = 'rate') AS inflacion_mensual_pct, max(valor) FILTER (name = 'reserves') AS reservas_millones_usd
+FROM l GROUP BY mes
+"""

@@ -16,6 +16,7 @@ from ratewise.operators.ticks import quarantine_reason, with_instant
 from ratewise.plans.staging import flatten_pages, stage_risk_index
 from ratewise.session import store_dir
 from ratewise.sinks.tables import EmptyInputError, read_current, replace_table
+from ratewise.sources.json_records import read_live_quote_payloads, read_quote_history_payloads
 from ratewise.sources.tables import read_table
 
 RAW_QUOTE_COLUMNS = ("casa", "compra", "venta", "fecha")
@@ -82,20 +83,31 @@ def keep_report(report: DataFrame, table_path: str) -> None:
     replace_table(report, f"{table_path}_report", allow_empty=True)
 
 
+def _stored_quotes(history: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Replace the stored raw quote table, keep the counts in ``raw_quotes_report`` and read the table back."""
+    spark = history.sparkSession
+    root = store_dir(spark)
+    counts = ingest_quotes(history, ticks, f"{root}/raw_quotes", f"{root}/quarantined_ticks")
+    keep_report(spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} long" for name in counts)), f"{root}/raw_quotes")
+    return read_current(spark, f"{root}/raw_quotes")
+
+
 def quote_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily history plus intraday snapshots into one stored raw quote table (read back).
 
     Input, stored and quarantined row counts are kept in ``raw_quotes_report``.
     """
-    root = store_dir(spark)
-    counts = ingest_quotes(
-        read_table(spark, base_dir, "quote_history"),
-        read_table(spark, base_dir, "quote_ticks"),
-        f"{root}/raw_quotes",
-        f"{root}/quarantined_ticks",
-    )
-    keep_report(spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} long" for name in counts)), f"{root}/raw_quotes")
-    return read_current(spark, f"{root}/raw_quotes")
+    return _stored_quotes(read_table(spark, base_dir, "quote_history"), read_table(spark, base_dir, "quote_ticks"))
+
+
+def payload_quote_ingest(spark: SparkSession, history_path: str, live_path: str) -> DataFrame:
+    """``quote_ingest`` from the feeds as they arrive: JSON arrays whose order says which record is later.
+
+    A feed is one payload or several, later ones with later names.  A payload
+    that is no array of records fails the job and leaves the stored table as
+    it was.
+    """
+    return _stored_quotes(read_quote_history_payloads(spark, history_path), read_live_quote_payloads(spark, live_path))
 
 
 _SNAPSHOT_SQL = r"""

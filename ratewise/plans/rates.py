@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.operators.compounding import calendar_compound, cumulative_index_by_day
+from ratewise.operators.compounding import calendar_compound, checked_rate, cumulative_index_by_day, later_growth, month_number
 from ratewise.operators.models import ar1_forecast
 from ratewise.operators.overlay import last_wins
 from ratewise.plans import marts
+from ratewise.plans.quotes import STAGE_QUOTES_SQL, staged_quotes
 from ratewise.plans.staging import stage_monthly_rates as _stage_rates
 from ratewise.sources.tables import read_table
 
 
+HEADLINE_INFLATION = "ipc_nacional"
+
+
 def staged_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stage_rates(read_table(spark, base_dir, "monthly_rates"))
 
@@ -128,3 +132,34 @@ def rate_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     monthly = _one_per_month(staged_rates(spark, base_dir)).select("serie", "fecha", F.col("inflacion_mensual_pct").alias("r"))
     return ar1_forecast(monthly, key="serie", date="fecha", value="r")
+
+
+def real_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily sell price of every quote type in money of the latest month with an inflation rate.
+
+    A price grows by the rates of all months after its own.  NULL where the
+    quote is older than the first rate.
+    """
+    national = _one_per_month(staged_rates(spark, base_dir).where(F.col("serie") == HEADLINE_INFLATION))
+    rates = national.select(month_number("fecha").alias("_month"), "inflacion_mensual_pct")
+    # Looking at every rate here stops the job for one that no price can grow by.
+    latest = rates.agg(F.max("_month").alias("month"), F.min(checked_rate("inflacion_mensual_pct"))).first()["month"]
+    quotes = staged_quotes(spark, base_dir).select("tipo_dolar", "fecha", "precio_venta")
+    month = F.least(month_number("fecha"), F.lit(latest).cast("int")) if latest is not None else F.lit(None).cast("int")
+    # One row per calendar month.
+    growth = F.broadcast(later_growth(rates, "inflacion_mensual_pct", "_month"))
+    return quotes.withColumn("_month", month).join(growth, "_month", "left").select(
+        "tipo_dolar", "fecha", "precio_venta", (F.col("precio_venta") * F.col("growth")).alias("precio_real")
+    )
+
+
+REAL_PRICE_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT date_trunc('month', fecha) AS m, 1 + arg_max(inflacion_mensual_pct, pos) / 100 AS g
+  FROM ({STAGE_MONTHLY_RATES_SQL}) WHERE serie = 'ipc_nacional' GROUP BY 1),
+q AS (SELECT DISTINCT date_trunc('month', fecha) AS m FROM ({STAGE_QUOTES_SQL})),
+f AS (SELECT q.m, coalesce(product(r.g), 1) AS later FROM q LEFT JOIN r ON r.m > q.m
+      WHERE q.m >= (SELECT min(m) FROM r) GROUP BY q.m)
+SELECT s.tipo_dolar, s.fecha, s.precio_venta, s.precio_venta * f.later AS precio_real
+FROM ({STAGE_QUOTES_SQL}) s LEFT JOIN f ON f.m = date_trunc('month', s.fecha)
+"""

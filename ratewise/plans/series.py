@@ -11,7 +11,7 @@ from ratewise.operators.models import linear_fit
 from ratewise.plans import marts
 from ratewise.plans.staging import flatten_pages, stage_series_observations as _stage_obs
 from ratewise.plans.statements import MOVE_SQL, STREAKS_SQL
-from ratewise.sources.pages import first_entry_observations, latest_pages
+from ratewise.sources.pages import first_entry_observations, latest_pages, page_vintages
 from ratewise.sources.tables import read_table
 
 PAGE_SIZE = 3000
@@ -215,25 +215,25 @@ def page_revisions_report(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         .where(F.col("_n") >= 2)
     )
-    old = fetches.select("idVariable", "page_offset", F.explode("_first").alias("_o")).select(
-        "idVariable", "page_offset", "_o.fecha", F.col("_o.valor").alias("_old"), F.lit(None).cast("double").alias("_new"), F.lit(1).alias("_in_old"), F.lit(0).alias("_in_new")
-    )
-    new = fetches.select("idVariable", "page_offset", F.explode("_last").alias("_o")).select(
-        "idVariable", "page_offset", "_o.fecha", F.lit(None).cast("double").alias("_old"), F.col("_o.valor").alias("_new"), F.lit(0).alias("_in_old"), F.lit(1).alias("_in_new")
-    )
+    sides = [
+        fetches.select("idVariable", "page_offset", F.lit(side).alias("_side"), F.posexplode(side).alias("_item", "_o"))
+        for side in ("_first", "_last")
+    ]
+
+    def last_element(side: str) -> F.Column:
+        # A struct keeps a NULL value apart from a date that the fetch lacks.
+        return F.max_by(F.struct("_o.valor"), F.when(F.col("_side") == side, F.col("_item")))
+
     both = (
-        old.unionByName(new)
-        .groupBy("idVariable", "page_offset", "fecha")
-        .agg(
-            F.max("_in_old").alias("_in_old"),
-            F.max("_in_new").alias("_in_new"),
-            F.max_by("_old", "_in_old").alias("old_valor"),
-            F.max_by("_new", "_in_new").alias("new_valor"),
-        )
+        sides[0]
+        .unionByName(sides[1])
+        .groupBy("idVariable", "page_offset", F.col("_o.fecha").alias("fecha"))
+        .agg(last_element("_first").alias("_old"), last_element("_last").alias("_new"))
+        .where(F.col("_old").isNotNull() & F.col("_new").isNotNull())
     )
-    return both.where(
-        (F.col("_in_old") == 1) & (F.col("_in_new") == 1) & ~F.col("old_valor").eqNullSafe(F.col("new_valor"))
-    ).select("idVariable", "page_offset", "fecha", "old_valor", "new_valor")
+    return both.select(
+        "idVariable", "page_offset", "fecha", F.col("_old.valor").alias("old_valor"), F.col("_new.valor").alias("new_valor")
+    ).where(~F.col("old_valor").eqNullSafe(F.col("new_valor")))
 
 
 PAGE_REVISIONS_REPORT_SQL = """
@@ -251,6 +251,35 @@ WHERE o.d.valor IS DISTINCT FROM l.d.valor
 """
 
 
+def observation_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each published observation, with the time from and until which it was known.
+
+    Versions with ``known_from <= t`` and ``known_to`` later or NULL are the
+    series as it stood at ``t``.
+    """
+    return page_vintages(_pages(spark, base_dir))
+
+
+OBSERVATION_VINTAGES_SQL = """
+WITH f AS (
+  SELECT *, row_number() OVER w AS k, lead(fetched_at) OVER w AS next_at
+  FROM series_pages WHERE len(results) > 0 WINDOW w AS (PARTITION BY idVariable, page_offset ORDER BY fetched_at, page_id)),
+e AS (SELECT idVariable, page_offset, page_id, fetched_at, next_at, k, results[1].detalle AS d FROM f),
+o AS (SELECT e.* EXCLUDE d, d[i].fecha AS fecha, d[i].valor AS valor, i FROM e, range(1, len(d) + 1) t(i)),
+u AS (SELECT * FROM o WHERE fecha IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY idVariable, page_offset, k, fecha ORDER BY i DESC) = 1),
+c AS (SELECT a.* FROM u a LEFT JOIN u b ON a.idVariable = b.idVariable AND a.page_offset = b.page_offset
+        AND a.fecha = b.fecha AND a.k = b.k + 1
+      WHERE b.k IS NULL OR a.valor IS DISTINCT FROM b.valor)
+SELECT c.page_id, c.idVariable, c.fecha, c.valor, c.fetched_at AS known_from,
+       (SELECT min(n.fetched_at) FROM f n LEFT JOIN u ON u.idVariable = n.idVariable AND u.page_offset = n.page_offset
+          AND u.k = n.k AND u.fecha = c.fecha
+        WHERE n.idVariable = c.idVariable AND n.page_offset = c.page_offset AND n.k > c.k
+          AND (u.k IS NULL OR u.valor IS DISTINCT FROM c.valor)) AS known_to
+FROM c
+"""
+
+
 def page_completeness_check(spark: SparkSession, base_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per requested series, whether its landed pages form a complete paged read."""
     latest = latest_pages(_pages(spark, base_dir)).select(

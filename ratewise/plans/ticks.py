@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import pct_change
+from ratewise.operators.as_of import value_in_force
 from ratewise.operators.streaks import mark_sized_streaks
 from ratewise.operators.ticks import daily_bars, quarantine_reason, readable, with_instant
 from ratewise.sinks.tables import read_current, replace_table
@@ -136,6 +137,27 @@ FROM ({STREAKS_SQL.format(rows=_READABLE_TICKS_SQL, value="venta", series="casa"
 """
 
 
+def intraday_gap_as_of(spark: SparkSession, base_dir: str, target_rows: int = 2_000_000) -> DataFrame:
+    """Percent premium of every live quote over the official sell price in force at its instant.
+
+    The official price is that of the latest official tick at or before the
+    quote's own instant, whatever its day and however late it arrived.
+    """
+    ticks = _readable_ticks(spark, base_dir).select("tick_id", "casa", "instant", "venta")
+    official = F.col("casa") == "oficial"
+    priced = value_in_force(ticks, official, "venta", at="instant", ties=["tick_id"], output="dolar_oficial", target_rows=target_rows)
+    return priced.where(~official).withColumn("brecha_pct", pct_change(F.col("venta"), F.col("dolar_oficial")))
+
+
+INTRADAY_GAP_AS_OF_SQL = f"""
+WITH t AS ({_READABLE_TICKS_SQL}),
+o AS (SELECT instant, arg_max_null(venta, tick_id) AS dolar_oficial FROM t WHERE casa = 'oficial' GROUP BY instant)
+SELECT t.tick_id, t.casa, t.instant, t.venta, o.dolar_oficial,
+       round((t.venta - o.dolar_oficial) / nullif(o.dolar_oficial, 0) * 100 * 100) / 100 + 0.0 AS brecha_pct
+FROM t ASOF LEFT JOIN o ON t.instant >= o.instant WHERE t.casa <> 'oficial'
+"""
+
+
 def tick_arrival_lag_report(spark: SparkSession, base_dir: str, late_seconds: int = 3600) -> DataFrame:
     """How late intraday quotes arrive, per quote type and business day.
 

@@ -8,6 +8,7 @@ malformed record fails the job instead of silently becoming NULLs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Raw quote history record as delivered.
@@ -118,12 +119,12 @@ def read_catalog_document(spark: SparkSession, path: str) -> DataFrame:
     """The series catalog from its JSON document(s), one row per entry, in catalog order.
 
     ``catalog_pos`` is the entry's position in ``results`` (from 0), which the
-    series resolution uses to break ties.
+    series resolution uses to break ties.  An answer without ``results`` fails
+    the job; it doesn't count as an empty catalog.
     """
-    from pyspark.sql import functions as F
-
     docs = spark.read.schema(CATALOG_DOCUMENT_SCHEMA).option("mode", "FAILFAST").option("multiLine", "true").json(path)
-    return docs.select(F.posexplode("results").alias("catalog_pos", "e")).select(
+    results = F.coalesce("results", F.raise_error(F.lit("catalog answer without results")))
+    return docs.select(F.posexplode(results).alias("catalog_pos", "e")).select(
         "e.idVariable", "e.descripcion", "e.categoria", F.col("catalog_pos").cast("long").alias("catalog_pos")
     )
 
@@ -132,19 +133,25 @@ def read_record_arrays(spark: SparkSession, path: str, record: T.StructType, pos
     """Payloads that are each one JSON array of records, with the place of every record in ``position``.
 
     The order inside an array is all that says which record is later; files
-    are taken by name, so later payloads must have later names.  A payload
-    that is no such array fails the job.  Each payload is parsed by one task.
+    are taken by name, so later payloads must have later names.  Anything else
+    fails the job: an error answer, a single object, an empty file, a value
+    that is no record, or text after the array.  Each payload is parsed by
+    one task.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
-    ranks = files.select("file").distinct().withColumn("rank", F.row_number().over(Window.orderBy("file")) - 1)  # one row per payload
-    parsed = files.join(ranks, "file").select(
-        "rank", F.posexplode(F.from_json("value", T.ArrayType(record), {"mode": "FAILFAST"})).alias("place", "record")
-    )
+    files = spark.read.text(path, wholetext=True)
+    # One row per payload, empty files included, which the reader leaves out.
+    names = spark.createDataFrame(list(enumerate(sorted(files.inputFiles()))), "rank long, file string")
+    payloads = names.join(files.select(F.input_file_name().alias("file"), "value"), "file", "left")
+    text = F.regexp_replace(F.coalesce("value", F.lit("")), r"^\s+|\s+$", "")
+    # As a field of an object, an array that other text follows is malformed.
+    wrapped = F.concat(F.lit('{"records":'), text, F.lit("}"))
+    found = F.from_json(wrapped, T.StructType([T.StructField("records", T.ArrayType(record))]), {"mode": "FAILFAST"})["records"]
+    good = text.startswith("[") & text.endswith("]")
+    checked = F.when(good & F.forall(found, lambda r: r.isNotNull()), found)
+    records = F.coalesce(checked, F.raise_error(F.concat(F.lit("payload is no array of records: "), F.col("file"))))
+    parsed = payloads.select("rank", F.posexplode(records).alias("place", "record"))
     fields = [F.col(f"record.{f.name}").alias(f.name) for f in record.fields if f.name != position]
-    return parsed.select((F.shiftleft(F.col("rank").cast("long"), 32) + F.col("place")).alias(position), *fields)
+    return parsed.select((F.shiftleft("rank", 32) + F.col("place")).alias(position), *fields)
 
 
 # One live quote as delivered.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PAGE_KEY = ("idVariable", "page_offset")
@@ -55,3 +55,40 @@ def page_observations(pages: DataFrame, strict: bool = True) -> DataFrame:
         F.col("_obs.fecha").alias("fecha"),
         F.col("_obs.valor").alias("valor"),
     )
+
+
+def page_vintages(pages: DataFrame) -> DataFrame:
+    """``page_id, idVariable, fecha, valor, known_from, known_to``: a row per version of an observation.
+
+    A version starts with the fetch that first gives the value and ends with
+    the next fetch of the page that gives another or lacks the date.  Fetches
+    without ``results`` failed and are set aside; of a date repeated within a
+    fetch the last element counts.  The pages are shuffled once, by page.
+    """
+    fetches = Window.partitionBy(*PAGE_KEY).orderBy("fetched_at", "page_id")
+    numbered = pages.where(F.size("results") > 0).select(
+        *PAGE_KEY,
+        "page_id",
+        "fetched_at",
+        F.row_number().over(fetches).alias("_fetch"),
+        F.lead("fetched_at").over(fetches).alias("_next_at"),
+        F.get("results", 0)["detalle"].alias("_detail"),
+    )
+    each = numbered.select("*", F.posexplode("_detail").alias("_item", "_o")).drop("_detail")
+    dated = each.select("*", "_o.fecha", "_o.valor").drop("_o").where(F.col("fecha").isNotNull())
+    series = Window.partitionBy(*PAGE_KEY, "fecha").orderBy("_fetch", "_item")
+    single = dated.withColumn("_then", F.lead("_fetch").over(series)).where(~F.col("_then").eqNullSafe(F.col("_fetch")))
+    before = F.lag(F.struct("_fetch", "valor")).over(series)
+    goes_on = (F.col("_before._fetch") == F.col("_fetch") - 1) & F.col("_before.valor").eqNullSafe(F.col("valor"))
+    starts = single.withColumn("_before", before).withColumn("_starts", F.when(goes_on, 0).otherwise(1))
+    versions = starts.withColumn("_version", F.sum("_starts").over(series))
+    return (
+        versions.groupBy(*PAGE_KEY, "fecha", "_version")
+        .agg(
+            F.min_by("page_id", "_fetch").alias("page_id"),
+            F.min_by("valor", "_fetch").alias("valor"),
+            F.min_by("fetched_at", "_fetch").alias("known_from"),
+            F.max_by("_next_at", "_fetch").alias("known_to"),
+        )
+        .select("page_id", "idVariable", "fecha", "valor", "known_from", "known_to")
+    )
