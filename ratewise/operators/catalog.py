@@ -20,37 +20,27 @@ DATA_SINCE = "2003-01-01"
 # Length of the text fragments used to match a large target list by equi-join.
 _GRAM = 3
 
+
 def _matches_by_fragments(targets: DataFrame, catalog: DataFrame) -> DataFrame:
     """Exact literal search for a target list too large to broadcast.
 
-    Each description is cut into all its distinct fragments of 0 to ``_GRAM``
-    characters; each search text is keyed by its leading fragment (the whole
-    text when shorter, the empty fragment for an empty text).  An equi-join on
-    the fragment finds every candidate and ``contains`` confirms it.
+    Each search text is keyed by its leading fragment of ``_GRAM`` characters
+    (the whole text when shorter, the empty fragment for an empty text).  An
+    index of catalog ids holds only fragments that some target uses; it gives
+    the candidates, and ``contains`` confirms them on the description, which is
+    fetched by id.
     """
-    cat = catalog.where(F.col("descripcion").isNotNull()).withColumn("_low", F.lower("descripcion"))
-    fragments = F.array_distinct(
-        F.concat(
-            F.array(F.lit("")),
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.lit(_GRAM)),
-                    lambda k: F.filter(
-                        F.transform(
-                            F.sequence(F.lit(1), F.greatest(F.length("_low") - k + 1, F.lit(1))),
-                            lambda i: F.substring("_low", i, k),
-                        ),
-                        lambda g: F.length(g) == k,
-                    ),
-                )
-            ),
-        )
-    )
-    grams = cat.select("*", F.explode(fragments).alias("_gram"))
-    keyed = targets.withColumn("_needle", F.lower("search_text")).withColumn(
-        "_gram", F.substring("_needle", 1, _GRAM)
-    )
-    hits = grams.join(keyed, "_gram").where(F.contains("_low", "_needle"))
+    keyed = targets.withColumn("_needle", F.lower("search_text")).withColumn("_gram", F.substring("_needle", 1, _GRAM))
+    cat = catalog.where(F.col("descripcion").isNotNull())
+    low = F.lower("descripcion")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(low), F.lit(1)))
+
+    def cut(length: int) -> F.Column:
+        return F.transform(starts, lambda i: F.substring(low, i, F.lit(length)))
+
+    grams = cat.select("idVariable", F.explode(F.array_distinct(F.concat(*map(cut, range(_GRAM + 1))))).alias("_gram"))
+    index = join_small(grams, keyed.select("_gram").distinct(), "_gram", "left_semi").distinct()
+    hits = keyed.join(index, "_gram").join(cat, "idVariable").where(F.contains(F.lower("descripcion"), F.col("_needle")))
     return hits.select(targets.columns + catalog.columns)
 
 

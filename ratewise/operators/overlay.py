@@ -26,14 +26,15 @@ def last_wins(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
 def overlay(layers: Sequence[DataFrame], keys: Sequence[str], position: str, columns: Sequence[str]) -> DataFrame:
     """Union ``layers`` (lowest priority first); per key the highest layer wins, then the largest ``position``.
 
-    Each layer must carry ``keys``, ``position`` and ``columns``.  The whole
-    winning record is taken, so a NULL field replaces a value.
+    Each layer must carry ``keys``, ``position`` (from 0, below 2**60) and
+    ``columns``; there may be eight layers.  The whole winning record is taken,
+    so a NULL field replaces a value.  Layer and position make one number to
+    order by, since with a struct Spark sorts all rows first.
     """
     tagged = [
-        layer.select(*keys, *columns, F.col(position).alias("_pos"), F.lit(rank).alias("_layer"))
-        for rank, layer in enumerate(layers)
+        layer.select(*keys, *columns, (F.lit(rank << 60) + F.col(position)).alias("_place")) for rank, layer in enumerate(layers)
     ]
     stacked = tagged[0]
     for t in tagged[1:]:
         stacked = stacked.unionByName(t)
-    return last_wins(stacked, keys, ["_layer", "_pos"], columns)
+    return last_wins(stacked, keys, ["_place"], columns)

@@ -57,12 +57,12 @@ def headline_series(
 
 
 def board_series(spark: SparkSession, base_dir: str) -> list[BoardSeries]:
-    """Headline series computed from the landed tables under ``base_dir``."""
+    """Headline series computed from the landed tables under ``base_dir``, each feed narrowed first."""
     return headline_series(
-        marts.risk_index_variation(staged_index(spark, base_dir)),
-        marts.inflation_rolling(staged_rates(spark, base_dir)),
+        marts.risk_index_variation(staged_index(spark, base_dir).where(F.col("serie") == HEADLINE_SERIES)),
+        marts.inflation_rolling(staged_rates(spark, base_dir).where(F.col("serie") == HEADLINE_INFLATION)),
         marts.series_variation(reserves_observations(spark, base_dir)),
-        marts.quote_variation(staged_quotes(spark, base_dir)),
+        marts.quote_variation(staged_quotes(spark, base_dir).where(F.col("tipo_dolar").isin(*marts.BOARD_QUOTE_TYPES))),
     )
 
 

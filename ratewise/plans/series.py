@@ -11,7 +11,7 @@ from ratewise.operators.models import linear_fit
 from ratewise.plans import marts
 from ratewise.plans.staging import flatten_pages, stage_series_observations as _stage_obs
 from ratewise.plans.statements import MOVE_SQL, STREAKS_SQL
-from ratewise.sources.pages import first_entry_observations, latest_pages, page_vintages
+from ratewise.sources.pages import first_entry_observations, page_vintages, without_superseded
 from ratewise.sources.tables import read_table
 
 PAGE_SIZE = 3000
@@ -282,7 +282,7 @@ FROM c
 
 def page_completeness_check(spark: SparkSession, base_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per requested series, whether its landed pages form a complete paged read."""
-    latest = latest_pages(_pages(spark, base_dir)).select(
+    latest = without_superseded(_pages(spark, base_dir)).select(
         "idVariable", "page_offset", F.coalesce(F.size(first_entry_observations(strict=False)), F.lit(0)).alias("_size")
     )
     per_series = latest.groupBy("idVariable").agg(

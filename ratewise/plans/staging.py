@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import strict_date
 from ratewise.operators.overlay import last_wins
-from ratewise.sources.pages import latest_pages, page_observations
+from ratewise.sources.pages import page_observations, without_superseded
 
 # Staged column order of each table.
 STAGED_QUOTES = ("fecha", "tipo_dolar", "precio_compra", "precio_venta")
@@ -67,7 +67,7 @@ def flatten_pages(pages: DataFrame, strict: bool = True) -> DataFrame:
 
     With ``strict`` a counted page without results fails the job.
     """
-    return page_observations(latest_pages(pages), strict=strict)
+    return page_observations(without_superseded(pages), strict=strict)
 
 
 def stage_series_observations(pages: DataFrame) -> DataFrame:

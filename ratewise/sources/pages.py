@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.operators.joins import join_small
+
 PAGE_KEY = ("idVariable", "page_offset")
 
 
@@ -24,6 +26,18 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return won.select(*PAGE_KEY, "_page.page_id", "_page.fetched_at", "_page.results")
 
 
+def without_superseded(pages: DataFrame) -> DataFrame:
+    """The latest fetch of every page, as ``latest_pages``, for landed pages that each have their own ``page_id``.
+
+    Fetches of the few pages that were fetched again are found from the narrow
+    columns alone, so the pages themselves aren't shuffled.
+    """
+    fetch = F.struct("fetched_at", "page_id")
+    again = pages.groupBy(*PAGE_KEY).agg(F.count("*").alias("_fetches"), F.max(fetch).alias("_newest")).where(F.col("_fetches") > 1)
+    known = join_small(pages, again.select(*PAGE_KEY, "_newest"), list(PAGE_KEY), "left")
+    return known.where(F.col("_newest").isNull() | (fetch == F.col("_newest"))).select(*PAGE_KEY, "page_id", "fetched_at", "results")
+
+
 def first_entry_observations(results: str = "results", strict: bool = True) -> F.Column:
     """``results[0].detalle``.
 

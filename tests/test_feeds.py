@@ -197,3 +197,18 @@ def test_the_variation_mart_follows_late_and_replayed_snapshots(spark, tmp_path)
             ("oficial", 5, 101.0, 4.12),
             ("oficial", 6, 90.0, -10.89),
         ]
+
+
+def test_pages_stay_where_they_are_while_superseded_ones_are_dropped(spark, tmp_path):
+    from ratewise.plans.staging import flatten_pages
+
+    at = lambda hour: dt.datetime(2024, 1, 1, hour, tzinfo=dt.timezone.utc)
+    rows = [(1, 7, 0, at(1), None), (2, 7, 0, at(2), [(7, [("a", 1.0)])]), (3, 7, 0, at(2), [(7, [("a", 2.0)])]), (4, 8, 0, at(1), [(8, [("b", 3.0)])])]
+    _write(spark, tmp_path, "series_pages", rows, PAGE_SCHEMA)
+    flat = flatten_pages(spark.read.parquet(f"{tmp_path}/series_pages.parquet"))
+    # The first fetch of series 7 failed, which no longer matters.
+    assert sorted((r.idVariable, r.fecha, r.valor) for r in flat.collect()) == [(7, "a", 2.0), (8, "b", 3.0)]
+    plan = flat._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and not [line for line in plan.splitlines() if "Aggregate" in line and "results" in line]
+    executed = flat._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in executed and "SortMergeJoin" not in executed
