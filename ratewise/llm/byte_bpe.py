@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.characters import in_parts
 from ratewise.llm.collecting import uncollected
+from ratewise.llm.workers import kept_between_tasks
 
 # Classes of code points.  A white space character that ends its run before
 # other text is a class of its own, as is an apostrophe that opens a contraction.
@@ -158,7 +159,6 @@ class ByteBpe:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-@functools.lru_cache(maxsize=2)
 def load_bpe(ranks_file: bytes) -> ByteBpe:
     """From the lines of a rank file: a base64 byte string and its rank."""
     return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())})
@@ -193,7 +193,7 @@ def _encoded(documents: DataFrame, ranks_path: str, id_col: str, text_col: str,
     names = ["n_tokens", *(c.split()[0] for c in columns.split(", "))]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = load_bpe(ranks.value)
+        bpe = kept_between_tasks(load_bpe, ranks.value)
         for batch in batches:
             done = 0
             for texts in in_parts(batch["text"], SCAN_CHARS):

@@ -8,12 +8,12 @@ are dealt evenly over groups of bounded size, which are packed side by side.
 
 from __future__ import annotations
 
-import functools
 import json
 import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -22,9 +22,17 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.characters import WHITE_SPACE, in_parts
 from ratewise.llm.collecting import uncollected
+from ratewise.llm.workers import kept_between_tasks
 
-# Words whose ids a worker remembers; beyond that it forgets the rarer ones.
-REMEMBERED_WORDS = 450_000
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
+# Words whose ids a worker remembers; beyond that it forgets those not at hand.
+REMEMBERED_WORDS = 300_000
+# Words met in one part only that a worker remembers besides.
+RECENT_WORDS = 150_000
+# Words of letters encoded as one text.
+JOINED_WORDS = 500
 # Characters encoded at once.
 PART_CHARS = 3_000_000
 # Pieces packed together: enough that the last, part-filled windows don't matter.
@@ -48,24 +56,52 @@ def _parts(word: str) -> tuple[str, str]:
     return (lower, word[len(letters) :]) if plain else ("", word)
 
 
-@functools.lru_cache(maxsize=2)
+def _joined_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[bytes]]:
+    """Ids of words that hold letters only, many encoded as one text, which is cut after tokens that end a word."""
+    tokens = tokenizer.get_vocab()
+    closes = np.zeros(max(tokens.values()) + 1, dtype=bool)
+    closes[[at for token, at in tokens.items() if token.endswith("</w>")]] = True
+
+    def encode(words: list[str]) -> Iterator[bytes]:
+        groups = [words[at : at + JOINED_WORDS] for at in range(0, len(words), JOINED_WORDS)]
+        for group, encoding in zip(groups, tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(encoding.ids, dtype="<u4")
+            ends = (4 * (np.flatnonzero(closes[ids]) + 1)).tolist()
+            whole = ids.tobytes()
+            if len(ends) == len(group):
+                yield from (whole[a:b] for a, b in zip([0, *ends], ends))
+            else:  # some word is more than one to the tokenizer
+                yield from (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(group, add_special_tokens=False))
+
+    return encode
+
+
 def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """Ids of whole texts as little-endian unsigned 32-bit integers, encoding each word once.
 
-    For tokenizers that lower texts, drop white space and part letters from
-    punctuation, so that words don't depend on each other.
+    For tokenizers that lower texts, drop white space, part letters from
+    punctuation and mark the ends of words, so that words don't depend on each
+    other.
     """
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_str(tokenizer_json)
-    normalised = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"normalizer": None}))
+    encode_letters = _joined_encoder(Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"normalizer": None})))
     known: dict[str, bytes] = {}  # words as they stand in texts
-    letters_known: dict[str, bytes] = {}
-
-    def learn(into: dict[str, bytes], tokenizer: Tokenizer, texts: set[str]) -> None:
-        new = list(texts.difference(into))
-        for text, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            into[text] = array("I", encoding.ids).tobytes()
+    recent: dict[str, bytes] = {}  # those met in one part only, which most never come back from
+    rests_known: dict[str, bytes] = {}
+
+    def learn(words: set[str]) -> None:
+        parts = {word: _parts(word) for word in words}
+        letters = list({lower for lower, _ in parts.values() if lower})
+        ids = dict(zip(letters, encode_letters(letters)))
+        rests = list({rest for _, rest in parts.values()}.difference(rests_known))
+        encoded = whole.encode_batch_fast(rests, add_special_tokens=False)
+        new = {rest: array("I", e.ids).tobytes() for rest, e in zip(rests, encoded)}
+        rests_known.update((rest, i) for rest, i in new.items() if len(rest) < 3)
+        for word, (lower, rest) in parts.items():
+            after = new[rest] if rest in new else rests_known[rest]
+            recent[word] = ids[lower] + after if lower else after
 
     @uncollected()
     def encode(texts: list[str]) -> list[bytes]:
@@ -74,17 +110,17 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
             again = {word: known[word] for word in set().union(*split).intersection(known)}
             known.clear()
             known.update(again)
-            letters_known.clear()
+            rests_known.clear()
         found = [list(map(known.get, words)) for words in split]
         missed = {word for words, ids in zip(split, found) if None in ids for word, i in zip(words, ids) if i is None}
-        parts = {word: _parts(word) for word in missed}
-        learn(letters_known, normalised, {letters for letters, _ in parts.values()})
-        learn(known, whole, {rest for _, rest in parts.values()})
-        for word, (letters, rest) in parts.items():
-            if letters:
-                known[word] = letters_known[letters] + known[rest]
+        back = missed.intersection(recent)
+        known.update((word, recent.pop(word)) for word in back)
+        if len(recent) > RECENT_WORDS:
+            recent.clear()
+        learn(missed - back)
+        here = {word: known[word] if word in back else recent[word] for word in missed}
         return [
-            b"".join([known[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
+            b"".join([here[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
             for words, ids in zip(split, found)
         ]
 
@@ -112,7 +148,7 @@ def cut_into_windows(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = word_encoder(model.value)
+        encode = kept_between_tasks(word_encoder, model.value)
         for batch in batches:
             doc_ids = iter(batch["doc_id"])
             for texts in in_parts(batch["text"], PART_CHARS):

@@ -8,7 +8,6 @@ appended to the store.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import re
 from collections.abc import Callable, Iterator
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.characters import WHITE_SPACE, in_parts
 from ratewise.llm.collecting import uncollected
+from ratewise.llm.workers import kept_between_tasks
 from ratewise.sinks.tables import table_exists
 
 STORE_SCHEMA = "content string, tokenizer string, n_tokens long"
@@ -32,7 +32,6 @@ REMEMBERED_STRETCHES = 600_000
 PART_CHARS = 3_000_000
 
 
-@functools.lru_cache(maxsize=2)
 def stretch_counter(tokenizer_json: str) -> Callable[[list[str]], list[int]]:
     """Count tokens of whole texts, encoding each stretch of white space and word once."""
     from tokenizers import Tokenizer
@@ -85,7 +84,7 @@ def count_tokens(
     )
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count = stretch_counter(shared_model.value)
+        count = kept_between_tasks(stretch_counter, shared_model.value)
         for batch in batches:
             counts = [n for texts in in_parts(batch["text"], PART_CHARS) for n in count(texts)]
             yield batch[["content"]].assign(tokenizer=version, n_tokens=counts)

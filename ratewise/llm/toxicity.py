@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.characters import in_parts
 from ratewise.llm.recurrent import WindowClassifier, train, words_of
+from ratewise.llm.workers import drop_kept
 
 # From this score on a document counts as toxic.
 THRESHOLD = 0.3
@@ -70,6 +71,7 @@ def toxicity(text: Column, model: WindowClassifier | None) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
+        drop_kept()
         parts = in_parts(texts.fillna(""), PART_CHARS)
         return pd.Series(np.concatenate([np.array([]), *(shared.value.scores([words_of(t) for t in part]) for part in parts)]))
 

@@ -128,3 +128,17 @@ def test_empty_tables(spark):
     assert count_tokens(none, path("byte_bpe_50k.json")).count() == 0
     assert encode_and_decode(none, path("byte_bpe_50k.tiktoken")).count() == 0
     assert pack(cut_into_windows(none, path("word_bpe_49k.json"), end_id=2)).count() == 0
+
+
+def test_another_encoder_frees_the_memory_of_the_last():
+    import gc
+    import weakref
+
+    from ratewise.llm.workers import drop_kept, kept_between_tasks
+
+    first = weakref.ref(kept_between_tasks(word_encoder, read("word_bpe_49k.json").decode()))
+    assert kept_between_tasks(word_encoder, read("word_bpe_49k.json").decode()) is first()
+    kept_between_tasks(stretch_counter, read("byte_bpe_50k.json").decode())
+    gc.collect()
+    assert first() is None
+    drop_kept()
