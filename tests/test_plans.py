@@ -45,7 +45,6 @@ def test_series_jobs_without_dedup_shuffle_once_without_joins(no_aqe, sf001, job
         quotes.quote_change_log,
         quotes.latest_per_series,
         quotes.ewma_quote_smoothing,
-        series.series_streak_variation,
         rates.rolling_compound_calendar_12m,
         rates.rate_forecast,
     ],
@@ -60,6 +59,16 @@ def test_deduplicated_series_jobs_combine_before_the_shuffle(no_aqe, sf001, job)
     assert re.search(r"(Hash|Sort|ObjectHash)Aggregate\(keys?=\[[^\]]*\], functions=\[partial_", plan), plan
 
 
+def test_paged_series_shuffle_narrow_pages_and_then_observations(no_aqe, sf001):
+    # Fetch times by page to find superseded fetches, which a broadcast drops, then observations by series.
+    plan = _plan(series.series_streak_variation(no_aqe, sf001))
+    assert _exchanges(plan) == 2, plan
+    assert re.findall(r"(\w+Join)\b", plan) == ["BroadcastHashJoin"], plan
+    assert re.search(r"Aggregate\(keys?=\[[^\]]*\], functions=\[partial_", plan), plan
+    for line in plan.splitlines():
+        assert "Aggregate" not in line or "results" not in line, plan
+
+
 JOBS = [
     quotes.quote_streak_variation,
     quotes.all_types_gap,
