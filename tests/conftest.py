@@ -5,20 +5,11 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "quote_ticks",
-    "quote_history",
-    "monthly_rates",
-    "risk_index",
-    "series_catalog",
-    "series_pages",
-    "search_targets",
-)
-
 
 def data_dir(scale: str) -> str:
     """Folder of one scale (``sf0.01``…) under ``TEST_DATA_DIR``."""
@@ -59,8 +50,8 @@ def duckdb_rows(sql: str, base_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
+    for path in Path(base_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
