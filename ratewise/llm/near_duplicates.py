@@ -29,10 +29,9 @@ BIN_BITS = 9
 BINS = 1 << BIN_BITS
 # How surely two sets at the threshold must share a band.
 BAND_RECALL = 0.995
-# How many times more hubs a bucket has in each round.
-HUB_GROWTH = 4
-# So many pairs of nodes are sent to every task rather than dealt out.
-FEW_PAIRS = 200_000
+# A task compares sets of about so many word runs in all, each set counting for LEAST_RUNS more than it has.
+TASK_RUNS = 1_000_000
+LEAST_RUNS = 500
 
 
 def band_rows(similarity: float) -> int:
@@ -77,6 +76,34 @@ def bands(hashes: np.ndarray, rows: int) -> np.ndarray:
     return mixed(keys).view(np.int64)
 
 
+def tying_links(sets: list[np.ndarray], group: np.ndarray, percent: int) -> np.ndarray:
+    """Places of linked sets, as few pairs as tie together all groups that links between the sets tie."""
+    sizes, group = np.array([len(s) for s in sets]), group.copy()
+    runs, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(runs, kind="stable")
+    runs, owners = runs[order], owners[order]
+    column = np.cumsum(np.concatenate([[False], runs[1:] != runs[:-1]]))
+    # A run that only one set has is common to none.
+    shared = np.bincount(column)[column] > 1
+    column, owners = column[shared], owners[shared]
+    column = np.cumsum(np.concatenate([[False], column[1:] != column[:-1]])) if len(column) else column
+    common = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    for first in range(0, column[-1] + 1 if len(column) else 0, 1024):
+        low, high = np.searchsorted(column, [first, first + 1024])
+        has = np.zeros((len(sets), column[high - 1] - first + 1), dtype=np.float32)
+        has[owners[low:high], column[low:high] - first] = 1
+        common += (has @ has.T).astype(np.int64)
+    alike = (100 + percent) * common >= percent * (sizes[:, None] + sizes)
+    pairs = []
+    for at, linked in enumerate(alike):
+        others = np.flatnonzero(linked & (group != group[at]))
+        if len(others):
+            tied, first = np.unique(group[others], return_index=True)
+            pairs += [(at, other) for other in others[first]]
+            group[np.isin(group, tied)] = group[at]
+    return np.array(pairs, dtype=np.int64).reshape(-1, 2)
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -172,37 +199,40 @@ def near_duplicate_groups(
         )
 
     components = connected_components(confirmed(proposed, sets))
-    compared, drawn_before, drawn = proposed, 0, HUB_GROWTH
-    # Evenly spread from 0 to the size of the bucket: its members become hubs in this order.
-    turn = F.shiftrightunsigned(F.xxhash64("node", "band"), 11) / float(1 << 53) * F.col("met")
-    while True:
-        placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = placed.groupBy("band", "bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        apart = placed.join(split.where("low < high").select("band", "bucket"), ["band", "bucket"]).checkpoint()
-        if apart.isEmpty():
-            break
-        hubs = apart.where((turn >= drawn_before) & (turn < drawn)).select(
-            "band", "bucket", F.struct("node", "size", "component").alias("hub")
-        )
-        proposed = (
-            apart.join(hubs, ["band", "bucket"])
-            .where((F.col("component") != F.col("hub.component")) & alike_in_size)
-            .select(*pair)
-            .distinct()
-            .join(compared, ["a", "b"], "left_anti")
-            .checkpoint()
-        )
-        count = proposed.count()
-        if count:
-            needed = sets
-            if count <= FEW_PAIRS:
-                ends = proposed.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                needed = sets.join(F.broadcast(ends), "node", "left_semi")
-            known = components.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-            components = connected_components(known.union(confirmed(proposed, needed)))
-            compared = compared.union(proposed)
-        members = apart.where(F.col("met") > drawn).drop("component")
-        drawn_before, drawn = drawn, drawn * HUB_GROWTH
+    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    runs = F.sum(F.col("size") + LEAST_RUNS)
+    split = (
+        placed.groupBy("band", "bucket")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), runs.alias("runs"))
+        .where("low < high")
+        .select("band", "bucket", "runs")
+    )
+    apart = placed.select("band", "bucket", "node", "component", "size").join(split, ["band", "bucket"]).checkpoint()
+    tasks = 1 + (apart.agg(runs).first()[0] or 0) // TASK_RUNS
+
+    def ties(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [rows.iloc[:0][["node", "node"]].to_numpy()]
+        for at in rows.groupby(["band", "bucket"]).indices.values():
+            part = rows.iloc[at]
+            pairs = tying_links(part["shingles"].tolist(), part["component"].to_numpy(), percent)
+            found.append(part["node"].to_numpy()[pairs])
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    # Any two blocks of a large bucket meet in a task; small buckets share tasks.
+    blocks = F.when(F.col("runs") > TASK_RUNS, F.ceil(2 * F.col("runs") / TASK_RUNS)).otherwise(1)
+    block, other = F.pmod(F.xxhash64("node", "band"), "blocks"), F.col("other")
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band", "bucket"), F.lit(tasks))).otherwise(
+        F.xxhash64("band", "bucket", F.least(block, other), F.greatest(block, other))
+    )
+    dealt = (
+        apart.withColumn("blocks", blocks)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .where((F.col("blocks") == 1) | (block != other))
+        .select("node", "component", "band", "bucket", task.alias("task"))
+    )
+    more = dealt.join(sets, "node").groupBy("task").applyInPandas(ties, "a long, b long")
+    known = components.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    components = connected_components(known.union(more))
     tied = nodes.join(components, "node", "left").select(
         "content", "first_id", F.coalesce("component", "node").alias("component")
     )

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from ratewise.llm import near_duplicates
 from ratewise.llm.components import connected_components
 from ratewise.llm.fingerprints import simhash, within_radius
 from ratewise.llm.near_duplicates import near_duplicate_groups
@@ -60,6 +61,31 @@ def test_groups_are_those_of_all_pairs(spark, texts, size, percent):
     assert found == {i: (len(s), g, i == g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_groups_stay_the_same_when_buckets_are_cut_into_blocks(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, t, "x", 1, "y") for i, t in enumerate(edited_copies(150, 300, 5))], SCHEMA)
+    groups = lambda: sorted(near_duplicate_groups(rows, 3, 85).collect())
+    whole = groups()
+    monkeypatch.setattr(near_duplicates, "TASK_RUNS", 20_000)
+    assert groups() == whole
+
+
+def test_tying_links_tie_what_all_links_tie():
+    rng = np.random.default_rng(3)
+    sets = [np.sort(rng.choice(60, rng.integers(1, 50), replace=False)) for _ in range(60)] + [np.arange(3000), np.arange(2900)]
+    linked = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if 100 * len(set(a) & set(b)) >= 50 * len(set(a) | set(b))]
+    start = np.arange(len(sets)) // 2
+
+    def tied(pairs):
+        group = start.copy()
+        for i, j in pairs:
+            group[group == group[i]] = group[j]
+        return {frozenset(np.flatnonzero(group == g)) for g in group}
+
+    pairs = near_duplicates.tying_links(sets, start, 50)
+    assert {tuple(p) for p in pairs} <= set(linked) and len(pairs) < len(set(start))
+    assert tied(pairs) == tied(linked)
+
+
 def test_repeated_rows_missing_ids_and_an_empty_table(spark):
     rows = [(3, "a b c d e f", "", 0, ""), (3, "a b c d e f", "", 0, ""), (None, "a b c d e f", "", 0, ""), (None, "x", "", 0, "")]
     found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
