@@ -146,8 +146,9 @@ def nearest_neighbours(
     smaller id, never the query itself; all other rows where there are fewer
     than ``k``.  Rows without an id, and vectors that are NULL, empty, zero
     or hold a NULL or a non-finite component take no part; neither do vectors
-    of another length than the commonest.  Repeated ids count as separate
-    rows of that id.  An empty table gives no rows.
+    of another length than the commonest.  Rows that repeat both id
+    and vector count once; an id with several vectors counts once for each.
+    An empty table gives no rows.
     """
     spark = vectors.sparkSession
     rows = vectors.select(
@@ -223,7 +224,8 @@ def nearest_neighbours(
     # Copies: the smallest k + 1 ids of a vector are all that a list of k can need.
     by_vector = Window.partitionBy("vector").orderBy("id")
     copies = (
-        rows.select("vector", "id", F.row_number().over(by_vector).alias("copy"))
+        rows.select("vector", "id").distinct()
+        .withColumn("copy", F.row_number().over(by_vector))
         .where(F.col("copy") <= k + 1)
         .join(distinct.select("vector", F.col("key").alias("near")), "vector")
         .select("near", "id")
@@ -234,7 +236,7 @@ def nearest_neighbours(
         .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
         .where(F.col("place") <= k + 1)
     )
-    queries = rows.where("asks").join(distinct.select("vector", "key"), "vector").select("key", F.col("id").alias("query_id"))
+    queries = rows.where("asks").join(distinct.select("vector", "key"), "vector").select("key", F.col("id").alias("query_id")).distinct()
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
     return (
         queries.join(lists.select("key", "id", "score"), "key")

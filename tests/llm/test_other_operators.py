@@ -31,6 +31,8 @@ def test_neighbours_with_copies_and_unusable_vectors(spark):
         order = sorted((i for i in range(300) if i != query), key=lambda i: (-round(products[query, i], 9), i))[:20]
         assert [i for _, i, _ in sorted(near)] == order and [r for r, _, _ in sorted(near)] == list(range(1, 21))
         assert np.allclose([s for _, _, s in sorted(near)], products[query, order])
+    repeated = nearest_neighbours(table.union(table), F.col("vec_id") % 20 == 0, k=20).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in repeated) == sorted((q, r, i) for q, near in found.items() for r, i, _ in near)
     assert nearest_neighbours(table.where("vec_id > 899"), F.lit(True)).where("vec_id = 900").count() == 0
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
