@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators.streaks import streak_variation
+from ratewise.operators.ticks import daily_bars, readable, with_instant
 from ratewise.plans import board, quotes, rates, risk, series, ticks
 
 
@@ -107,3 +108,14 @@ def test_streaks_ignore_input_partitioning(spark):
     one = streak_variation(df.coalesce(1), "v", ["i"], ["k"], output="x")
     many = streak_variation(df.repartition(13, F.rand(7)), "v", ["i"], ["k"], output="x")
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
+
+
+def _made_up_ticks(spark):
+    return spark.range(3).selectExpr(
+        "id AS tick_id", "'blue' AS casa", "1.0D AS compra", "2.0D AS venta", "concat('2024-03-04T13:00:0', id, 'Z') AS fechaActualizacion"
+    )
+
+
+def test_instants_are_parsed_once_however_often_they_are_used(spark):
+    bars = daily_bars(readable(with_instant(_made_up_ticks(spark))))
+    assert bars._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
