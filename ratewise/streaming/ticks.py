@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewise.operators.overlay import last_wins
-from ratewise.operators.ticks import daily_bars, readable, with_instant
+from ratewise.operators.ticks import arrival_place, daily_bars, readable, with_instant
 from ratewise.plans.ingest import RAW_QUOTE_COLUMNS
 from ratewise.plans.marts import VARIATION, quote_variation
 from ratewise.plans.staging import stage_quotes
@@ -70,11 +70,6 @@ def read_variation_mart(spark: SparkSession, path: str) -> DataFrame:
     return variation_table(spark, path).read().select("fecha", "tipo_dolar", "precio_venta", VARIATION)
 
 
-def _merge(previous: DataFrame | None, batch: DataFrame, keys, order, columns) -> DataFrame:
-    stacked = batch if previous is None else previous.select(batch.columns).unionByName(batch)
-    return last_wins(stacked, keys, order, columns)
-
-
 def _snapshots(dated_ticks: DataFrame) -> DataFrame:
     """Ticks with a readable instant as records of the raw quote table."""
     return dated_ticks.where(F.col("instant").isNotNull()).select(
@@ -129,8 +124,9 @@ def latest_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = readable(with_instant(batch)).select("casa", "tick_id", "instant", "compra", "venta")
         previous = read_latest_before(spark, table_path, batch_id + 1)
-        merged = _merge(previous, good, ["casa"], ["instant", "tick_id"], ["tick_id", "instant", "compra", "venta"])
-        write_version(merged, table_path, batch_id + 1)
+        known = good if previous is None else previous.unionByName(good)
+        current = last_wins(known.withColumn("_place", arrival_place()), ["casa"], ["_place"], ["tick_id", "instant", "compra", "venta"])
+        write_version(current, table_path, batch_id + 1)
 
     return start(tick_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now=available_now)
 

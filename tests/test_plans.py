@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise.operators.overlay import last_wins
 from ratewise.operators.streaks import streak_variation
-from ratewise.operators.ticks import daily_bars, readable, with_instant
+from ratewise.operators.ticks import arrival_place, daily_bars, readable, with_instant
 from ratewise.plans import board, quotes, rates, risk, series, ticks
 
 
@@ -119,3 +120,10 @@ def _made_up_ticks(spark):
 def test_instants_are_parsed_once_however_often_they_are_used(spark):
     bars = daily_bars(readable(with_instant(_made_up_ticks(spark))))
     assert bars._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
+def test_the_current_quote_is_found_without_sorting_ticks(no_aqe):
+    placed = readable(with_instant(_made_up_ticks(no_aqe))).withColumn("_place", arrival_place())
+    current = last_wins(placed, ["casa"], ["_place"], ["tick_id", "instant", "compra", "venta"])
+    assert "Sort" not in _plan(current)
+    assert [r.tick_id for r in current.collect()] == [2]
