@@ -175,16 +175,18 @@ class ChangingTable:
         self._written: set[str] = set()
         self._merged: list[str] = []
 
-    def apply(self, changes: DataFrame) -> None:
-        """Add the rows of ``changes``, which have the table's columns."""
+    def apply(self, changes: DataFrame) -> DataFrame:
+        """Add the rows of ``changes``, which have the table's columns, and return them as stored."""
         number, folders = _published(self.spark, self.path)
-        folders = [*folders, self._write(changes)]
+        added = self._write(changes)
+        folders = [*folders, added]
         _publish(self.spark, self.path, number + 1, folders)
         if len(folders) > self._merge_after:
             rows = self.read().repartitionByRange(F.col(self._cluster)).sortWithinPartitions(self._cluster)
             _publish(self.spark, self.path, number + 2, [self._write(rows)])
             self._remove(self._merged)
             self._merged = folders
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{added}")
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -47,7 +47,7 @@ def bars_table(spark: SparkSession, path: str) -> ChangingTable:
 
 
 def raw_quotes_table(spark: SparkSession, path: str) -> ChangingTable:
-    return _keyed_table(spark, path, "casa string, fecha string", "_layer int, _pos bigint", "compra double, venta double")
+    return _keyed_table(spark, path, "casa string, fecha string", "_place bigint", "compra double, venta double")
 
 
 def variation_table(spark: SparkSession, path: str) -> ChangingTable:
@@ -70,16 +70,20 @@ def read_variation_mart(spark: SparkSession, path: str) -> DataFrame:
     return variation_table(spark, path).read().select("fecha", "tipo_dolar", "precio_venta", VARIATION)
 
 
+# Any snapshot is placed after every history record.
+FIRST_SNAPSHOT = 1 << 60
+
+
 def _snapshots(dated_ticks: DataFrame) -> DataFrame:
-    """Ticks with a readable instant as records of the raw quote table."""
-    return dated_ticks.where(F.col("instant").isNotNull()).select(
+    """The last tick with a readable instant of each quote type and day, as records of the raw quote table."""
+    records = dated_ticks.where(F.col("instant").isNotNull()).select(
         "casa",
         "compra",
         "venta",
         F.date_format("fecha", "yyyy-MM-dd").alias("fecha"),
-        F.lit(1).alias("_layer"),
-        F.col("tick_id").alias("_pos"),
+        (F.lit(FIRST_SNAPSHOT) + F.coalesce("tick_id", F.lit(-1))).alias("_place"),
     )
+    return last_wins(records, ["casa", "fecha"], ["_place"], ["compra", "venta", "_place"])
 
 
 def overlay_stream(
@@ -244,9 +248,8 @@ def variation_mart_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = with_instant(batch)
-        snapshots = _snapshots(dated)
-        quotes.apply(snapshots)
-        touched = snapshots.where(F.col("casa").isNotNull()).select("casa").distinct()
+        merged = quotes.apply(_snapshots(dated))
+        touched = merged.where(F.col("casa").isNotNull()).select("casa").distinct()
         mart.apply(_variation(_of_types(quotes.read(), touched)))
         write_version(dated.where(F.col("instant").isNull()), set_aside_path, batch_id)
 
@@ -279,10 +282,10 @@ def seed_quote_table(history: DataFrame, table_path: str) -> None:
     if table_exists(history.sparkSession, table_path):
         raise FileExistsError(table_path)
     seeded = last_wins(
-        history.select(*RAW_QUOTE_COLUMNS, F.lit(0).alias("_layer"), F.col("seq").alias("_pos")),
+        history.select(*RAW_QUOTE_COLUMNS, F.col("seq").alias("_place")),
         ["casa", "fecha"],
-        ["_layer", "_pos"],
-        ["compra", "venta", "_layer", "_pos"],
+        ["_place"],
+        ["compra", "venta", "_place"],
     )
     raw_quotes_table(history.sparkSession, table_path).apply(seeded)
 

@@ -201,3 +201,15 @@ def test_a_stop_before_publishing_changes_nothing(spark, monkeypatch, job):
     assert rows(stopped) == before
     run_until_caught_up(start(stopped))
     assert rows(stopped) == rows(whole)
+
+
+def test_a_batch_of_snapshots_stores_one_record_per_type_and_day(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    _land(spark, f"{root}/landing", which=[0])
+    run_until_caught_up(tick_jobs.upsert_snapshots_stream(spark, f"{root}/landing", f"{root}/t", f"{root}/aside", f"{root}/cp"))
+    stored = spark.read.parquet(f"{root}/t/version=0").select("casa", "fecha", "venta").collect()
+    assert sorted(map(repr, map(tuple, stored))) == [
+        "('blue', '2024-03-04', 125.0)",
+        "('oficial', '2024-03-04', 100.0)",
+        "(None, '2024-03-04', 2.0)",
+    ]
