@@ -105,9 +105,12 @@ def payload_quote_ingest(spark: SparkSession, history_path: str, live_path: str)
 
     A feed is one payload or several, later ones with later names.  A payload
     that is no array of records fails the job and leaves the stored table as
-    it was.
+    it was.  Live quotes are kept as ``live_quotes``, so that their payloads
+    are parsed once for both the quotes and the ticks set aside.
     """
-    return _stored_quotes(read_quote_history_payloads(spark, history_path), read_live_quote_payloads(spark, live_path))
+    live = f"{store_dir(spark)}/live_quotes"
+    replace_table(read_live_quote_payloads(spark, live_path), live, allow_empty=True)
+    return _stored_quotes(read_quote_history_payloads(spark, history_path), read_current(spark, live))
 
 
 _SNAPSHOT_SQL = r"""

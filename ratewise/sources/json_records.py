@@ -142,12 +142,15 @@ def read_record_arrays(spark: SparkSession, path: str, record: T.StructType, pos
     # One row per payload, empty files included, which the reader leaves out.
     names = spark.createDataFrame(list(enumerate(sorted(files.inputFiles()))), "rank long, file string")
     payloads = names.join(files.select(F.input_file_name().alias("file"), "value"), "file", "left")
-    text = F.regexp_replace(F.coalesce("value", F.lit("")), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(F.coalesce("value", F.lit("")), r"^\s+|\s+$", "")
     # As a field of an object, an array that other text follows is malformed.
-    wrapped = F.concat(F.lit('{"records":'), text, F.lit("}"))
+    wrapped = F.concat(F.lit('{"records":'), F.col("text"), F.lit("}"))
     found = F.from_json(wrapped, T.StructType([T.StructField("records", T.ArrayType(record))]), {"mode": "FAILFAST"})["records"]
-    good = text.startswith("[") & text.endswith("]")
-    checked = F.when(good & F.forall(found, lambda r: r.isNotNull()), found)
+    good = F.col("text").startswith("[") & F.col("text").endswith("]")
+    # Exploded from arrays of one, since Spark would otherwise parse a payload again at every use.
+    payloads = payloads.select("rank", "file", F.explode(F.array(trimmed)).alias("text"))
+    payloads = payloads.select("rank", "file", F.explode(F.array(F.when(good, found))).alias("found"))
+    checked = F.when(F.forall("found", lambda r: r.isNotNull()), F.col("found"))
     records = F.coalesce(checked, F.raise_error(F.concat(F.lit("payload is no array of records: "), F.col("file"))))
     parsed = payloads.select("rank", F.posexplode(records).alias("place", "record"))
     fields = [F.col(f"record.{f.name}").alias(f.name) for f in record.fields if f.name != position]

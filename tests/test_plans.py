@@ -11,6 +11,7 @@ from ratewise.operators.overlay import last_wins
 from ratewise.operators.streaks import streak_variation
 from ratewise.operators.ticks import arrival_place, daily_bars, readable, with_instant
 from ratewise.plans import board, quotes, rates, risk, series, ticks
+from ratewise.sources.json_records import read_live_quote_payloads
 
 
 def _plan(df) -> str:
@@ -127,3 +128,10 @@ def test_the_current_quote_is_found_without_sorting_ticks(no_aqe):
     current = last_wins(placed, ["casa"], ["_place"], ["tick_id", "instant", "compra", "venta"])
     assert "Sort" not in _plan(current)
     assert [r.tick_id for r in current.collect()] == [2]
+
+
+def test_payloads_are_parsed_once(spark, tmp_path):
+    (tmp_path / "quotes.json").write_text('[{"casa": "blue", "venta": 2.0}]')  # made up for the test
+    quotes_read = read_live_quote_payloads(spark, str(tmp_path / "quotes.json"))
+    assert quotes_read._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert [(r.tick_id, r.casa) for r in quotes_read.collect()] == [(0, "blue")]
