@@ -188,13 +188,22 @@ class ChangingTable:
             self._merged = folders
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{added}")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, within: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows.
+
+        ``within`` narrows the stored rows down before the current ones are
+        found; it may only go by key columns.
+        """
+        rows = self.rows()
+        return self._newest(within(rows) if within else rows).select(*self._columns())
+
+    def rows(self) -> DataFrame:
+        """All stored rows with their ``version``, replaced ones too unless they were merged."""
         number, folders = _published(self.spark, self.path)
         if number < 0:
             raise FileNotFoundError(f"no published table at {self.path}")
         stored = self.spark.read.schema(f"{self.schema}, version int").option("basePath", self.path)
-        return self._newest(stored.parquet(*[f"{self.path}/{folder}" for folder in folders])).select(*self._columns())
+        return stored.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratewise.functions import pct_change, strict_date
+from ratewise.operators.joins import small_enough_to_broadcast
 from ratewise.operators.overlay import last_wins
+from ratewise.operators.streaks import mark_streaks
 from ratewise.operators.ticks import arrival_place, daily_bars, readable, with_instant
 from ratewise.plans.ingest import RAW_QUOTE_COLUMNS
-from ratewise.plans.marts import VARIATION, quote_variation
+from ratewise.plans.marts import VARIATION
 from ratewise.plans.staging import stage_quotes
 from ratewise.sinks.tables import (
     ChangingTable,
@@ -22,10 +25,6 @@ from ratewise.sinks.tables import (
 from ratewise.streaming.runner import start, tick_stream
 
 
-# Up to this many quote types are looked up by name, which lets scans skip files.
-NAMED_TYPES_MAX = 1000
-
-
 def _keyed_table(spark: SparkSession, path: str, keys: str, order: str, values: str) -> ChangingTable:
     """One row per key, the one with the greatest ``order`` (all three as column definitions)."""
     names = [[c.split()[0] for c in part.split(", ")] for part in (keys, order, values)]
@@ -51,7 +50,8 @@ def raw_quotes_table(spark: SparkSession, path: str) -> ChangingTable:
 
 
 def variation_table(spark: SparkSession, path: str) -> ChangingTable:
-    return _keyed_table(spark, path, "tipo_dolar string, fecha date", "version int", f"precio_venta double, {VARIATION} double")
+    values = f"precio_venta double, {VARIATION} double, _before double"
+    return _keyed_table(spark, path, "tipo_dolar string, fecha date", "version int", values)
 
 
 def read_overlay(spark: SparkSession, path: str) -> DataFrame:
@@ -237,9 +237,10 @@ def variation_mart_stream(
     """Keep the quote variation mart current while intraday snapshots arrive.
 
     Each batch is merged into the raw quote table as in
-    ``upsert_snapshots_stream``; then the series of the quote types it holds,
-    and no others, are read back and their variation is computed anew, since
-    a snapshot may change streaks on later days however old its own day is.
+    ``upsert_snapshots_stream``; then the variation of the quote types it
+    holds, and no others, is computed anew from the first day on that the
+    batch has of each, since a snapshot may change streaks on later days.
+    What earlier days add to those is read from the mart.
     A batch that was stopped between the two tables is replayed whole, which
     leaves both as if it had run once.  Seed the tables with
     ``seed_quote_table`` and ``seed_variation_mart``.
@@ -248,30 +249,61 @@ def variation_mart_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = with_instant(batch)
-        merged = quotes.apply(_snapshots(dated))
-        touched = merged.where(F.col("casa").isNotNull()).select("casa").distinct()
-        mart.apply(_variation(_of_types(quotes.read(), touched)))
+        merged = quotes.apply(_snapshots(dated)).where(F.col("casa").isNotNull())
+        since = merged.groupBy(F.col("casa").alias("tipo_dolar")).agg(F.min(strict_date("fecha")).alias("since"))
+        mart.apply(_variation_since(quotes, mart, since))
         write_version(dated.where(F.col("instant").isNull()), set_aside_path, batch_id)
 
     return start(tick_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now=available_now)
 
 
-def _of_types(quotes: DataFrame, types: DataFrame) -> DataFrame:
-    names = [row["casa"] for row in types.limit(NAMED_TYPES_MAX + 1).collect()]
-    if len(names) <= NAMED_TYPES_MAX:
-        return quotes.where(F.col("casa").isin(names))
-    return quotes.join(types, "casa", "left_semi")
+def _variation(prices: DataFrame) -> DataFrame:
+    """Rows of the mart for whole series of ``tipo_dolar, fecha, precio_venta``.
+
+    ``_before`` is what later days need besides the row's own price: the price
+    of the previous streak or, next to a NULL price, that of the day before.
+    """
+    price = F.col("precio_venta")
+    day_before = F.lag(price).over(Window.partitionBy("tipo_dolar").orderBy("fecha"))
+    marked = mark_streaks(prices.select("tipo_dolar", "fecha", "precio_venta"), "precio_venta", ["fecha"], ["tipo_dolar"])
+    return marked.withColumn(VARIATION, pct_change(price, F.col("previous_value"))).withColumn(
+        "_before", F.when(price.isNotNull(), F.col("previous_value")).otherwise(day_before)
+    )
+
 
+def _variation_since(quotes: ChangingTable, mart: ChangingTable, since: DataFrame) -> DataFrame:
+    """Rows of the mart for each ``tipo_dolar`` of ``since``, from the day ``since`` on.
 
-def _variation(quotes: DataFrame) -> DataFrame:
-    return quote_variation(stage_quotes(quotes, position=None))
+    Each series starts with up to three prices that stand for all earlier
+    days: ``_before`` of the last one, a NULL and its own price.  They give the
+    days after them the streaks that the whole series would.
+    """
+
+    since, fits = small_enough_to_broadcast(since)
+    since = F.broadcast(since) if fits else since
+
+    def from_then_on(rows: DataFrame) -> DataFrame:
+        return rows.join(since.withColumnRenamed("tipo_dolar", "casa"), "casa").where(strict_date("fecha") >= F.col("since"))
+
+    later = stage_quotes(quotes.read(from_then_on), position=None)
+    earlier = mart.rows().join(since, "tipo_dolar").where(F.col("fecha") < F.col("since"))
+    place = F.unix_date("fecha").cast("long") * (1 << 32) + F.col("version")
+    last = earlier.groupBy("tipo_dolar").agg(*[F.max_by(c, place).alias(c) for c in ("fecha", "precio_venta", "_before")])
+    stand_ins = F.array(
+        F.struct(F.date_sub("fecha", 2).alias("fecha"), F.col("_before").alias("precio_venta")),
+        F.struct(F.date_sub("fecha", 1).alias("fecha"), F.lit(None).cast("double").alias("precio_venta")),
+        F.struct("fecha", "precio_venta"),
+    )
+    used = F.slice(stand_ins, 1, F.when(F.col("precio_venta").isNull(), 2).otherwise(3))
+    prices = last.select("tipo_dolar", F.inline(used)).unionByName(later.select("tipo_dolar", "fecha", "precio_venta"))
+    return _variation(prices).join(since, "tipo_dolar").where(F.col("fecha") >= F.col("since"))
 
 
 def seed_variation_mart(spark: SparkSession, quotes_path: str, mart_path: str) -> None:
     """Fill the variation mart from the whole raw quote table.  Refused if the mart exists."""
     if table_exists(spark, mart_path):
         raise FileExistsError(mart_path)
-    variation_table(spark, mart_path).apply(_variation(raw_quotes_table(spark, quotes_path).read()))
+    variation_table(spark, mart_path).apply(_variation(stage_quotes(raw_quotes_table(spark, quotes_path).read(), position=None)))
 
 
 def seed_quote_table(history: DataFrame, table_path: str) -> None:

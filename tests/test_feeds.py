@@ -12,9 +12,9 @@ from ratewise.plans import board, ingest, rates, series, ticks
 from ratewise.sinks.tables import ChangingTable
 from ratewise.sources.json_records import PAGE_SCHEMA, read_catalog_document, read_quote_history_payloads
 from ratewise.streaming import ticks as tick_jobs
-from ratewise.streaming.runner import run_until_caught_up
+from ratewise.streaming.runner import TICK_SCHEMA, run_until_caught_up
 from tests.conftest import assert_same_rows
-from tests.test_streaming import _land
+from tests.test_streaming import _land, _land_file
 
 CASES = [
     ("gap", ticks.intraday_gap_as_of, ticks.INTRADAY_GAP_AS_OF_SQL),
@@ -199,6 +199,28 @@ def test_the_variation_mart_follows_late_and_replayed_snapshots(spark, tmp_path)
         ]
 
 
+def test_a_snapshot_rewrites_the_variation_mart_from_its_day_on_only(spark, tmp_path):
+    from ratewise.plans.marts import quote_variation
+    from ratewise.plans.staging import stage_quotes
+
+    # One series for each day and price that a snapshot may bring, so that one batch tries them all.
+    prices = [None, 5.0, 5.0, None, None, 6.0, None, 6.0, 7.0, 7.0, None, 5.0]
+    changes = [(f"{day} {price}", day, price) for day in range(1, 15) for price in (None, 5.0, 6.0)]
+    history = [(i, casa, 1.0, p, f"2024-03-{i + 1:02}") for casa, _, _ in changes for i, p in enumerate(prices)]
+    quotes, mart, landing = f"{tmp_path}/quotes", f"{tmp_path}/mart", f"{tmp_path}/landing"
+    tick_jobs.seed_quote_table(spark.createDataFrame(history, "seq long, casa string, compra double, venta double, fecha string"), quotes)
+    tick_jobs.seed_variation_mart(spark, quotes, mart)
+    at = dt.datetime(2024, 3, 20, tzinfo=dt.timezone.utc)
+    for batch, later in enumerate((0, 2)):
+        data = [(100 * batch + i, casa, 1.0, price, f"2024-03-{day + later:02}T15:00:00Z", "USD", at) for i, (casa, day, price) in enumerate(changes)]
+        _land_file(spark, landing, batch, data, TICK_SCHEMA)
+    run_until_caught_up(tick_jobs.variation_mart_stream(spark, landing, quotes, mart, f"{tmp_path}/aside", f"{tmp_path}/checkpoint"))
+    expected = quote_variation(stage_quotes(tick_jobs.raw_quotes_table(spark, quotes).read(), position=None))
+    assert sorted(map(repr, tick_jobs.read_variation_mart(spark, mart).collect())) == sorted(map(repr, expected.collect()))
+    written = spark.read.parquet(f"{mart}/version=2").groupBy("tipo_dolar").agg({"fecha": "min"}).collect()
+    assert {(casa, first.day) for casa, first in written} == {(casa, day + 2) for casa, day, _ in changes}
+
+
 def test_pages_stay_where_they_are_while_superseded_ones_are_dropped(spark, tmp_path):
     from ratewise.plans.staging import flatten_pages
 
