@@ -17,6 +17,7 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ RECENT_WORDS = 150_000
 # Words of letters encoded as one text.
 JOINED_WORDS = 500
 # Characters encoded at once.
-PART_CHARS = 3_000_000
+PART_CHARS = 1_000_000
 # Pieces packed together: enough that the last, part-filled windows don't matter.
 GROUP_PIECES = 50_000
 # str.split() is faster than the pattern, but also cuts at these four separators.
@@ -63,8 +64,9 @@ def _joined_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[byte
     closes[[at for token, at in tokens.items() if token.endswith("</w>")]] = True
 
     def encode(words: list[str]) -> Iterator[bytes]:
-        groups = [words[at : at + JOINED_WORDS] for at in range(0, len(words), JOINED_WORDS)]
-        for group, encoding in zip(groups, tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+        for at in range(0, len(words), JOINED_WORDS):
+            group = words[at : at + JOINED_WORDS]
+            (encoding,) = tokenizer.encode_batch_fast([" ".join(group)], add_special_tokens=False)
             ids = np.array(encoding.ids, dtype="<u4")
             ends = (4 * (np.flatnonzero(closes[ids]) + 1)).tolist()
             whole = ids.tobytes()
@@ -147,21 +149,26 @@ def cut_into_windows(
     rows = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = kept_between_tasks(word_encoder, model.value)
         for batch in batches:
-            doc_ids = iter(batch["doc_id"])
-            for texts in in_parts(batch["text"], PART_CHARS):
-                pieces = []
-                for ids, doc_id in zip(encode(texts), doc_ids):
+            row = 0
+            # Texts become Python strings one part at a time, since a batch may hold many long ones.
+            for texts in in_parts((text.as_py() for text in batch["text"]), PART_CHARS):
+                rows, pieces = [], []
+                for row, ids in enumerate(encode(texts), row):
                     ids += end
                     for start in range(0, len(ids), 4 * window):
                         piece = ids[start : start + 4 * window]
-                        pieces.append((doc_id, start // 4, len(piece) // 4, len(ids) // 4, piece))
-                yield pd.DataFrame(pieces, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+                        rows.append(row)
+                        pieces.append((start // 4, len(piece) // 4, len(ids) // 4, piece))
+                row += 1
+                starts, lengths, totals, cut_ids = zip(*pieces)
+                columns = {"doc_id": batch["doc_id"].take(pa.array(rows)), "start": starts, "length": lengths, "doc_tokens": totals}
+                yield pa.RecordBatch.from_pydict(columns | {"ids": pa.array(cut_ids, pa.binary())})
 
     kind = dict(rows.dtypes)["doc_id"]
-    return rows.mapInPandas(cut, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary")
+    return rows.mapInArrow(cut, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary")
 
 
 def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from ratewise.llm.byte_bpe import encode_and_decode, load_bpe
-from ratewise.llm.packing import best_fit_decreasing, cut_into_windows, pack, word_encoder
+from ratewise.llm.packing import JOINED_WORDS, _joined_encoder, best_fit_decreasing, cut_into_windows, pack, word_encoder
 from ratewise.llm.token_counts import count_tokens, stretch_counter
 
 SCHEMA = "doc_id long, text string, n_tokens long, ids string"
@@ -142,3 +142,19 @@ def test_another_encoder_frees_the_memory_of_the_last():
     gc.collect()
     assert first() is None
     drop_kept()
+
+
+def test_many_new_words_are_encoded_in_bounded_steps():
+    tokenizer, steps = library("word_bpe_49k.json"), []
+
+    class Watched:
+        get_vocab = tokenizer.get_vocab
+
+        def encode_batch_fast(self, texts, **options):
+            steps.append(sum(len(t.split()) for t in texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    words = ["".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(3 * JOINED_WORDS + 1)]
+    encoded = list(_joined_encoder(Watched())(words))
+    assert encoded == [np.array(tokenizer.encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes() for w in words]
+    assert max(steps) <= JOINED_WORDS
