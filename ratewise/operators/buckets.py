@@ -19,11 +19,14 @@ def ordered_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], ta
     are ranges of ``(keys, order)`` cut at sampled row ranks, so they stay
     even however positions or instants are spread, and every row lands in
     one, NULLs included.  The rows are checkpointed, since a range is only
-    known by the partition that holds it.
+    known by the partition that holds it.  Each bucket then is a partition of
+    its own, so windows by bucket need no shuffle, which would put ever more
+    buckets into one task as the rows grow.
     """
     total, largest = df.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     if not total or largest <= target_rows:
         return None
     shared_dir(df.sparkSession)
     ranges = -(-2 * total // target_rows)
-    return df.repartitionByRange(ranges, *keys, *order).withColumn(BUCKET, F.spark_partition_id()).checkpoint()
+    cut = df.repartitionByRange(ranges, *keys, *order).withColumn(BUCKET, F.spark_partition_id()).checkpoint()
+    return cut.repartitionById(ranges, F.col(BUCKET))

@@ -391,3 +391,15 @@ def test_buckets_lose_no_row_and_stay_even(spark):
     assert cumulative_index_by_day(df, "v", ["serie"], "fecha", "pos", target_rows=200).count() == len(rows)
     sizes = [r["count"] for r in ordered_buckets(df, ["serie"], ["fecha", "pos"], 200).groupBy("_bucket").count().collect()]
     assert max(sizes) <= 400
+
+
+def test_each_task_orders_one_bucket_of_a_long_series(spark):
+    from pyspark.sql import Window
+
+    from ratewise.operators.buckets import ordered_buckets
+
+    df = spark.range(20_000).select(F.lit("s").alias("serie"), F.col("id").alias("pos"))
+    cut = ordered_buckets(df, ["serie"], ["pos"], 1000)
+    numbered = cut.withColumn("n", F.row_number().over(Window.partitionBy("serie", "_bucket").orderBy("pos")))
+    per_task = numbered.where("n = 1").groupBy(F.spark_partition_id().alias("task")).agg(F.count("n").alias("buckets"))
+    assert {r.buckets for r in per_task.collect()} == {1}
