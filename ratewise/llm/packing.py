@@ -29,8 +29,8 @@ if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
 # Words whose ids a worker remembers; beyond that it forgets those not at hand.
-REMEMBERED_WORDS = 300_000
-# Words met in one part only that a worker remembers besides.
+REMEMBERED_WORDS = 450_000
+# Words met in one part only that a worker remembers besides, up to twice as many.
 RECENT_WORDS = 150_000
 # Words of letters encoded as one text.
 JOINED_WORDS = 500
@@ -91,6 +91,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     encode_letters = _joined_encoder(Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"normalizer": None})))
     known: dict[str, bytes] = {}  # words as they stand in texts
     recent: dict[str, bytes] = {}  # those met in one part only, which most never come back from
+    older: dict[str, bytes] = {}  # those that were recent before
     rests_known: dict[str, bytes] = {}
 
     def learn(words: set[str]) -> None:
@@ -115,11 +116,13 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
             rests_known.clear()
         found = [list(map(known.get, words)) for words in split]
         missed = {word for words, ids in zip(split, found) if None in ids for word, i in zip(words, ids) if i is None}
-        back = missed.intersection(recent)
-        known.update((word, recent.pop(word)) for word in back)
+        back = {word: seen.pop(word) for seen in (recent, older) for word in missed.intersection(seen)}
+        known.update(back)
         if len(recent) > RECENT_WORDS:
+            older.clear()
+            older.update(recent)
             recent.clear()
-        learn(missed - back)
+        learn(missed.difference(back))
         here = {word: known[word] if word in back else recent[word] for word in missed}
         return [
             b"".join([here[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)

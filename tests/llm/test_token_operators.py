@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from ratewise.llm import packing
 from ratewise.llm.byte_bpe import encode_and_decode, load_bpe
 from ratewise.llm.packing import JOINED_WORDS, _joined_encoder, best_fit_decreasing, cut_into_windows, pack, word_encoder
 from ratewise.llm.token_counts import count_tokens, stretch_counter
@@ -158,3 +159,19 @@ def test_many_new_words_are_encoded_in_bounded_steps():
     encoded = list(_joined_encoder(Watched())(words))
     assert encoded == [np.array(tokenizer.encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes() for w in words]
     assert max(steps) <= JOINED_WORDS
+
+
+def test_a_word_that_comes_back_after_many_new_ones_is_not_encoded_anew(monkeypatch):
+    learnt, joined_encoder = [], packing._joined_encoder
+
+    def recording(tokenizer):
+        encode = joined_encoder(tokenizer)
+        return lambda words: (learnt.extend(words), encode(words))[1]
+
+    monkeypatch.setattr(packing, "_joined_encoder", recording)
+    monkeypatch.setattr(packing, "RECENT_WORDS", 2)
+    encode = word_encoder(read("word_bpe_49k.json").decode())
+    first = encode(["alpha beta gamma"])
+    encode(["delta"])  # the first three are no longer the most recent ones
+    assert encode(["alpha beta gamma"]) == first
+    assert sorted(learnt) == ["alpha", "beta", "delta", "gamma"]
