@@ -25,15 +25,18 @@ from ratewise.sinks.tables import (
 from ratewise.streaming.runner import start, tick_stream
 
 
-def _keyed_table(spark: SparkSession, path: str, keys: str, order: str, values: str) -> ChangingTable:
-    """One row per key, the one with the greatest ``order`` (all three as column definitions)."""
+def _keyed_table(spark: SparkSession, path: str, keys: str, order: str, values: str, cluster: str | None = None) -> ChangingTable:
+    """One row per key, the one with the greatest ``order`` (all three as column definitions).
+
+    Merged rows are stored in order of ``cluster``, by default the first key column.
+    """
     names = [[c.split()[0] for c in part.split(", ")] for part in (keys, order, values)]
 
     def newest(rows: DataFrame) -> DataFrame:
         return last_wins(rows, names[0], names[1], [*names[2], *names[1]])
 
     stored = ", ".join(part for part in (keys, order, values) if part != "version int")
-    return ChangingTable(spark, path, stored, newest, cluster=names[0][0])
+    return ChangingTable(spark, path, stored, newest, cluster=cluster or names[0][0])
 
 
 def overlay_table(spark: SparkSession, path: str) -> ChangingTable:
@@ -46,7 +49,7 @@ def bars_table(spark: SparkSession, path: str) -> ChangingTable:
 
 
 def raw_quotes_table(spark: SparkSession, path: str) -> ChangingTable:
-    return _keyed_table(spark, path, "casa string, fecha string", "_place bigint", "compra double, venta double")
+    return _keyed_table(spark, path, "casa string, fecha string", "_place bigint", "compra double, venta double", cluster="fecha")
 
 
 def variation_table(spark: SparkSession, path: str) -> ChangingTable:
@@ -251,7 +254,8 @@ def variation_mart_stream(
         dated = with_instant(batch)
         merged = quotes.apply(_snapshots(dated)).where(F.col("casa").isNotNull())
         since = merged.groupBy(F.col("casa").alias("tipo_dolar")).agg(F.min(strict_date("fecha")).alias("since"))
-        mart.apply(_variation_since(quotes, mart, since))
+        first = merged.agg(F.min("fecha")).first()[0] or ""
+        mart.apply(_variation_since(quotes, mart, since, first))
         write_version(dated.where(F.col("instant").isNull()), set_aside_path, batch_id)
 
     return start(tick_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now=available_now)
@@ -271,8 +275,8 @@ def _variation(prices: DataFrame) -> DataFrame:
     )
 
 
-def _variation_since(quotes: ChangingTable, mart: ChangingTable, since: DataFrame) -> DataFrame:
-    """Rows of the mart for each ``tipo_dolar`` of ``since``, from the day ``since`` on.
+def _variation_since(quotes: ChangingTable, mart: ChangingTable, since: DataFrame, first: str) -> DataFrame:
+    """Rows of the mart for each ``tipo_dolar`` of ``since``, from the day ``since`` on, which is never before ``first``.
 
     Each series starts with up to three prices that stand for all earlier
     days: ``_before`` of the last one, a NULL and its own price.  They give the
@@ -283,6 +287,8 @@ def _variation_since(quotes: ChangingTable, mart: ChangingTable, since: DataFram
     since = F.broadcast(since) if fits else since
 
     def from_then_on(rows: DataFrame) -> DataFrame:
+        # The plain comparison lets the scan skip older days. Years beyond four digits start with a sign, before "0".
+        rows = rows.where((F.col("fecha") >= first) | (F.col("fecha") < "0"))
         return rows.join(since.withColumnRenamed("tipo_dolar", "casa"), "casa").where(strict_date("fecha") >= F.col("since"))
 
     later = stage_quotes(quotes.read(from_then_on), position=None)
@@ -309,6 +315,7 @@ def seed_variation_mart(spark: SparkSession, quotes_path: str, mart_path: str) -
 def seed_quote_table(history: DataFrame, table_path: str) -> None:
     """Seed the raw quote table with the history: one record per key, the largest ``seq`` winning.
 
+    Files are in order of the day, so that reading recent days skips the rest.
     Refused if the table exists.
     """
     if table_exists(history.sparkSession, table_path):
@@ -319,7 +326,7 @@ def seed_quote_table(history: DataFrame, table_path: str) -> None:
         ["_place"],
         ["compra", "venta", "_place"],
     )
-    raw_quotes_table(history.sparkSession, table_path).apply(seeded)
+    raw_quotes_table(history.sparkSession, table_path).apply(seeded.sortWithinPartitions("fecha"))
 
 
 def read_events(spark: SparkSession, events_path: str) -> DataFrame:

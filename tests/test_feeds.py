@@ -221,6 +221,36 @@ def test_a_snapshot_rewrites_the_variation_mart_from_its_day_on_only(spark, tmp_
     assert {(casa, first.day) for casa, first in written} == {(casa, day + 2) for casa, day, _ in changes}
 
 
+def test_the_variation_mart_skips_stored_days_before_a_batch(spark, tmp_path, monkeypatch):
+    from ratewise.plans.marts import quote_variation
+    from ratewise.plans.staging import stage_quotes
+
+    days = [dt.date(1900, 1, 1) + dt.timedelta(days=i) for i in range(45_000)]
+    history = [(i, "blue", 1.0, float(i // 3), str(day)) for i, day in enumerate(days)]
+    history += [(-1, None, 1.0, 2.0, "2023-01-01"), (-2, "blue", 1.0, 2.0, None), (-3, "blue", 1.0, 3.0, "+12000-01-01")]
+    quotes, mart, landing = f"{tmp_path}/quotes", f"{tmp_path}/mart", f"{tmp_path}/landing"
+    tick_jobs.seed_quote_table(spark.createDataFrame(history, "seq long, casa string, compra double, venta double, fecha string"), quotes)
+    tick_jobs.seed_variation_mart(spark, quotes, mart)
+    at = dt.datetime(2024, 3, 20, tzinfo=dt.timezone.utc)
+    for batch, instant in enumerate(("2023-03-04T15:00:00Z", "N/A")):  # the second batch has no day at all
+        _land_file(spark, landing, batch, [(batch, "blue", 1.0, 7.0, instant, "USD", at)], TICK_SCHEMA)
+    scanned, read = [], ChangingTable.read
+
+    def counted(table, within=None):
+        if within is not None:
+            rows = within(table.rows())
+            scan = rows._jdf.queryExecution().executedPlan().toString()
+            scanned.append("GreaterThanOrEqual(fecha,2023-03-04)" in scan)
+        return read(table, within)
+
+    monkeypatch.setattr(ChangingTable, "read", counted)
+    run_until_caught_up(tick_jobs.variation_mart_stream(spark, landing, quotes, mart, f"{tmp_path}/aside", f"{tmp_path}/checkpoint"))
+    assert scanned == [True, False]
+    expected = quote_variation(stage_quotes(tick_jobs.raw_quotes_table(spark, quotes).read(), position=None))
+    found = tick_jobs.read_variation_mart(spark, mart)
+    assert found.count() == 45_001 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
 def test_pages_stay_where_they_are_while_superseded_ones_are_dropped(spark, tmp_path):
     from ratewise.plans.staging import flatten_pages
 
