tick_streak_variation: move the rows of long series once less

Symptom: Once a quote type has over 2 million ticks, all ticks take a longer way through buckets, so the cost per tick jumps as the feed grows.
Evidence: With buckets, three shuffles moved every tick, the last only to join a small summary of each bucket, and that summary sorted every tick again.
Fix: The summary reads only the first and the last two rows of a bucket, leaves out each series' first bucket, which needs no correction, and is broadcast if it has at most a million rows. Streaks of any series cut into blocks gain alike.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 789 -> 660 s, shuffle 2.41 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.13 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 4556 -> 3116 s, shuffle 14.54 -> 9.56 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 6.80 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 885 -> 615 s, shuffle 2.47 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.12 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import pct_change
 from ratewise.operators.buckets import BUCKET, ordered_buckets
+from ratewise.operators.joins import join_small
 
 START = "_streak_start"
 BASE = "_streak_base"
@@ -127,13 +128,13 @@ def _mark_streaks_blocked(
     )
 
     # 2. Bucket summaries: size, first, last and second-to-last value, local
-    #    start count and last local start.
+    #    start count and last local start, all found on a bucket's edge rows.
     def only(cond: Column, col: Column) -> Column:
         return F.first(F.when(cond, F.struct(col.alias("x"))), ignorenulls=True)["x"]
 
     is_last = ~F.col("_more1")
-    summary = local.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_n"),
+    summary = local.where((F.col("_rn") == 1) | ~F.col("_more2")).groupBy(*part).agg(
+        F.max("_rn").alias("_n"),
         only(F.col("_rn") == 1, v).alias("_first_v"),
         F.first(F.when(is_last, F.struct(v.alias("x"))), ignorenulls=True).alias("_last"),
         only(F.col("_more1") & ~F.col("_more2"), v).alias("_second_last_v"),
@@ -166,13 +167,18 @@ def _mark_streaks_blocked(
             "_true_start1",
             F.coalesce(F.sum("_starts_fixed").over(before), F.lit(0)).alias("_starts_before"),
             F.last("_fixed_last", ignorenulls=True).over(before).alias("_base_before"),
+            h1.isNotNull().alias("_follows"),
         )
+        .where("_follows")
+        .drop("_follows")
+        .checkpoint(eager=True)
     )
 
-    # 3. Correct each row with its bucket's summary.
-    joined = local.join(summary, part, "left")
+    # 3. Correct each row with its bucket's summary, which the first bucket of
+    #    a series does not need.
+    joined = join_small(local, summary, part, "left")
     first_row = F.col("_rn") == 1
-    ts1 = F.col("_true_start1")
+    ts1 = F.coalesce("_true_start1", F.lit(True))
     base = F.col("_local_base")
     previous = (
         F.when(base["kind"] == 1, F.when(ts1, F.coalesce("_h1", "_h2")).otherwise(F.col("_base_before")["b"]))
@@ -181,7 +187,7 @@ def _mark_streaks_blocked(
     )
     return joined.select(
         *df.columns,
-        (F.col("_starts_before") + F.col("_local_id") - F.when(ts1, 0).otherwise(1)).alias("streak_id"),
+        (F.coalesce("_starts_before", F.lit(0)) + F.col("_local_id") - F.when(ts1, 0).otherwise(1)).alias("streak_id"),
         F.when(first_row, ts1).otherwise(F.col(START)).alias("streak_start"),
         previous.alias("previous_value"),
     )

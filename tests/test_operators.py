@@ -403,3 +403,16 @@ def test_each_task_orders_one_bucket_of_a_long_series(spark):
     numbered = cut.withColumn("n", F.row_number().over(Window.partitionBy("serie", "_bucket").orderBy("pos")))
     per_task = numbered.where("n = 1").groupBy(F.spark_partition_id().alias("task")).agg(F.count("n").alias("buckets"))
     assert {r.buckets for r in per_task.collect()} == {1}
+
+
+def test_long_series_are_corrected_without_moving_their_rows_again(spark):
+    from ratewise.operators.streaks import mark_streaks
+
+    values = [None, 5.0, 5.0, None, None, 6.0, None, 6.0, 7.0, 7.0, None, 5.0]
+    rows = [(s, i, v) for s in ("a", "b", None) for i, v in enumerate(values)] + [("short", 1, 5.0)]
+    df = spark.createDataFrame(rows, "s string, i int, v double")
+    cut = mark_streaks(df, "v", ["i"], ["s"], block=F.floor(F.col("i") / 2))
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    whole = mark_streaks(df, "v", ["i"], ["s"]).select(*cut.columns)
+    assert sorted(map(repr, cut.collect())) == sorted(map(repr, whole.collect()))
