tick_streak_variation: count ticks without parsing their instants

Symptom: A count of ticks per quote type, which only decides whether long series are cut, cost a fifth of the job's CPU.
Evidence: The count ran on readable ticks, so it parsed all 4.8 million instants: 6 task seconds, before the job parsed them again.
Fix: The sizes come from the raw feed, of which only the quote type is read. It may count a few unreadable ticks too, which can only cut a series earlier; the results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 789 -> 660 s, shuffle 2.41 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.13 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 4556 -> 3116 s, shuffle 14.54 -> 9.56 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 6.80 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 885 -> 615 s, shuffle 2.47 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.12 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -12,10 +12,14 @@ from ratewise.session import shared_dir
 BUCKET = "_bucket"
 
 
-def ordered_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], target_rows: int) -> DataFrame | None:
+def ordered_buckets(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], target_rows: int, sized_by: DataFrame | None = None
+) -> DataFrame | None:
     """Add ``_bucket``, which grows along each series, or return ``None`` if no series has over ``target_rows`` rows.
 
-    One grouped count, combined before its shuffle, gives the sizes.  Buckets
+    One grouped count, combined before its shuffle, gives the sizes.  It is
+    taken of ``sized_by`` if given: rows that ``df`` is a part of, with the same
+    ``keys``, for where a filter costs more than the rows it drops.  Buckets
     are ranges of ``(keys, order)`` cut at sampled row ranks, so they stay
     even however positions or instants are spread, and every row lands in
     one, NULLs included.  The rows are checkpointed, since a range is only
@@ -23,7 +27,7 @@ def ordered_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], ta
     its own, so windows by bucket need no shuffle, which would put ever more
     buckets into one task as the rows grow.
     """
-    total, largest = df.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    total, largest = (df if sized_by is None else sized_by).groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     if not total or largest <= target_rows:
         return None
     shared_dir(df.sparkSession)

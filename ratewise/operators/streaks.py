@@ -234,13 +234,19 @@ def change_log(
 
 
 def mark_sized_streaks(
-    df: DataFrame, value: str, order: Sequence[str], keys: Sequence[str], target_rows: int = 2_000_000
+    df: DataFrame,
+    value: str,
+    order: Sequence[str],
+    keys: Sequence[str],
+    target_rows: int = 2_000_000,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """``mark_streaks``, with the series cut into ordered buckets if one of them has over ``target_rows`` rows.
 
     The rows are the same either way; no task then holds a whole long series.
+    ``sized_by`` may name rows that are cheaper to count (see ``ordered_buckets``).
     """
-    cut = ordered_buckets(df, keys, order, target_rows)
+    cut = ordered_buckets(df, keys, order, target_rows, sized_by)
     if cut is None:
         return mark_streaks(df, value, order, keys)
     return mark_streaks(cut, value, order, keys, block=F.col(BUCKET)).drop(BUCKET)

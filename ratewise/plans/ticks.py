@@ -123,10 +123,11 @@ def tick_streak_variation(spark: SparkSession, base_dir: str, target_rows: int =
     """Per readable tick, the sell-price move since the quote type's price last changed.
 
     A quote type may hold a large share of all ticks.  If one has more than
-    ``target_rows``, ticks are ordered in evenly sized buckets.
+    ``target_rows``, ticks are ordered in evenly sized buckets.  The raw feed
+    gives the sizes, since counting readable ticks would parse every instant.
     """
     ticks = _readable_ticks(spark, base_dir).select("tick_id", "casa", "instant", "venta")
-    marked = mark_sized_streaks(ticks, "venta", ["instant", "tick_id"], ["casa"], target_rows)
+    marked = mark_sized_streaks(ticks, "venta", ["instant", "tick_id"], ["casa"], target_rows, read_table(spark, base_dir, "quote_ticks"))
     out = marked.withColumn("variation_pct", pct_change(F.col("venta"), F.col("previous_value")))
     return out.select("tick_id", "casa", "instant", "venta", "variation_pct")
 

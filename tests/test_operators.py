@@ -416,3 +416,10 @@ def test_long_series_are_corrected_without_moving_their_rows_again(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     whole = mark_streaks(df, "v", ["i"], ["s"]).select(*cut.columns)
     assert sorted(map(repr, cut.collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_sizes_of_series_can_come_from_rows_that_are_cheaper_to_count(spark):
+    from ratewise.operators.buckets import ordered_buckets
+
+    costly = spark.range(10).where(F.raise_error(F.lit("counted")).cast("boolean"))
+    assert ordered_buckets(costly, ["id"], ["id"], 5, sized_by=spark.range(10)) is None
